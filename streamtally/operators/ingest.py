@@ -171,6 +171,7 @@ def detection_records(envelope: DataFrame) -> DataFrame:
         F.when(F.col("_obj"), J.as_text(J.field(v, "video_uuid"))).alias("video_uuid"),
         J.as_text(J.field(v, "video_name")).alias("video_name"),
         J.as_integral(J.field(v, "sampled_frame_id")).alias("sampled_frame_id"),
+        J.as_text(J.field(v, "sampled_frame_id")).alias("sampled_frame_text"),
         J.as_integral(J.field(v, "original_frame_id")).alias("original_frame_id"),
         J.as_integral(J.field(v, "timestamp_ms")).alias("timestamp_ms"),
         J.missing_keys(v, DETECTION_KEYS).alias("_missing"),

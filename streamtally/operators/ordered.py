@@ -34,8 +34,9 @@ def offset_bucket(offset: Column | str, width: int = 1 << 16) -> Column:
 
 
 def running(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
-            specs: dict[str, tuple[str, Column | str]]) -> DataFrame:
-    """Adds one running aggregate column per spec, inclusive of the current row.
+            specs: dict[str, tuple[str, Column | str]], inclusive: bool = True) -> DataFrame:
+    """Adds one running aggregate column per spec, over all earlier rows and,
+    when `inclusive`, the current row.
 
     specs maps an output name to ("sum", column) or ("max", column). `bucket`
     must not decrease along `order` within a key. Null inputs are skipped;
@@ -43,13 +44,15 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str], bucket: C
     """
     b = "_bucket"
     data = df.withColumn(b, bucket)
-    local = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    window = Window.partitionBy(*keys, b).orderBy(*order)
+    local = window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     for name, (agg, c) in specs.items():
         col = F.col(c) if isinstance(c, str) else c
-        data = data.withColumn(f"_local_{name}", (F.sum if agg == "sum" else F.max)(col).over(local))
+        data = (data.withColumn(f"_input_{name}", col)
+                .withColumn(f"_local_{name}", (F.sum if agg == "sum" else F.max)(f"_input_{name}").over(local)))
 
     totals = data.groupBy(*keys, b).agg(*[
-        (F.sum if agg == "sum" else F.max)(F.col(f"_local_{name}")).alias(f"_total_{name}")
+        (F.sum if agg == "sum" else F.max)(F.col(f"_input_{name}")).alias(f"_total_{name}")
         for name, (agg, _) in specs.items()
     ])
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
@@ -64,5 +67,5 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str], bucket: C
             value = F.coalesce(lc, F.lit(0)) + F.coalesce(cc, F.lit(0))
         else:
             value = F.when(lc.isNull(), cc).when(cc.isNull(), lc).otherwise(F.greatest(lc, cc))
-        out = out.withColumn(name, value).drop(f"_local_{name}", f"_carry_{name}")
+        out = out.withColumn(name, value).drop(f"_input_{name}", f"_local_{name}", f"_carry_{name}")
     return out.drop(b)

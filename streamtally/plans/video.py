@@ -8,8 +8,10 @@ to the caller or to the `write_*` helpers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamtally.operators import ingest, objects
+from streamtally.operators import frames, ingest, objects, tracks
+from streamtally.sources import topics
 from streamtally.sources.tables import read_table, read_topics
 
 FRAMES = "frame_messages"
@@ -83,3 +85,141 @@ def object_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def running_unique_objects(spark: SparkSession, base_dir: str) -> DataFrame:
     return objects.running_unique_objects(events(spark, base_dir))
+
+
+# ---- frames topic ------------------------------------------------------------
+
+def _frame_recs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.frame_records(_frames(spark, base_dir))
+
+
+def _passing_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _frame_recs(spark, base_dir).filter(F.col("record_type") == "frame")
+
+
+def latest_per_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.latest_per_frame(_passing_frames(spark, base_dir), events(spark, base_dir))
+
+
+def merge_streams(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.merge_streams(_frame_recs(spark, base_dir), events(spark, base_dir))
+
+
+def frame_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.frame_alignment(_passing_frames(spark, base_dir), events(spark, base_dir)).select(
+        "video_uuid", "sampled_frame_id", "original_frame_id", "timestamp_ms", "video_name", "has_detections",
+        "objects", "frame_offset", "detection_offset")
+
+
+def missing_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.missing_frames(_frame_recs(spark, base_dir), events(spark, base_dir))
+
+
+def alignment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    recs, ev = _frame_recs(spark, base_dir), events(spark, base_dir)
+    aligned = frames.frame_alignment(recs.filter(F.col("record_type") == "frame"), ev)
+    return frames.alignment_summary(aligned, frames.missing_frames(recs, ev))
+
+
+def sequence_boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.sequence_boundaries(_frame_recs(spark, base_dir))
+
+
+def progress_checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.progress_checkpoints(events(spark, base_dir), 25)
+
+
+def sample_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.sample_frames(frames.decoded_frames(_passing_frames(spark, base_dir)), 1)
+
+
+def sample_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.sample_dataset(frames.decoded_frames(_passing_frames(spark, base_dir)), 1.0, 0)
+
+
+def frame_dataset_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    decoded = frames.decoded_frames(_passing_frames(spark, base_dir), ["timestamp_ms", "image_base64"])
+    return frames.frame_dataset_manifest(decoded).drop("image_base64")
+
+
+def payload_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.payload_encoding(_passing_frames(spark, base_dir))
+
+
+def video_eos_markers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.video_eos_markers(_frame_recs(spark, base_dir))
+
+
+def partition_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.partition_progress(read_topics(spark, base_dir, [FRAMES, DETECTIONS]))
+
+
+def video_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.video_status(events(spark, base_dir), _frame_recs(spark, base_dir))
+
+
+def output_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.output_paths(_passing_frames(spark, base_dir))
+
+
+def overlay_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.overlay_plan(frames.frame_alignment(_passing_frames(spark, base_dir), events(spark, base_dir)))
+
+
+def topic_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topics.frame_messages(_passing_frames(spark, base_dir))
+
+
+# ---- tracker boxes and track statistics -------------------------------------
+
+def _boxes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "detector_boxes")
+
+
+def filter_detections(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.filter_detections(_boxes(spark, base_dir))
+
+
+def renumber_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.renumber_tracks(tracks.filter_detections(_boxes(spark, base_dir)))
+
+
+def label_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.label_classes(_boxes(spark, base_dir))
+
+
+def detection_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.detection_records(_boxes(spark, base_dir))
+
+
+def detection_events_from_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.detection_events_from_boxes(_boxes(spark, base_dir), _passing_frames(spark, base_dir))
+
+
+def track_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    ev = events(spark, base_dir)
+    return tracks.track_lifetimes(objects.explode_detections(ev), ev)
+
+
+def track_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.track_summary(track_lifetimes(spark, base_dir))
+
+
+def top_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.top_tracks(track_lifetimes(spark, base_dir), 12)
+
+
+def track_colors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.track_colors(objects.explode_detections(events(spark, base_dir)))
+
+
+def sequence_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.sequence_ids(_frame_recs(spark, base_dir))
+
+
+def compare_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.compare_runs(_frame_recs(spark, base_dir), events(spark, base_dir))
+
+
+def detection_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracks.detection_text(events(spark, base_dir))
