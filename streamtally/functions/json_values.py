@@ -28,15 +28,36 @@ def parse_value(value: Column | str = "value") -> Column:
     return F.try_parse_json(value_text(value))
 
 
-def json_type(v: Column) -> Column:
-    """Top-level JSON type name of a variant: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN or VOID."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+def kind(v: Column) -> Column:
+    """JSON type of a variant as Spark names it: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID,
+    OBJECT<...> or ARRAY<...>; SQL null when the variant itself is null (absent key)."""
+    return F.schema_of_variant(v)
+
+
+def _k(x: Column, k: Column | None) -> Column:
+    return kind(x) if k is None else k
+
+
+def is_object_kind(k: Column) -> Column:
+    return F.startswith(k, F.lit("OBJECT"))
+
+
+def is_array_kind(k: Column) -> Column:
+    return F.startswith(k, F.lit("ARRAY"))
+
+
+def is_integral_kind(k: Column) -> Column:
+    return k.isin(*INTEGER_TYPES)
+
+
+def is_number_kind(k: Column) -> Column:
+    return k.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | F.startswith(k, F.lit("DECIMAL"))
 
 
 def is_json_object(value: Column | str, v: Column) -> Column:
     """True when the raw bytes are valid UTF-8 and their JSON top level is an object."""
     raw = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.is_valid_utf8(raw) & (json_type(v) == "OBJECT"), F.lit(False))
+    return F.coalesce(F.is_valid_utf8(raw) & is_object_kind(kind(v)), F.lit(False))
 
 
 def field(v: Column, name: str) -> Column:
@@ -49,44 +70,39 @@ def has_field(v: Column, name: str) -> Column:
     return field(v, name).isNotNull()
 
 
-def is_null_json(x: Column) -> Column:
-    return F.coalesce(F.is_variant_null(x), F.lit(False))
-
-
-def as_text(x: Column) -> Column:
+def as_text(x: Column, k: Column | None = None) -> Column:
     """A JSON string's value, or the literal text of a number or boolean; null for null, lists and objects."""
-    t = json_type(x)
-    return F.when(t.isin("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT", "BOOLEAN"),
-                  F.try_variant_get(x, "$", "string"))
+    t = _k(x, k)
+    return F.when((t == "STRING") | (t == "BOOLEAN") | is_number_kind(t), F.try_variant_get(x, "$", "string"))
 
 
-def as_string(x: Column) -> Column:
+def as_string(x: Column, k: Column | None = None) -> Column:
     """A JSON string's value; null for any other JSON type."""
-    return F.when(json_type(x) == "STRING", F.try_variant_get(x, "$", "string"))
+    return F.when(_k(x, k) == "STRING", F.try_variant_get(x, "$", "string"))
 
 
-def as_integral(x: Column) -> Column:
+def as_integral(x: Column, k: Column | None = None) -> Column:
     """The value of an integral JSON number as bigint; null for anything else."""
-    return F.when(json_type(x).isin(*INTEGER_TYPES), F.try_variant_get(x, "$", "bigint"))
+    return F.when(is_integral_kind(_k(x, k)), F.try_variant_get(x, "$", "bigint"))
 
 
-def is_number(x: Column) -> Column:
-    return json_type(x).isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
+def is_number(x: Column, k: Column | None = None) -> Column:
+    return is_number_kind(_k(x, k))
 
 
-def as_double(x: Column) -> Column:
+def as_double(x: Column, k: Column | None = None) -> Column:
     """A JSON number widened to double; null for strings and other types."""
-    return F.when(is_number(x), F.try_variant_get(x, "$", "double"))
+    return F.when(is_number_kind(_k(x, k)), F.try_variant_get(x, "$", "double"))
 
 
-def as_list(x: Column) -> Column:
+def as_list(x: Column, k: Column | None = None) -> Column:
     """A JSON array as array<variant>; null for every other type."""
-    return F.when(json_type(x) == "ARRAY", F.try_variant_get(x, "$", "array<variant>"))
+    return F.when(is_array_kind(_k(x, k)), F.try_variant_get(x, "$", "array<variant>"))
 
 
-def number_list(x: Column) -> Column:
+def number_list(x: Column, k: Column | None = None) -> Column:
     """A JSON array whose items are all numbers, as array<double>; else null."""
-    items = as_list(x)
+    items = as_list(x, k)
     return F.when(F.forall(items, lambda i: F.coalesce(is_number(i), F.lit(False))),
                   F.transform(items, lambda i: F.try_variant_get(i, "$", "double")))
 

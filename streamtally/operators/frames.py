@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions import text as T
 from streamtally.operators import ordered
+from streamtally.operators.ingest import fenced
 
 GAP_CHUNK = 4096
 _B64 = r"^[A-Za-z0-9+/]*={0,2}$"
@@ -41,7 +42,7 @@ def latest_per_frame(frames: DataFrame, events: DataFrame) -> DataFrame:
 
 def merge_streams(frame_recs: DataFrame, events: DataFrame) -> DataFrame:
     """Tagged bag union of passing frames, end markers and detection events."""
-    f = frame_recs.filter(F.col("record_type").isNotNull()).select(
+    f = fenced(frame_recs, F.col("record_type").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", "video_uuid",
         F.when(F.col("record_type") == "frame", F.lit("frame")).otherwise(F.lit("end_of_stream")).alias("kind"),
         F.when(F.col("record_type") == "frame", F.col("sampled_frame_id"))
@@ -68,13 +69,13 @@ def frame_alignment(frames: DataFrame, events: DataFrame) -> DataFrame:
 
 def last_frame_ids(frame_recs: DataFrame, events: DataFrame) -> DataFrame:
     """Per video: last id from its latest end marker, else the highest frame id seen on either topic."""
-    marker = (frame_recs.filter(F.col("record_type") == "end_of_stream")
+    marker = (fenced(frame_recs, F.col("record_type") == "end_of_stream")
               .groupBy("video_uuid").agg(F.max_by("last_sampled_frame_id", F.struct("offset", "partition"))
                                          .alias("marker_last")))
-    seen = (frame_recs.filter(F.col("record_type") == "frame").select("video_uuid", "sampled_frame_id")
+    seen = (fenced(frame_recs, F.col("record_type") == "frame").select("video_uuid", "sampled_frame_id")
             .unionByName(events.select("video_uuid", "sampled_frame_id"))
             .groupBy("video_uuid").agg(F.max("sampled_frame_id").alias("seen_last")))
-    videos = (frame_recs.filter(F.col("record_type").isNotNull()).select("video_uuid")
+    videos = (fenced(frame_recs, F.col("record_type").isNotNull()).select("video_uuid")
               .unionByName(events.select("video_uuid")).distinct())
     return (videos.join(marker, "video_uuid", "left").join(seen, "video_uuid", "left")
             .select("video_uuid", F.when(F.col("marker_last").isNotNull(), F.col("marker_last"))
@@ -89,7 +90,7 @@ def missing_frames(frame_recs: DataFrame, events: DataFrame, chunk: int = GAP_CH
     per row stay bounded even for a camera with a very long id range.
     """
     last = last_frame_ids(frame_recs, events).filter(F.col("last") >= 0)
-    present = (frame_recs.filter(F.col("record_type") == "frame")
+    present = (fenced(frame_recs, F.col("record_type") == "frame")
                .select("video_uuid", "sampled_frame_id").filter(F.col("sampled_frame_id") >= 0)
                .withColumn("chunk", F.floor(F.col("sampled_frame_id") / chunk))
                .groupBy("video_uuid", "chunk").agg(F.collect_set("sampled_frame_id").alias("ids")))
@@ -118,7 +119,7 @@ def alignment_summary(aligned: DataFrame, gaps: DataFrame) -> DataFrame:
 
 def sequence_boundaries(frame_recs: DataFrame) -> DataFrame:
     """Start and end flags of each video's record sequence on the frames topic (offset order)."""
-    p = frame_recs.filter(F.col("record_type").isNotNull()).select(
+    p = fenced(frame_recs, F.col("record_type").isNotNull()).select(
         "topic", "partition", "offset", "video_uuid", "record_type")
     is_eos = F.col("record_type") == "end_of_stream"
     scanned = ordered.running(p, ["video_uuid"], ["offset", "partition"], ordered.offset_bucket("offset"),
@@ -244,7 +245,7 @@ def write_frame_files(manifest: DataFrame, out_dir: str) -> DataFrame:
 
 def video_eos_markers(frame_recs: DataFrame) -> DataFrame:
     """Each video's end marker rebuilt from its passing frames (-1, -1, 0 when it has none)."""
-    passing = frame_recs.filter(F.col("record_type").isNotNull())
+    passing = fenced(frame_recs, F.col("record_type").isNotNull())
     frames = passing.filter(F.col("record_type") == "frame")
     stats = frames.groupBy("video_uuid").agg(
         F.max("sampled_frame_id").alias("last_sampled_frame_id"),
@@ -281,7 +282,7 @@ def video_status(events: DataFrame, frame_recs: DataFrame) -> DataFrame:
         F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("detections_emitted"),
         F.min(F.struct("offset", "partition", "video_name")).alias("_first"),
         F.max(F.struct("offset", "partition", "sampled_frame_id")).alias("_last"))
-    mk = (frame_recs.filter(F.col("record_type") == "end_of_stream").groupBy("video_uuid")
+    mk = (fenced(frame_recs, F.col("record_type") == "end_of_stream").groupBy("video_uuid")
           .agg(F.min(F.struct("offset", "partition", "video_name", "last_sampled_frame_id")).alias("_marker")))
     j = ev.join(mk, "video_uuid", "full_outer")
     has_marker = F.col("_marker").isNotNull()

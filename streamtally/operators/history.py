@@ -17,6 +17,7 @@ from streamtally.functions import json_values as J
 from streamtally.functions import text as T
 from streamtally.functions import urls as U
 from streamtally.operators import ordered
+from streamtally.operators.ingest import fenced, parsed
 
 # Header names tried for each role, in order, matched case-insensitively;
 # failing that, the first header containing the role's token is used.
@@ -227,9 +228,7 @@ def history_messages_to_topic(published: DataFrame, emitted_at: Column | None =
 
 def typed_history_events(envelope: DataFrame) -> DataFrame:
     """JSON-object records of the history topic with event_type, run_id, root_domain and counts."""
-    v = J.parse_value("value")
-    p = envelope.select("topic", "partition", "offset", "value", v.alias("_v"))
-    p = p.filter(J.is_json_object("value", F.col("_v")))
+    p = fenced(parsed(envelope.select("topic", "partition", "offset", "value")), F.col("_obj"))
     fv = F.col("_v")
     return p.select(
         "topic", "partition", "offset",

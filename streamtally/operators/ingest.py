@@ -38,13 +38,27 @@ def _missing_message(prefix: str, missing: Column) -> Column:
     return F.when(F.size(missing) > 0, F.concat(F.lit(prefix), F.array_join(missing, ", ")))
 
 
+FENCE = "_task"
+
+
 def parsed(envelope: DataFrame) -> DataFrame:
-    """Adds `_v` (the parsed value) and `_obj` (whether it is a JSON object)."""
+    """Adds `_v` (the parsed value), `_obj` (whether it is a JSON object) and a fence column.
+
+    The fence is the task's partition id, a nondeterministic value. Filters
+    that also test it cannot be pushed below the parse: otherwise Catalyst
+    substitutes every typed field's full expression into the filter and
+    re-parses the JSON once per field referenced.
+    """
     v = J.parse_value("value")
-    return (envelope.withColumn("_v", v)
+    return (envelope.select("*", v.alias("_v"), F.spark_partition_id().alias(FENCE))
             .withColumn("_obj", J.is_json_object("value", F.col("_v"))))
 
 
+def fenced(df: DataFrame, condition: Column) -> DataFrame:
+    """Filters on a condition over typed columns without pushing it below the parse."""
+    return df.filter(condition & (F.col(FENCE) >= 0)).drop(FENCE)
+
+
 def _uuid_checks(uuid: Column) -> tuple[Column, Column]:
     key = J.key_text("key")
     bad = uuid.isNull() | (uuid == "")
@@ -82,7 +96,7 @@ def frame_records(envelope: DataFrame) -> DataFrame:
     missing = F.when(is_frame, J.missing_keys(v, FRAME_KEYS)).otherwise(J.missing_keys(v, EOS_KEYS))
     bad, mismatch = _uuid_checks(F.col("video_uuid"))
     typed = p.select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "_obj",
+        "topic", "partition", "offset", "timestamp", "key", "value", "_obj", FENCE,
         F.when(F.col("_obj"), uuid).alias("video_uuid"),
         event_type.alias("_event_type"),
         F.coalesce(is_frame | is_eos, F.lit(False)).alias("_known"),
@@ -119,42 +133,58 @@ def frame_ingest(envelope: DataFrame) -> DataFrame:
 
 def passing_frames(envelope: DataFrame) -> DataFrame:
     """Typed frame records that pass every check (image kept as base64 text)."""
-    return frame_records(envelope).filter(F.col("record_type") == "frame")
+    return fenced(frame_records(envelope), F.col("record_type") == "frame")
 
 
 def passing_eos(envelope: DataFrame) -> DataFrame:
     """Typed end-of-stream records that pass every check."""
-    return frame_records(envelope).filter(F.col("record_type") == "end_of_stream")
+    return fenced(frame_records(envelope), F.col("record_type") == "end_of_stream")
 
 
 def object_items(detections: Column, video_uuid: Column) -> Column:
     """The object items of a detection list, typed, each keeping its 0-based list position.
 
-    Fields: position, class_name (lower-cased text, '' if absent), track_id
-    (text of a number or string, null if absent), global_track_id (string or
-    null), gid_text (text of the global id, null if absent), confidence
-    (number or null), bbox (list of numbers or null), identity.
+    Fields: position, class_name (lower-cased text, '' if absent), class_text
+    (as sent), track_id (text of a number or string, null if absent),
+    global_track_id (string or null), gid_text (text of the global id, null
+    if absent), confidence (number or null), bbox (list of numbers or null),
+    identity. Each field's JSON type is computed once per item.
     """
-    def item(x: Column, i: Column) -> Column:
-        cls = F.lower(F.coalesce(J.as_text(J.field(x, "class_name")), F.lit("")))
-        track = J.as_text(J.field(x, "track_id"))
-        gid = J.as_string(J.field(x, "global_track_id"))
-        identity = F.when(gid.isNotNull() & (gid != ""), gid).otherwise(
-            F.concat_ws(":", video_uuid, cls, F.coalesce(track, F.lit("unknown"))))
+    names = ["class_name", "track_id", "global_track_id", "confidence", "bbox_xyxy"]
+
+    def raw(x: Column, i: Column) -> Column:
+        cols = [J.kind(x).alias("k"), i.alias("position")]
+        for n in names:
+            cols += [J.field(x, n).alias(f"{n}_v")]
+        return F.struct(*cols)
+
+    def kinds(s: Column) -> Column:
+        return F.struct(s["k"].alias("k"), s["position"].alias("position"),
+                        *[s[f"{n}_v"].alias(f"{n}_v") for n in names],
+                        *[J.kind(s[f"{n}_v"]).alias(f"{n}_k") for n in names])
+
+    def typed(s: Column) -> Column:
+        cls_text = J.as_text(s["class_name_v"], s["class_name_k"])
         return F.struct(
-            (J.json_type(x) == "OBJECT").alias("is_object"),
-            i.alias("position"),
-            cls.alias("class_name"),
-            J.as_text(J.field(x, "class_name")).alias("class_text"),
-            track.alias("track_id"),
-            gid.alias("global_track_id"),
-            J.as_text(J.field(x, "global_track_id")).alias("gid_text"),
-            J.as_double(J.field(x, "confidence")).alias("confidence"),
-            J.number_list(J.field(x, "bbox_xyxy")).alias("bbox"),
-            identity.alias("identity"),
-        )
-    typed = F.transform(detections, item)
-    return F.filter(typed, lambda s: F.coalesce(s["is_object"], F.lit(False)))
+            s["position"].alias("position"),
+            F.lower(F.coalesce(cls_text, F.lit(""))).alias("class_name"),
+            cls_text.alias("class_text"),
+            J.as_text(s["track_id_v"], s["track_id_k"]).alias("track_id"),
+            J.as_string(s["global_track_id_v"], s["global_track_id_k"]).alias("global_track_id"),
+            J.as_text(s["global_track_id_v"], s["global_track_id_k"]).alias("gid_text"),
+            J.as_double(s["confidence_v"], s["confidence_k"]).alias("confidence"),
+            J.number_list(s["bbox_xyxy_v"], s["bbox_xyxy_k"]).alias("bbox"))
+
+    def with_identity(s: Column) -> Column:
+        gid = s["global_track_id"]
+        identity = F.when(gid.isNotNull() & (gid != ""), gid).otherwise(
+            F.concat_ws(":", video_uuid, s["class_name"], F.coalesce(s["track_id"], F.lit("unknown"))))
+        return F.struct(*[s[c].alias(c) for c in ("position", "class_name", "class_text", "track_id",
+                                                  "global_track_id", "gid_text", "confidence", "bbox")],
+                        identity.alias("identity"))
+
+    objs = F.filter(F.transform(detections, raw), lambda s: F.coalesce(J.is_object_kind(s["k"]), F.lit(False)))
+    return F.transform(F.transform(F.transform(objs, kinds), typed), with_identity)
 
 
 def detection_records(envelope: DataFrame) -> DataFrame:
@@ -167,7 +197,7 @@ def detection_records(envelope: DataFrame) -> DataFrame:
     p = parsed(envelope)
     v = F.col("_v")
     typed = p.select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "_obj",
+        "topic", "partition", "offset", "timestamp", "key", "value", "_obj", FENCE,
         F.when(F.col("_obj"), J.as_text(J.field(v, "video_uuid"))).alias("video_uuid"),
         J.as_text(J.field(v, "video_name")).alias("video_name"),
         J.as_integral(J.field(v, "sampled_frame_id")).alias("sampled_frame_id"),
@@ -200,12 +230,12 @@ def detection_ingest(envelope: DataFrame) -> DataFrame:
 
 def passing_detections(envelope: DataFrame) -> DataFrame:
     """Typed detection events that pass every check, with typed object items."""
-    return detection_records(envelope).filter(F.col("error").isNull())
+    return fenced(detection_records(envelope), F.col("error").isNull())
 
 
 def validate_frames(envelope: DataFrame) -> DataFrame:
     """Frame-shape check of every JSON-object record of the frames topic."""
-    p = parsed(envelope).filter("_obj")
+    p = fenced(parsed(envelope), F.col("_obj"))
     v = F.col("_v")
     missing = J.missing_keys(v, FRAME_KEYS)
     event_type = J.as_string(J.field(v, "event_type"))
@@ -218,7 +248,7 @@ def validate_frames(envelope: DataFrame) -> DataFrame:
 
 def validate_eos(envelope: DataFrame) -> DataFrame:
     """End-of-stream-shape check of every JSON-object record of the frames topic."""
-    p = parsed(envelope).filter("_obj")
+    p = fenced(parsed(envelope), F.col("_obj"))
     v = F.col("_v")
     missing = J.missing_keys(v, EOS_KEYS)
     event_type = J.as_string(J.field(v, "event_type"))
@@ -230,7 +260,7 @@ def validate_eos(envelope: DataFrame) -> DataFrame:
 
 def validate_detections(envelope: DataFrame) -> DataFrame:
     """Detection-event-shape check of every JSON-object record of the detections topic."""
-    p = parsed(envelope).filter("_obj")
+    p = fenced(parsed(envelope), F.col("_obj"))
     v = F.col("_v")
     missing = J.missing_keys(v, DETECTION_KEYS)
     error = (F.when(F.size(missing) > 0,
@@ -241,7 +271,7 @@ def validate_detections(envelope: DataFrame) -> DataFrame:
 
 def check_keys(envelope: DataFrame) -> DataFrame:
     """Per JSON-object record: key text, video_uuid, and 'bad video_uuid' / 'key mismatch'."""
-    p = parsed(envelope).filter("_obj")
+    p = fenced(parsed(envelope), F.col("_obj"))
     uuid = J.as_text(J.field(F.col("_v"), "video_uuid"))
     keyed = p.select("topic", "partition", "offset", J.key_text("key").alias("key_text"),
                      uuid.alias("video_uuid"), "key")
@@ -252,11 +282,11 @@ def check_keys(envelope: DataFrame) -> DataFrame:
 
 def route_events(frames_envelope: DataFrame, detections_envelope: DataFrame) -> DataFrame:
     """Handler of each JSON-object record: 'frames', 'eos', 'detections', or null (skipped)."""
-    f = parsed(frames_envelope).filter("_obj")
+    f = fenced(parsed(frames_envelope), F.col("_obj"))
     event_type = J.as_string(J.field(F.col("_v"), "event_type"))
     frames = f.select("topic", "partition", "offset",
                       F.when(event_type == "frame", F.lit("frames"))
                       .when(event_type == "end_of_stream", F.lit("eos")).alias("route"))
-    d = parsed(detections_envelope).filter("_obj")
+    d = fenced(parsed(detections_envelope), F.col("_obj"))
     dets = d.select("topic", "partition", "offset", F.lit("detections").alias("route"))
     return frames.unionByName(dets)

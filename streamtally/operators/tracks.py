@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions import text as T
 from streamtally.operators import ordered
+from streamtally.operators.ingest import fenced
 from streamtally.operators.objects import chosen_video_name
 
 # Detector class ids the tracker reports, with their names.
@@ -144,7 +145,7 @@ def track_colors(objs: DataFrame) -> DataFrame:
 
 
 def sequence_ids(frame_recs: DataFrame) -> DataFrame:
-    vids = frame_recs.filter(F.col("record_type").isNotNull()).select("video_uuid").distinct()
+    vids = fenced(frame_recs, F.col("record_type").isNotNull()).select("video_uuid").distinct()
     return vids.select("video_uuid", T.sha256_prefix_id(F.col("video_uuid")).alias("sequence_id"))
 
 
@@ -154,7 +155,7 @@ def compare_runs(frame_recs: DataFrame, events: DataFrame) -> DataFrame:
     Object lists are compared as multisets of (class, track id, score, box),
     ignoring global ids, so the ingestion uuid inside them never matters.
     """
-    paths = (frame_recs.filter(F.col("record_type") == "frame").groupBy("video_uuid")
+    paths = (fenced(frame_recs, F.col("record_type") == "frame").groupBy("video_uuid")
              .agg(F.min("source_path").alias("source_path")))
     latest = (events.filter(F.col("sampled_frame_id").isNotNull())
               .groupBy("video_uuid", "sampled_frame_id")

@@ -94,7 +94,7 @@ def _frame_recs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _passing_frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _frame_recs(spark, base_dir).filter(F.col("record_type") == "frame")
+    return ingest.passing_frames(_frames(spark, base_dir))
 
 
 def latest_per_frame(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def missing_frames(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alignment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     recs, ev = _frame_recs(spark, base_dir), events(spark, base_dir)
-    aligned = frames.frame_alignment(recs.filter(F.col("record_type") == "frame"), ev)
+    aligned = frames.frame_alignment(ingest.fenced(recs, F.col("record_type") == "frame"), ev)
     return frames.alignment_summary(aligned, frames.missing_frames(recs, ev))
 
 
@@ -223,3 +223,9 @@ def compare_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def detection_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.detection_text(events(spark, base_dir))
+
+
+def topic_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored record of the three topics, from the earliest offset."""
+    return topics.topic_scan(spark, base_dir, [FRAMES, DETECTIONS, HISTORY],
+                             ["raw.frames", "detections.tracked", "browser.history.visits"], "earliest")
