@@ -32,7 +32,9 @@ RUN_KEY = "__run__"
 EOS_KEY = "__eos__"
 
 
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One comma-led CSV field: a quoted field (doubled quotes inside, anything after it up to the next
+# comma) or an unquoted run of non-commas. Lines are matched with a comma prepended.
+_CSV_FIELD = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
 
 
 def _unquote(f: Column) -> Column:
@@ -43,7 +45,7 @@ def _unquote(f: Column) -> Column:
 
 def _csv_fields(line: Column) -> Column:
     """A CSV line (comma separated, '"' quoting with doubled quotes) as array<string>."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1), _unquote)
 
 
 def _role_index(names: Column, candidates: list[str], token: str) -> Column:
