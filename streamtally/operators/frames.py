@@ -337,3 +337,13 @@ def overlay_plan(aligned: DataFrame) -> DataFrame:
         label.alias("text"), corner[0].alias("text_x"), F.greatest(corner[1] - 8, F.lit(16)).alias("text_y"),
         blue.cast("int").alias("blue"), green.cast("int").alias("green"), red.cast("int").alias("red"))
     return header.unionByName(boxes)
+
+
+# Reference SQL (DuckDB) for the partition audit, over the raw topic tables by name.
+PARTITION_PROGRESS_SQL = """
+WITH t AS (SELECT topic, "partition", "offset", key FROM frame_messages
+           UNION ALL SELECT topic, "partition", "offset", key FROM detection_messages)
+SELECT topic, "partition", max("offset") + 1 AS next_offset, count(*) AS records,
+       nullif(decode(arg_max(key, "offset")), '') AS last_video_uuid
+FROM t GROUP BY topic, "partition"
+"""

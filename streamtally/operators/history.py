@@ -397,3 +397,29 @@ def write_csv_exports(lines: DataFrame, out_dir: str) -> None:
     """Writes one CSV text file per snapshot (lines in order) under out_dir/snapshot=<name>/."""
     (lines.repartition("snapshot").sortWithinPartitions("snapshot", "line_no")
      .select("snapshot", "line").write.mode("overwrite").partitionBy("snapshot").text(out_dir))
+
+
+# Reference SQL (DuckDB) for the snapshot jobs, over the raw tables by name.
+VISIT_URLS_SQL = """
+SELECT v.snapshot, v.id AS visit_id, v.visit_time, v.url AS url_id, u.url, u.title
+FROM history_visits v JOIN history_urls u ON u.snapshot = v.snapshot AND u.id = v.url
+"""
+
+RECENT_VISITS_SQL = """
+WITH j AS (""" + VISIT_URLS_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY snapshot ORDER BY visit_time DESC, url ASC,
+                                   title ASC NULLS FIRST, visit_id ASC) AS rank FROM j)
+SELECT snapshot, rank, visit_id, visit_time, title, url FROM r WHERE rank <= 1000
+"""
+
+BROWSER_TIMES_SQL = """
+SELECT snapshot, id, visit_time,
+       CASE WHEN visit_time IS NULL OR visit_time = 0 THEN ''
+            ELSE strftime(make_timestamp(visit_time - 11644473600000000), '%Y-%m-%dT%H:%M:%S')
+                 || CASE WHEN (visit_time - 11644473600000000) % 1000000 <> 0
+                         THEN '.' || lpad(CAST(((visit_time - 11644473600000000) % 1000000 + 1000000) % 1000000
+                                               AS VARCHAR), 6, '0')
+                         ELSE '' END
+                 || '+00:00' END AS visit_time_text
+FROM history_visits
+"""

@@ -204,3 +204,81 @@ def write_reports(summary: DataFrame, out_dir: str) -> DataFrame:
      .option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
      .partitionBy("run_id").json(out_dir))
     return summary.select("run_id", F.concat(F.lit("run_id="), F.col("run_id")).alias("path"))
+
+
+# Reference SQL (DuckDB) stating what the lab jobs return, over the raw tables by name.
+_CLEAN_CTE = """
+WITH c AS (
+  SELECT regexp_extract(source_file, '(?:^|/)runs/([^/]+)', 1) AS run_id, source_file, consumer_id, topic,
+         "partition", "offset", row_id,
+         CASE WHEN regexp_full_match(send_ts_ns, '-?[0-9]+') THEN TRY_CAST(send_ts_ns AS BIGINT) END AS send_ts_ns,
+         CASE WHEN regexp_full_match(process_start_ns, '-?[0-9]+')
+              THEN TRY_CAST(process_start_ns AS BIGINT) END AS process_start_ns,
+         CASE WHEN regexp_full_match(process_end_ns, '-?[0-9]+')
+              THEN TRY_CAST(process_end_ns AS BIGINT) END AS process_end_ns,
+         CASE WHEN regexp_full_match(payload_bytes, '-?[0-9]+')
+              THEN TRY_CAST(payload_bytes AS BIGINT) END AS payload_bytes
+  FROM consumer_logs),
+clean AS (SELECT * FROM c WHERE send_ts_ns IS NOT NULL AND process_end_ns IS NOT NULL AND payload_bytes IS NOT NULL)
+"""
+
+CLEAN_LOGS_SQL = _CLEAN_CTE + """
+SELECT run_id, source_file, consumer_id, topic, "partition", "offset", row_id, send_ts_ns, process_start_ns,
+       process_end_ns, payload_bytes FROM clean
+"""
+
+THROUGHPUT_METRICS_SQL = _CLEAN_CTE + """
+SELECT run_id, count(*) AS messages, CAST(sum(payload_bytes) AS BIGINT) AS total_bytes,
+       min(send_ts_ns) AS start_send_ts_ns, max(process_end_ns) AS end_process_ts_ns,
+       greatest((max(process_end_ns) - min(send_ts_ns)) / 1e9, 1e-9) AS duration_seconds,
+       sum(payload_bytes) * 8 / (greatest((max(process_end_ns) - min(send_ts_ns)) / 1e9, 1e-9) * 1e6)
+         AS throughput_mbps,
+       max((process_end_ns - send_ts_ns) / 1e9) AS max_latency_seconds,
+       avg(CAST(process_end_ns - send_ts_ns AS HUGEINT)) / 1e9 AS avg_latency_seconds
+FROM clean GROUP BY run_id
+"""
+
+DELIVERY_AUDIT_SQL = """
+WITH p AS (SELECT DISTINCT regexp_extract(source_file, '(?:^|/)runs/([^/]+)', 1) AS run_id, row_id
+           FROM producer_logs),
+     h AS (SELECT regexp_extract(source_file, '(?:^|/)runs/([^/]+)', 1) AS run_id, row_id, count(*) AS n
+           FROM consumer_logs GROUP BY 1, 2),
+     j AS (SELECT coalesce(p.run_id, h.run_id) AS run_id, p.row_id AS sent_id, h.n
+           FROM p FULL OUTER JOIN h ON p.run_id = h.run_id AND p.row_id = h.row_id)
+SELECT run_id, count(sent_id) AS sent, CAST(coalesce(sum(n), 0) AS BIGINT) AS handled,
+       count(*) FILTER (WHERE sent_id IS NOT NULL AND n IS NULL) AS lost,
+       count(*) FILTER (WHERE n >= 2) AS redelivered,
+       count(*) FILTER (WHERE sent_id IS NULL AND n IS NOT NULL) AS unexpected
+FROM j GROUP BY run_id
+"""
+
+RUN_COMPLETION_SQL = """
+WITH sizes AS (SELECT dataset_id, count(*) AS dataset_rows FROM frame_manifest GROUP BY dataset_id),
+     handled AS (SELECT regexp_extract(source_file, '(?:^|/)runs/([^/]+)', 1) AS run_id, count(*) AS processed
+                 FROM consumer_logs GROUP BY 1),
+     j AS (SELECT r.run_id, coalesce(s.dataset_rows, 0) AS dataset_rows,
+                  CASE WHEN r.requested_messages > 0
+                       THEN least(CAST(r.requested_messages AS BIGINT), coalesce(s.dataset_rows, 0))
+                       ELSE coalesce(s.dataset_rows, 0) END AS target,
+                  coalesce(h.processed, 0) AS processed,
+                  CASE WHEN l.name IS NOT NULL THEN greatest(1, least(l.consumers, l.partitions)) END AS parallelism,
+                  r.service_seconds
+           FROM lab_runs r LEFT JOIN sizes s ON r.dataset_id = s.dataset_id
+           LEFT JOIN handled h ON r.run_id = h.run_id LEFT JOIN lab_layouts l ON l.name = r.experiment_name)
+SELECT run_id, dataset_rows, target, processed, processed >= target AS complete, parallelism,
+       target * service_seconds / parallelism AS expected_seconds FROM j
+"""
+
+MANIFEST_RANGE_SCAN_SQL = """
+SELECT dataset_id, row_id, frame_number, video_timestamp_ms, frame_path, frame_bytes
+FROM frame_manifest WHERE row_id >= 0
+"""
+
+EXPERIMENT_LABELS_SQL = """
+SELECT r.run_id,
+       format('P{}-C{}-T{}-R{}', l.producers, l.consumers, l.partitions, CAST(coalesce(l.replicas, 1) AS INTEGER))
+         AS label,
+       'video-lab-' || replace(r.experiment_name, '_', '-') || '-'
+         || replace(strftime(timezone('UTC', r.started_at), '%Y%m%d_%H%M%S'), '_', '-') AS topic
+FROM lab_runs r JOIN lab_layouts l ON l.name = r.experiment_name
+"""

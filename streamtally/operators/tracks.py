@@ -212,3 +212,28 @@ def detection_text(events: DataFrame) -> DataFrame:
                     F.lit(" frame="), F.coalesce("sampled_frame_text", F.lit("None")),
                     F.lit(" detections="), body)
     return events.select("topic", "partition", "offset", text.alias("text"))
+
+
+# Reference SQL (DuckDB) for the box jobs, over the raw tables by name.
+LABEL_CLASSES_SQL = """
+SELECT class_id,
+       CASE class_id WHEN 0 THEN 'person' WHEN 2 THEN 'car' WHEN 3 THEN 'motorcycle' WHEN 5 THEN 'bus'
+                     WHEN 7 THEN 'truck' ELSE CAST(class_id AS VARCHAR) END AS class_name,
+       count(*) AS boxes
+FROM detector_boxes GROUP BY class_id
+"""
+
+FILTER_DETECTIONS_SQL = """
+SELECT * FROM detector_boxes WHERE confidence > CAST(0.5 AS FLOAT) AND class_id IN (0, 2, 3, 5, 7)
+"""
+
+RENUMBER_TRACKS_SQL = """
+WITH kept AS (""" + FILTER_DETECTIONS_SQL + """),
+f AS (SELECT video_uuid, raw_track_id,
+             min(struct_pack(fr := sampled_frame_id, cl := class_id, rt := raw_track_id)) AS fst
+      FROM kept GROUP BY video_uuid, raw_track_id)
+SELECT video_uuid, raw_track_id,
+       row_number() OVER (PARTITION BY video_uuid ORDER BY fst.fr, fst.cl, raw_track_id) AS track_id,
+       fst.fr AS first_frame
+FROM f
+"""
