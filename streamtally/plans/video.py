@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.operators import frames, ingest, objects, tracks
+from streamtally.operators import frames, ingest, objects, tracking, tracks
 from streamtally.sources import topics
 from streamtally.sources.tables import read_table, read_topics
 
@@ -229,3 +229,9 @@ def topic_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored record of the three topics, from the earliest offset."""
     return topics.topic_scan(spark, base_dir, [FRAMES, DETECTIONS, HISTORY],
                              ["raw.frames", "detections.tracked", "browser.history.visits"], "earliest")
+
+
+def track_objects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-tracks the detector boxes per video and shapes each tracked box with its track and global ids."""
+    tracked = tracking.track_objects(_boxes(spark, base_dir))
+    return tracks.detection_records(tracked)
