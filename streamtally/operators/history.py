@@ -423,3 +423,46 @@ SELECT snapshot, id, visit_time,
                  || '+00:00' END AS visit_time_text
 FROM history_visits
 """
+
+
+SNAPSHOT_ROW_SCHEMA = ("snapshot string, kind string, id bigint, url_id bigint, visit_time bigint, url string, "
+                       "title string")
+
+
+def history_db_scan(files: DataFrame) -> DataFrame:
+    """Visit and URL rows of browser-profile database files (binaryFile rows), tagged by snapshot path.
+
+    Each file is opened with the standard sqlite3 module inside the task
+    that reads it (copied to the task's scratch space first, since SQLite
+    needs a seekable file); 'visits' rows carry id, url_id and visit_time,
+    'urls' rows carry id, url and title.
+    """
+    from streamtally.session import ship_package
+
+    ship_package(files.sparkSession)
+
+    def run(batches):
+        import os
+        import sqlite3
+        import tempfile
+
+        import pandas as pd
+
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                with tempfile.TemporaryDirectory() as tmp:
+                    db = os.path.join(tmp, "history.sqlite")
+                    with open(db, "wb") as fh:
+                        fh.write(bytes(content))
+                    con = sqlite3.connect(db)
+                    try:
+                        for vid, url_id, vt in con.execute("SELECT id, url, visit_time FROM visits"):
+                            out.append((path, "visits", vid, url_id, vt, None, None))
+                        for uid, url, title in con.execute("SELECT id, url, title FROM urls"):
+                            out.append((path, "urls", uid, None, None, url, title))
+                    finally:
+                        con.close()
+            yield pd.DataFrame(out, columns=["snapshot", "kind", "id", "url_id", "visit_time", "url", "title"])
+
+    return files.select("path", "content").mapInPandas(run, SNAPSHOT_ROW_SCHEMA)

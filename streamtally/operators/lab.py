@@ -198,6 +198,23 @@ def delivery_audit(producer_logs: DataFrame, consumer_logs: DataFrame) -> DataFr
         F.count_if(F.col("_sent").isNull() & F.col("_handled").isNotNull()).alias("unexpected"))
 
 
+def attach_payloads(manifest: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Each manifest row with the bytes of the file its frame_path names (relative to root) and their length.
+
+    `files` is a binaryFile listing of root; rows are joined by relative path,
+    and a manifest row whose file is missing fails the job with its path.
+    """
+    prefix = root.rstrip("/") + "/"
+    rel = F.regexp_replace(F.col("path"), r"^file:", "")
+    listed = files.select(F.when(rel.startswith(prefix), F.substring(rel, len(prefix) + 1, 1 << 30))
+                          .alias("frame_path"), "content")
+    j = manifest.join(listed, "frame_path", "left")
+    image = F.when(F.col("content").isNull(), F.raise_error(F.concat(F.lit("missing frame file: "),
+                                                                     F.col("frame_path")))).otherwise(F.col("content"))
+    return j.select("dataset_id", "row_id", "frame_number", "video_timestamp_ms", "frame_path", "frame_bytes",
+                    image.alias("image"), F.octet_length("content").cast("bigint").alias("image_bytes"))
+
+
 def write_reports(summary: DataFrame, out_dir: str) -> DataFrame:
     """Writes one JSON report per run under out_dir/run_id=<id>/, replacing that run's earlier report."""
     (summary.repartition("run_id").write.mode("overwrite")

@@ -237,3 +237,32 @@ SELECT video_uuid, raw_track_id,
        fst.fr AS first_frame
 FROM f
 """
+
+
+def tracked_object_counts(records: DataFrame) -> DataFrame:
+    """Distinct tracked people and cars per video, plus an overall row (video_uuid null).
+
+    `records` are shaped detection records (video_uuid, sampled_frame_id,
+    global_track_id, class_name); identities are deduplicated per video
+    first, so repeats collapse before the per-video and overall counts.
+    """
+    ids = (records.filter(F.col("class_name").isin("person", "car"))
+           .select("video_uuid", "class_name", "global_track_id").distinct())
+    frames = records.groupBy("video_uuid").agg(F.count_distinct("sampled_frame_id").alias("frames"))
+    per_video = (ids.groupBy("video_uuid").agg(F.count_if(F.col("class_name") == "person").alias("unique_people"),
+                                               F.count_if(F.col("class_name") == "car").alias("unique_cars"))
+                 .join(frames, "video_uuid", "right")
+                 .select("video_uuid", "frames", F.coalesce("unique_people", F.lit(0)).alias("unique_people"),
+                         F.coalesce("unique_cars", F.lit(0)).alias("unique_cars")))
+    overall = ids.select("class_name", "global_track_id").distinct().agg(
+        F.count_if(F.col("class_name") == "person").alias("unique_people"),
+        F.count_if(F.col("class_name") == "car").alias("unique_cars"))
+    total_frames = frames.agg(F.sum("frames").cast("bigint").alias("frames"))
+    stacked = (overall.select("unique_people", "unique_cars", F.lit(0).cast("bigint").alias("frames"))
+               .unionByName(total_frames.select(F.lit(0).cast("bigint").alias("unique_people"),
+                                                F.lit(0).cast("bigint").alias("unique_cars"), "frames")))
+    overall_row = stacked.agg(F.sum("frames").cast("bigint").alias("frames"),
+                              F.sum("unique_people").cast("bigint").alias("unique_people"),
+                              F.sum("unique_cars").cast("bigint").alias("unique_cars"))
+    return per_video.unionByName(overall_row.select(F.lit(None).cast("string").alias("video_uuid"), "frames",
+                                                    "unique_people", "unique_cars"))
