@@ -463,6 +463,8 @@ def history_db_scan(files: DataFrame) -> DataFrame:
                             out.append((path, "urls", uid, None, None, url, title))
                     finally:
                         con.close()
-            yield pd.DataFrame(out, columns=["snapshot", "kind", "id", "url_id", "visit_time", "url", "title"])
+            frame = pd.DataFrame(out, columns=["snapshot", "kind", "id", "url_id", "visit_time", "url", "title"],
+                                 dtype=object)
+            yield frame.astype({"id": "Int64", "url_id": "Int64", "visit_time": "Int64"})
 
     return files.select("path", "content").mapInPandas(run, SNAPSHOT_ROW_SCHEMA)
