@@ -130,22 +130,93 @@ def track_frames(tracker: Tracker, boxes: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True)
 
 
-def track_objects(boxes: DataFrame, params: TrackerParams | None = None) -> DataFrame:
-    """Tracker ids for detector boxes (raw ids in the input are ignored), one tracker per video.
-
-    Exact repeated boxes are removed first; the output has the box layout with
-    `raw_track_id` set by the tracker, ready for renumbering and shaping.
+CHUNK_SCHEMA = ("video_uuid string, chunk bigint, warm boolean, sampled_frame_id bigint, x1 float, y1 float, "
+                "x2 float, y2 float, confidence float, class_id int, local_id bigint")
+_KEY_BITS = 24
+
+
+def track_objects(boxes: DataFrame, params: TrackerParams | None = None, chunk_frames: int = 4096,
+                  overlap_frames: int | None = None) -> DataFrame:
+    """Tracker ids for detector boxes (raw ids in the input are ignored), independently per video.
+
+    A video is tracked in chunks of `chunk_frames` frame ids so that one
+    endless camera is spread over many tasks. Each chunk is first warmed up
+    on the last `overlap_frames` frames of the chunk before it (default
+    twice the lost-track buffer); tracks seen in the warm-up are linked to
+    the earlier chunk's tracks that hold the same boxes, and links are
+    followed back to the chunk where each identity started. A video shorter
+    than one chunk is tracked in one pass. Exact repeated boxes are removed
+    first. The output has the box layout with `raw_track_id` set, ready for
+    renumbering and shaping.
     """
     from streamtally.session import ship_package
 
     ship_package(boxes.sparkSession)
     prm = params or TrackerParams()
+    overlap = overlap_frames if overlap_frames is not None else 2 * prm.buffer
+    overlap = max(0, min(overlap, chunk_frames))
     cols = ["video_uuid", "sampled_frame_id", "x1", "y1", "x2", "y2", "confidence", "class_id"]
+    base = boxes.select(*cols).distinct().filter(F.col("confidence") >= F.lit(prm.low).cast("float"))
+    chunk = F.floor(F.col("sampled_frame_id") / F.lit(chunk_frames))
+    own = base.withColumn("chunk", chunk).withColumn("warm", F.lit(False))
+    warm = (base.filter(F.pmod(F.col("sampled_frame_id"), F.lit(chunk_frames)) >= chunk_frames - overlap)
+            .withColumn("chunk", chunk + 1).withColumn("warm", F.lit(True)))
+    out_cols = [c.split()[0] for c in CHUNK_SCHEMA.split(", ")]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         tracked = track_frames(Tracker(params=prm), pdf)
-        return tracked[["video_uuid", "sampled_frame_id", "x1", "y1", "x2", "y2", "raw_track_id", "confidence",
-                        "class_id"]]
-
-    inputs = boxes.select(*cols).distinct().filter(F.col("confidence") >= F.lit(prm.low).cast("float"))
-    return inputs.groupBy("video_uuid").applyInPandas(run, BOX_SCHEMA)
+        return tracked.rename(columns={"raw_track_id": "local_id"})[out_cols]
+
+    tracked = own.unionByName(warm).groupBy("video_uuid", "chunk").applyInPandas(run, CHUNK_SCHEMA)
+    tracked = _checkpointed(tracked)
+    key = ["video_uuid", "sampled_frame_id", "x1", "y1", "x2", "y2", "class_id"]
+    mine = tracked.filter(~F.col("warm"))
+    warmed = tracked.filter(F.col("warm"))
+    links = (warmed.alias("w").join(mine.alias("m"), key, "inner")
+             .filter(F.col("m.chunk") == F.col("w.chunk") - 1)
+             .groupBy("video_uuid", F.col("w.chunk").alias("chunk"), F.col("w.local_id").alias("local_id"),
+                      F.col("m.local_id").alias("parent_id"))
+             .agg(F.count(F.lit(1)).alias("n"), F.max("sampled_frame_id").alias("last"))
+             .groupBy("video_uuid", "chunk", "local_id")
+             .agg(F.max_by("parent_id", F.struct("n", "last")).alias("parent_id")))
+    roots = _resolve_roots(links)
+    ids = (mine.join(roots, ["video_uuid", "chunk", "local_id"], "left")
+           .select(*key, "confidence",
+                   (F.coalesce("root_chunk", "chunk") * F.lit(1 << _KEY_BITS)
+                    + F.coalesce("root_id", "local_id")).alias("raw_track_id")))
+    return ids.select("video_uuid", "sampled_frame_id", "x1", "y1", "x2", "y2", "raw_track_id", "confidence",
+                      "class_id")
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialises df in the session's checkpoint folder (cuts lineage; survives executor loss)."""
+    from streamtally.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """For each linked local track, the (chunk, id) where its identity started.
+
+    Links point from a track to one track of the previous chunk; pointers are
+    doubled (each round replaces a pointer by its target's pointer) until no
+    pointer moves, so a chain over k chunks needs about log2(k) rounds.
+    """
+    ptr = links.select("video_uuid", "chunk", "local_id", (F.col("chunk") - 1).alias("root_chunk"),
+                       F.col("parent_id").alias("root_id"))
+    for _ in range(max_rounds):
+        nxt = ptr.alias("a").join(
+            ptr.alias("b"),
+            (F.col("a.video_uuid") == F.col("b.video_uuid")) & (F.col("a.root_chunk") == F.col("b.chunk"))
+            & (F.col("a.root_id") == F.col("b.local_id")), "left").select(
+            F.col("a.video_uuid").alias("video_uuid"), F.col("a.chunk").alias("chunk"),
+            F.col("a.local_id").alias("local_id"),
+            F.coalesce(F.col("b.root_chunk"), F.col("a.root_chunk")).alias("root_chunk"),
+            F.coalesce(F.col("b.root_id"), F.col("a.root_id")).alias("root_id"),
+            F.col("b.chunk").isNotNull().alias("moved"))
+        nxt = _checkpointed(nxt)
+        if nxt.filter("moved").limit(1).count() == 0:
+            return nxt.drop("moved")
+        ptr = nxt.drop("moved")
+    raise RuntimeError("track links did not converge")

@@ -44,6 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Points DataFrame.checkpoint() at a folder under spark.checkpoint.dir when the context has none."""
+    import os
+
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "lineage"))
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -53,3 +53,31 @@ def test_retracking_agrees_with_recorded_ids(spark, sf001):
     assert len(m) >= 0.95 * len(theirs)
     purity = m.groupby(["video_uuid", "raw_track_id_x"])["raw_track_id_y"].agg(lambda s: s.value_counts().iloc[0])
     assert purity.sum() >= 0.95 * len(m)
+
+
+def _partition(df: pd.DataFrame, id_col: str) -> set:
+    """The identities as a partition of boxes (ids themselves may differ)."""
+    groups = df.groupby(id_col).apply(lambda g: frozenset(zip(g.sampled_frame_id, g.x1.round(3))),
+                                      include_groups=False)
+    return set(groups)
+
+
+def test_chunked_tracking_matches_one_pass(spark):
+    data = pd.concat([_trajectories("a", 3, frames=60), _trajectories("b", 4, frames=60)])
+    df = spark.createDataFrame(data, tracking.BOX_SCHEMA)
+    one = tracking.track_objects(df, chunk_frames=1000).toPandas()
+    chunked = tracking.track_objects(df, chunk_frames=16, overlap_frames=6).toPandas()
+    for v in ("a", "b"):
+        assert _partition(one[one.video_uuid == v], "raw_track_id") == \
+            _partition(chunked[chunked.video_uuid == v], "raw_track_id")
+
+
+def test_chunked_tracking_on_recorded_boxes(spark, sf001):
+    import os
+    boxes = spark.read.parquet(os.path.join(sf001, "detector_boxes.parquet"))
+    one = tracking.track_objects(boxes, chunk_frames=1 << 20).toPandas()
+    chunked = tracking.track_objects(boxes, chunk_frames=8, overlap_frames=4).toPandas()
+    assert len(one) == len(chunked)
+    m = one.merge(chunked, on=["video_uuid", "sampled_frame_id", "x1", "y1", "x2", "y2", "class_id"])
+    agree = m.groupby(["video_uuid", "raw_track_id_y"])["raw_track_id_x"].agg(lambda s: s.value_counts().iloc[0])
+    assert agree.sum() >= 0.95 * len(m)
