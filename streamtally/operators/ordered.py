@@ -48,9 +48,12 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str], bucket: C
     local = window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     for name, (agg, c) in specs.items():
         col = F.col(c) if isinstance(c, str) else c
-        data = (data.withColumn(f"_input_{name}", col)
-                .withColumn(f"_local_{name}", (F.sum if agg == "sum" else F.max)(f"_input_{name}").over(local)))
+        data = data.withColumn(f"_input_{name}", col)
+    data = data.select("*", *[(F.sum if agg == "sum" else F.max)(f"_input_{name}").over(local).alias(f"_local_{name}")
+                              for name, (agg, _) in specs.items()])
 
+    # Bucket totals come from the windowed rows themselves: they are already partitioned by
+    # (key, bucket), so this aggregate adds no shuffle and the input is computed once.
     totals = data.groupBy(*keys, b).agg(*[
         (F.sum if agg == "sum" else F.max)(F.col(f"_input_{name}")).alias(f"_total_{name}")
         for name, (agg, _) in specs.items()

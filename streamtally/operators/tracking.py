@@ -190,10 +190,9 @@ def track_objects(boxes: DataFrame, params: TrackerParams | None = None, chunk_f
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialises df in the session's checkpoint folder (cuts lineage; survives executor loss)."""
-    from streamtally.session import ensure_checkpoint_dir
+    from streamtally.session import materialize
 
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:

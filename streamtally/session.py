@@ -52,6 +52,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "lineage"))
 
 
+def materialize(df):
+    """Writes df once to the checkpoint folder and returns it read back (lineage cut, reusable by branches).
+
+    Used where several branches of a job would otherwise recompute an
+    expensive input (such as parsed topic records).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 _SHIPPED: set[str] = set()
 
 
