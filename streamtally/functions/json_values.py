@@ -100,11 +100,19 @@ def as_list(x: Column, k: Column | None = None) -> Column:
     return F.when(is_array_kind(_k(x, k)), F.try_variant_get(x, "$", "array<variant>"))
 
 
+_NUMERIC_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
+
+
 def number_list(x: Column, k: Column | None = None) -> Column:
-    """A JSON array whose items are all numbers, as array<double>; else null."""
-    items = as_list(x, k)
-    return F.when(F.forall(items, lambda i: F.coalesce(is_number(i), F.lit(False))),
-                  F.transform(items, lambda i: F.try_variant_get(i, "$", "double")))
+    """A JSON array whose items are all numbers, as array<double>; else null (an empty array is []).
+
+    Decided from the array's merged element type, so no per-element lambda runs.
+    """
+    t = _k(x, k)
+    numeric = F.regexp_like(t, F.lit(_NUMERIC_ARRAY))
+    empty = (t == "ARRAY<VOID>") & (F.size(F.try_variant_get(x, "$", "array<variant>")) == 0)
+    return (F.when(numeric, F.try_variant_get(x, "$", "array<double>"))
+            .when(empty, F.array().cast("array<double>")))
 
 
 def missing_keys(v: Column, names: list[str]) -> Column:

@@ -187,12 +187,34 @@ def object_items(detections: Column, video_uuid: Column) -> Column:
     return F.transform(F.transform(F.transform(objs, kinds), typed), with_identity)
 
 
+def item_columns(item: Column, video_uuid: Column) -> dict[str, Column]:
+    """Typed fields of one detection-list item (a variant), as plain column expressions.
+
+    Same rules as object_items, for use after exploding the raw list, where
+    Spark generates code for them instead of interpreting a lambda per item.
+    """
+    cls_v, track_v, gid_v = J.field(item, "class_name"), J.field(item, "track_id"), J.field(item, "global_track_id")
+    cls_text = J.as_text(cls_v)
+    cls = F.lower(F.coalesce(cls_text, F.lit("")))
+    track = J.as_text(track_v)
+    gid = J.as_string(gid_v)
+    identity = F.when(gid.isNotNull() & (gid != ""), gid).otherwise(
+        F.concat_ws(":", video_uuid, cls, F.coalesce(track, F.lit("unknown"))))
+    return {
+        "is_object": F.coalesce(J.is_object_kind(J.kind(item)), F.lit(False)),
+        "class_name": cls, "class_text": cls_text, "track_id": track, "global_track_id": gid,
+        "gid_text": J.as_text(gid_v), "confidence": J.as_double(J.field(item, "confidence")),
+        "bbox": J.number_list(J.field(item, "bbox_xyxy")), "identity": identity,
+    }
+
+
 def detection_records(envelope: DataFrame) -> DataFrame:
     """Types every detections-topic record and names the first failed check in `error`.
 
     Checks, in order: JSON object; the four required keys; detections is a
     list; non-empty video_uuid; a non-empty key equal to the video_uuid.
-    `objects` holds the typed object items of passing rows.
+    `objects` holds the typed object items of passing rows, `detections` the
+    raw list (array of variants) for jobs that explode it.
     """
     p = parsed(envelope)
     v = F.col("_v")
@@ -219,6 +241,7 @@ def detection_records(envelope: DataFrame) -> DataFrame:
     return (out
             .withColumn("items", F.when(ok, F.size("_detections")))
             .withColumn("objects", F.when(ok, object_items(F.col("_detections"), F.col("video_uuid"))))
+            .withColumn("detections", F.when(ok, F.col("_detections")))
             .drop("_obj", "_missing", "_detections"))
 
 
