@@ -32,7 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamtally.operators import ingest
 from streamtally.session import ship_package
-from streamtally.streaming.runner import read_table_or_empty, run_to_end, write_batch
+from streamtally.streaming.runner import file_sink, read_table_or_empty, run_to_end
 
 OUTPUT_SCHEMA = ("kind string, video_uuid string, sampled_frame_id bigint, original_frame_id bigint, "
                  "timestamp_ms bigint, video_name string, has_detections boolean, objects int, frame_offset bigint, "
@@ -141,9 +141,7 @@ def start_alignment(inputs: DataFrame, state_dir: str, out_dir: str, idle_second
     aligned = (inputs.withWatermark("timestamp", f"{idle_seconds} seconds").groupBy("video_uuid")
                .applyInPandasWithState(make_aligner(idle_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                        GroupStateTimeout.EventTimeTimeout))
-    table = os.path.join(out_dir, "aligned")
-    run_to_end(aligned.writeStream.outputMode("append")
-               .foreachBatch(lambda b, i: write_batch(b, table, i)), state_dir, available_now)
+    run_to_end(file_sink(aligned, os.path.join(out_dir, "aligned")), state_dir, available_now)
 
 
 def aligned_rows(spark: SparkSession, out_dir: str) -> DataFrame:

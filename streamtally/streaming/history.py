@@ -7,7 +7,7 @@ marker closes it), so state is kept per topic partition with
 run, the number of visits processed and the per-domain counts. Each
 micro-batch's rows for a partition are sorted by offset and folded into the
 state; rankings at accepted end markers and every-N snapshots are emitted as
-rows and split by kind into a result table and a side table.
+rows of one table, told apart by kind.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamtally.operators.history import typed_history_events
 from streamtally.session import ship_package
-from streamtally.streaming.runner import read_table_or_empty, run_to_end, write_batch
+from streamtally.streaming.runner import file_sink, read_table_or_empty, run_to_end
 
 OUTPUT_SCHEMA = ("kind string, segment bigint, eos_offset bigint, run_id string, processed bigint, rank int, "
                  "root_domain string, visits bigint")
@@ -86,20 +86,16 @@ def start_top_domains(envelope_stream: DataFrame, state_dir: str, out_dir: str,
                                                           "root_domain")
     ranked = events.groupBy("topic", "partition").applyInPandasWithState(
         make_scope_folder(every, n), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    finals, snaps = os.path.join(out_dir, "rankings"), os.path.join(out_dir, "snapshots")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.filter(F.col("kind") == "final").select("eos_offset", "run_id", "rank", "root_domain",
-                                                                  "visits"), finals, batch_id)
-        write_batch(batch.filter(F.col("kind") == "snapshot").select("segment", "processed", "rank", "root_domain",
-                                                                     "visits"), snaps, batch_id)
-
-    run_to_end(ranked.writeStream.outputMode("append").foreachBatch(sink), state_dir, available_now)
+    run_to_end(file_sink(ranked, os.path.join(out_dir, "ranked")), state_dir, available_now)
 
 
 def rankings(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_table_or_empty(spark, os.path.join(out_dir, "rankings"), RANKING_SCHEMA)
+    """Final rankings at accepted end markers."""
+    rows = read_table_or_empty(spark, os.path.join(out_dir, "ranked"), OUTPUT_SCHEMA)
+    return rows.filter(F.col("kind") == "final").select("eos_offset", "run_id", "rank", "root_domain", "visits")
 
 
 def snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_table_or_empty(spark, os.path.join(out_dir, "snapshots"), SNAPSHOT_SCHEMA)
+    """Running top-n snapshots after every N processed visits (the side output)."""
+    rows = read_table_or_empty(spark, os.path.join(out_dir, "ranked"), OUTPUT_SCHEMA)
+    return rows.filter(F.col("kind") == "snapshot").select("segment", "processed", "rank", "root_domain", "visits")

@@ -24,8 +24,8 @@ from streamtally.operators import ingest
 from streamtally.operators.lab import run_id_from_path
 from streamtally.operators.tracking import BOX_SCHEMA, Tracker, TrackerParams, track_frames
 from streamtally.session import ship_package
-from streamtally.streaming.runner import (overwrite_table, read_table_or_empty, run_to_end, table_stream,
-                                          write_batch)
+from streamtally.streaming.runner import (file_sink, read_latest_batch, read_table_or_empty, run_to_end,
+                                          table_stream, write_batch)
 
 TRACK_STATE = "next_id bigint, step bigint, tracks string"
 BOX_COLUMNS = ["video_uuid", "sampled_frame_id", "x1", "y1", "x2", "y2", "raw_track_id", "confidence", "class_id"]
@@ -75,9 +75,7 @@ def start_tracking(inputs: DataFrame, state_dir: str, out_dir: str, params: Trac
     timeout = GroupStateTimeout.NoTimeout if idle is None else GroupStateTimeout.ProcessingTimeTimeout
     tracked = inputs.groupBy("video_uuid").applyInPandasWithState(
         make_live_tracker(params or TrackerParams(), idle), BOX_SCHEMA, TRACK_STATE, "append", timeout)
-    table = os.path.join(out_dir, "tracked")
-    run_to_end(tracked.writeStream.outputMode("append")
-               .foreachBatch(lambda b, i: write_batch(b, table, i)), state_dir, available_now)
+    run_to_end(file_sink(tracked, os.path.join(out_dir, "tracked")), state_dir, available_now)
 
 
 def tracked_boxes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -121,16 +119,15 @@ def start_delivery_log(sent_stream: DataFrame, manifest: DataFrame, runs: DataFr
               .select("run_id", "producer_id", "row_id", "frame_number", "frame_path", "send_ts_ns", "payload_bytes"))
     logged = stamp_handling(joined).select(*[c.split()[0] for c in LOG_SCHEMA.split(", ")])
     log_table = os.path.join(out_dir, "log")
-    run_to_end(logged.writeStream.foreachBatch(lambda b, i: write_batch(b, log_table, i)),
-               os.path.join(state_dir, "log"), available_now)
-    handled = table_stream(sent_stream.sparkSession, log_table, schema=LOG_SCHEMA, recursive=True)
+    run_to_end(file_sink(logged, log_table), os.path.join(state_dir, "log"), available_now)
+    handled = table_stream(sent_stream.sparkSession, log_table, schema=LOG_SCHEMA)
     latency = F.col("process_end_ns") - F.col("send_ts_ns")
     live = handled.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("payload_bytes").cast("bigint").alias("total_bytes"),
         F.min("send_ts_ns").alias("start_send_ts_ns"), F.max("process_end_ns").alias("end_process_ts_ns"),
         F.max(latency).alias("max_latency_ns"), F.sum(latency.cast("decimal(38,0)")).alias("latency_sum_ns"))
     live_table = os.path.join(out_dir, "live")
-    run_to_end(live.writeStream.outputMode("complete").foreachBatch(lambda b, i: overwrite_table(b, live_table)),
+    run_to_end(live.writeStream.outputMode("complete").foreachBatch(lambda b, i: write_batch(b, live_table, i)),
                os.path.join(state_dir, "live"), available_now)
 
 
@@ -140,7 +137,7 @@ def delivery_log(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def live_throughput(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per-run throughput and latency from the live aggregates, in the batch report's units."""
-    agg = read_table_or_empty(spark, os.path.join(out_dir, "live"), LIVE_SCHEMA)
+    agg = read_latest_batch(spark, os.path.join(out_dir, "live"), LIVE_SCHEMA)
     duration = F.greatest((F.col("end_process_ts_ns") - F.col("start_send_ts_ns")) / F.lit(1e9), F.lit(1e-9))
     return agg.select("run_id", "messages", "total_bytes", duration.alias("duration_seconds"),
                       (F.col("total_bytes") * 8 / (duration * F.lit(1e6))).alias("throughput_mbps"),

@@ -21,10 +21,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamtally.operators import ingest
 from streamtally.session import ship_package
-from streamtally.streaming.runner import read_table_or_empty, run_to_end, write_batch
+from streamtally.streaming.runner import file_sink, read_table_or_empty, run_to_end, write_batch
 
 QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, error string"
 GOOD_SCHEMA = "topic string, partition int, offset bigint, video_uuid string, record_type string"
+RECORDS_SCHEMA = GOOD_SCHEMA + ", error string"
 
 
 class StopOnBadRecord(RuntimeError):
@@ -49,43 +50,51 @@ def validated(frames_stream: DataFrame | None, detections_stream: DataFrame | No
 
 def start_quarantine(records: DataFrame, state_dir: str, out_dir: str, on_error: str = "skip",
                      available_now: bool = True) -> None:
-    """Splits validated records into good and rejected tables; 'stop' fails at the first bad record.
+    """Splits validated records into good and rejected rows; 'stop' fails at the first bad record.
 
-    In 'stop' mode, rows of a partition at or after its first failing offset
-    in the batch are not written to the good table, and the query stops.
+    'skip' writes every record once, with its error (null when good), to a
+    file sink. In 'stop' mode each batch writes the rows of a partition that
+    precede its first failing offset to the good table, the failing row to
+    the rejected table, and then stops the query.
     """
     if on_error not in ("skip", "stop"):
         raise ValueError("on_error must be 'skip' or 'stop'")
-    good, bad = os.path.join(out_dir, "good"), os.path.join(out_dir, "rejected")
+    if on_error == "skip":
+        run_to_end(file_sink(records, os.path.join(out_dir, "records")), state_dir, available_now)
+        return
+    good_table, bad_table = os.path.join(out_dir, "good"), os.path.join(out_dir, "rejected")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         failing = batch.filter(F.col("error").isNotNull())
-        if on_error == "stop":
-            first_bad = failing.groupBy("topic", "partition").agg(F.min("offset").alias("_first_bad"))
-            ok = (batch.filter(F.col("error").isNull()).join(first_bad, ["topic", "partition"], "left")
-                  .filter(F.col("_first_bad").isNull() | (F.col("offset") < F.col("_first_bad"))))
-            write_batch(ok.select("topic", "partition", "offset", "video_uuid", "record_type"), good, batch_id)
-            stops = failing.select("topic", "partition", "offset", "error").join(
-                first_bad, ["topic", "partition"]).filter(F.col("offset") == F.col("_first_bad")).drop("_first_bad")
-            write_batch(stops, bad, batch_id)
-            first = stops.orderBy("topic", "partition", "offset").limit(1).collect()
-            if first:
-                r = first[0]
-                raise StopOnBadRecord(f"bad record at {r['topic']}/{r['partition']}@{r['offset']}: {r['error']}")
-        else:
-            write_batch(batch.filter(F.col("error").isNull())
-                        .select("topic", "partition", "offset", "video_uuid", "record_type"), good, batch_id)
-            write_batch(failing.select("topic", "partition", "offset", "error"), bad, batch_id)
+        first_bad = failing.groupBy("topic", "partition").agg(F.min("offset").alias("_first_bad"))
+        ok = (batch.filter(F.col("error").isNull()).join(first_bad, ["topic", "partition"], "left")
+              .filter(F.col("_first_bad").isNull() | (F.col("offset") < F.col("_first_bad"))))
+        write_batch(ok.select("topic", "partition", "offset", "video_uuid", "record_type"), good_table, batch_id)
+        stops = failing.select("topic", "partition", "offset", "error").join(
+            first_bad, ["topic", "partition"]).filter(F.col("offset") == F.col("_first_bad")).drop("_first_bad")
+        write_batch(stops, bad_table, batch_id)
+        first = stops.orderBy("topic", "partition", "offset").limit(1).collect()
+        if first:
+            r = first[0]
+            raise StopOnBadRecord(f"bad record at {r['topic']}/{r['partition']}@{r['offset']}: {r['error']}")
 
     run_to_end(records.writeStream.foreachBatch(sink), state_dir, available_now)
 
 
 def rejected(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_table_or_empty(spark, os.path.join(out_dir, "rejected"), QUARANTINE_SCHEMA)
+    """Rows that failed validation, with the reason."""
+    stopped = read_table_or_empty(spark, os.path.join(out_dir, "rejected"), QUARANTINE_SCHEMA)
+    skipped = (read_table_or_empty(spark, os.path.join(out_dir, "records"), RECORDS_SCHEMA)
+               .filter(F.col("error").isNotNull()).select("topic", "partition", "offset", "error"))
+    return skipped.unionByName(stopped)
 
 
 def good(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_table_or_empty(spark, os.path.join(out_dir, "good"), GOOD_SCHEMA)
+    """Rows that passed validation."""
+    stopped = read_table_or_empty(spark, os.path.join(out_dir, "good"), GOOD_SCHEMA)
+    skipped = (read_table_or_empty(spark, os.path.join(out_dir, "records"), RECORDS_SCHEMA)
+               .filter(F.col("error").isNull()).select("topic", "partition", "offset", "video_uuid", "record_type"))
+    return skipped.unionByName(stopped)
 
 
 STATUS_INPUT_COLS = ["kind", "timestamp", "topic", "partition", "offset", "video_uuid", "video_name",
@@ -160,18 +169,19 @@ def start_video_status(inputs: DataFrame, state_dir: str, out_dir: str, every: i
     ship_package(inputs.sparkSession)
     statuses = inputs.groupBy("video_uuid").applyInPandasWithState(
         make_status_folder(every), STATUS_OUTPUT, STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
-    events_table, status_table = os.path.join(out_dir, "events"), os.path.join(out_dir, "status")
+    run_to_end(file_sink(statuses, os.path.join(out_dir, "status")), state_dir, available_now)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.filter(F.col("event") != "status"), events_table, batch_id)
-        write_batch(batch.filter(F.col("event") == "status"), status_table, batch_id)
 
-    run_to_end(statuses.writeStream.outputMode("append").foreachBatch(sink), state_dir, available_now)
+def status_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The started, in_progress and finalized events (the side output)."""
+    rows = read_table_or_empty(spark, os.path.join(out_dir, "status"), STATUS_OUTPUT)
+    return rows.filter(F.col("event") != "status")
 
 
 def final_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each video's last status row: end-marker status, or shutdown status for videos never closed."""
-    rows = read_table_or_empty(spark, os.path.join(out_dir, "status"), STATUS_OUTPUT)
+    rows = read_table_or_empty(spark, os.path.join(out_dir, "status"), STATUS_OUTPUT).filter(
+        F.col("event") == "status")
     w = Window.partitionBy("video_uuid").orderBy(F.desc("batch_order"))
     return (rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
             .select("video_uuid", "video_name", "frames_processed", "detections_emitted",
