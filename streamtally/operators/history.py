@@ -394,9 +394,9 @@ def history_db_export(visits: DataFrame, url_rows: DataFrame, limit: int = 1000)
 
 
 def write_csv_exports(lines: DataFrame, out_dir: str) -> None:
-    """Writes one CSV text file per snapshot (lines in order) under out_dir/snapshot=<name>/."""
+    """Writes one CSV text file per snapshot (lines in order) under a new folder out_dir/snapshot=<name>/."""
     (lines.repartition("snapshot").sortWithinPartitions("snapshot", "line_no")
-     .select("snapshot", "line").write.mode("overwrite").partitionBy("snapshot").text(out_dir))
+     .select("snapshot", "line").write.partitionBy("snapshot").text(out_dir))
 
 
 # Reference SQL (DuckDB) for the snapshot jobs, over the raw tables by name.
@@ -433,36 +433,31 @@ def history_db_scan(files: DataFrame) -> DataFrame:
     """Visit and URL rows of browser-profile database files (binaryFile rows), tagged by snapshot path.
 
     Each file is opened with the standard sqlite3 module inside the task
-    that reads it (copied to the task's scratch space first, since SQLite
-    needs a seekable file); 'visits' rows carry id, url_id and visit_time,
-    'urls' rows carry id, url and title.
+    that reads it, deserialised straight from the file's bytes into an
+    in-memory database (nothing is written to the worker's disk); 'visits'
+    rows carry id, url_id and visit_time, 'urls' rows carry id, url and title.
     """
     from streamtally.session import ship_package
 
     ship_package(files.sparkSession)
 
     def run(batches):
-        import os
         import sqlite3
-        import tempfile
 
         import pandas as pd
 
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                with tempfile.TemporaryDirectory() as tmp:
-                    db = os.path.join(tmp, "history.sqlite")
-                    with open(db, "wb") as fh:
-                        fh.write(bytes(content))
-                    con = sqlite3.connect(db)
-                    try:
-                        for vid, url_id, vt in con.execute("SELECT id, url, visit_time FROM visits"):
-                            out.append((path, "visits", vid, url_id, vt, None, None))
-                        for uid, url, title in con.execute("SELECT id, url, title FROM urls"):
-                            out.append((path, "urls", uid, None, None, url, title))
-                    finally:
-                        con.close()
+                con = sqlite3.connect(":memory:")
+                try:
+                    con.deserialize(bytes(content))
+                    for vid, url_id, vt in con.execute("SELECT id, url, visit_time FROM visits"):
+                        out.append((path, "visits", vid, url_id, vt, None, None))
+                    for uid, url, title in con.execute("SELECT id, url, title FROM urls"):
+                        out.append((path, "urls", uid, None, None, url, title))
+                finally:
+                    con.close()
             frame = pd.DataFrame(out, columns=["snapshot", "kind", "id", "url_id", "visit_time", "url", "title"],
                                  dtype=object)
             yield frame.astype({"id": "Int64", "url_id": "Int64", "visit_time": "Int64"})

@@ -66,18 +66,19 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Makes this package importable by Python workers (once per application).
+    """Makes this package importable by Python workers in a local session (once per application).
 
     Jobs that run Python on executors (pandas state functions, mapInPandas)
-    call this; it zips the package and adds it with addPyFile, which is a
-    no-op cost when the package is already installed on the workers.
+    call this. On a cluster the package is expected on the workers already
+    (installed, or passed with --py-files), and nothing is done; in local
+    mode the package is zipped on the driver and added with addPyFile.
     """
     import os
     import tempfile
     import zipfile
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="streamtally-pkg-")
