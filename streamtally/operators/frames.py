@@ -220,7 +220,8 @@ def write_frame_files(manifest: DataFrame, out_dir: str) -> DataFrame:
     """Writes each frame's decoded image to out_dir/frame_path; returns paths written per task.
 
     Files are written by the tasks themselves (one open file at a time), so
-    nothing passes through the driver.
+    nothing passes through the driver; out_dir must be a folder every
+    executor can write (a shared mount).
     """
     import base64
     import os
