@@ -13,6 +13,11 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_text(ts: Column, pattern: str) -> Column:
+    """A timestamp formatted as UTC wall-clock text, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+
+
 def browser_time_text(micros: Column | str) -> Column:
     """Browser time (µs since 1601, UTC) as ISO-8601 text; '' for 0 or null.
 
@@ -23,7 +28,7 @@ def browser_time_text(micros: Column | str) -> Column:
     unix = m - F.lit(BROWSER_EPOCH_OFFSET_US)
     ts = F.timestamp_micros(unix)
     frac = F.pmod(unix, F.lit(1_000_000))
-    body = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    body = utc_text(ts, "yyyy-MM-dd'T'HH:mm:ss")
     text = F.concat(body, F.when(frac != 0, F.concat(F.lit("."), F.lpad(frac.cast("string"), 6, "0")))
                     .otherwise(F.lit("")), F.lit("+00:00"))
     return F.when(m.isNull() | (m == 0), F.lit("")).otherwise(text)

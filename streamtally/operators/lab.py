@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.functions import text as T
+
 _INT_TEXT = r"^-?[0-9]+$"
 
 
@@ -100,7 +102,7 @@ def experiment_summary(clean: DataFrame, runs: DataFrame, layouts: DataFrame) ->
 
 def experiment_labels(runs: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per run of a known layout: 'P#-C#-T#-R#' label and the run's topic name."""
-    stamp = F.date_format(F.col("started_at"), "yyyyMMdd_HHmmss")
+    stamp = T.utc_text(F.col("started_at"), "yyyyMMdd_HHmmss")
     lay = _layout_columns(layouts)
     return runs.join(lay, "experiment_name", "inner").select(
         "run_id",
