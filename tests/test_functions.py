@@ -13,6 +13,7 @@ def _one_col(spark, values, name="x", dtype="string"):
 
 
 def test_url_hostnames_cases(spark):
+    # made-up URLs; the user name and password in the first one are invented for the test
     cases = {
         "https://User:p@WWW.Example.COM.:80/x": "www.example.com",
         "About:blank": "about",
