@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.functions import json_values as J
 from streamtally.functions import text as T
 from streamtally.operators import ordered
 from streamtally.operators.ingest import fenced
@@ -24,12 +25,14 @@ _B64 = r"^[A-Za-z0-9+/]*={0,2}$"
 
 def latest(df: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:
     """One row per key: the columns of the row with the greatest `order`, plus `copies`."""
-    ranked = F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                            *[F.col(c).alias(c) for c in cols if c not in order and c not in keys]))
-    picked = df.groupBy(*keys).agg(ranked.alias("_k"), F.count(F.lit(1)).alias("copies"))
-    out = picked.select(*keys, *[F.col(f"_k._o{i}").alias(c) for i, c in enumerate(order)],
-                        *[F.col(f"_k.{c}").alias(c) for c in cols if c not in order and c not in keys], "copies")
-    return out
+    payload = [c for c in cols if c not in order and c not in keys]
+    rank = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
+    picked = df.groupBy(*keys).agg(
+        F.max(rank).alias("_k"),
+        *([F.max_by(F.struct(*[F.col(c).alias(c) for c in payload]), rank).alias("_v")] if payload else []),
+        F.count(F.lit(1)).alias("copies"))
+    return picked.select(*keys, *[F.col(f"_k._o{i}").alias(c) for i, c in enumerate(order)],
+                         *[F.col(f"_v.{c}").alias(c) for c in payload], "copies")
 
 
 def latest_per_frame(frames: DataFrame, events: DataFrame) -> DataFrame:
@@ -56,13 +59,16 @@ def frame_alignment(frames: DataFrame, events: DataFrame) -> DataFrame:
     """Every deduplicated frame beside its deduplicated detection record, if any."""
     f = latest(frames, ["video_uuid", "sampled_frame_id"], ["partition", "offset"],
                ["original_frame_id", "timestamp_ms", "video_name", "width"])
-    d = latest(events, ["video_uuid", "sampled_frame_id"], ["partition", "offset"], ["objects", "items"])
+    d = latest(events, ["video_uuid", "sampled_frame_id"], ["partition", "offset"],
+               ["objects", "items", "detections"])
+    object_count = F.size(F.filter("detections", lambda x: F.coalesce(J.is_object_kind(J.kind(x)), F.lit(False))))
     d = d.select("video_uuid", "sampled_frame_id", F.col("offset").alias("detection_offset"),
-                 F.col("objects").alias("detection_objects"), F.col("items").alias("detection_items"))
+                 F.col("objects").alias("detection_objects"), F.col("items").alias("detection_items"),
+                 object_count.alias("detection_object_count"))
     j = f.join(d, ["video_uuid", "sampled_frame_id"], "left")
     return j.select("video_uuid", "sampled_frame_id", "original_frame_id", "timestamp_ms", "video_name",
                     F.col("detection_offset").isNotNull().alias("has_detections"),
-                    F.coalesce(F.size("detection_objects"), F.lit(0)).cast("int").alias("objects"),
+                    F.coalesce(F.col("detection_object_count"), F.lit(0)).cast("int").alias("objects"),
                     F.col("offset").alias("frame_offset"), "detection_offset",
                     "width", "detection_objects", "detection_items")
 
