@@ -173,3 +173,35 @@ def test_recent_visits_and_export(spark, base):
     assert got == _norm(want)
     lines = history.history_db_export(spark, base).collect()
     assert all(r["line"] == "visit_time,title,url" for r in lines if r["line_no"] == 1)
+
+
+def test_history_db_export_lines(spark, base):
+    import csv
+    import io
+    from datetime import datetime, timedelta, timezone
+
+    def browser_text(us):
+        if not us:
+            return ""
+        t = datetime(1601, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=us)
+        return t.isoformat()
+
+    lines = history.history_db_export(spark, base).collect()
+    ranked = history.recent_visits(spark, base).collect()
+    want = {}
+    for r in ranked:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow([browser_text(r["visit_time"]), r["title"] or "", r["url"] or ""])
+        want[(r["snapshot"], r["rank"] + 1)] = buf.getvalue()
+    got = {(r["snapshot"], r["line_no"]): r["line"] for r in lines if r["line_no"] > 1}
+    assert got == want
+
+
+def test_assign_run_ids_are_stable_and_distinct(spark, base):
+    lines = spark.read.parquet(os.path.join(base, "history_lines.parquet"))
+    a = {r["file_path"]: r["run_id"] for r in H.assign_run_ids(lines, "token-a").collect()}
+    again = {r["file_path"]: r["run_id"] for r in H.assign_run_ids(lines, "token-a").collect()}
+    b = {r["file_path"]: r["run_id"] for r in H.assign_run_ids(lines, "token-b").collect()}
+    assert a == again
+    assert len(set(a.values())) == len(a)
+    assert not set(a.values()) & set(b.values())
