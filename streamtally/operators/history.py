@@ -373,12 +373,23 @@ def visit_urls(visits: DataFrame, url_rows: DataFrame) -> DataFrame:
 
 
 def recent_visits(joined: DataFrame, limit: int = 1000) -> DataFrame:
-    """Newest visits per snapshot (ties by url, title nulls first, visit id); limit 0 keeps all."""
-    w = Window.partitionBy("snapshot").orderBy(F.desc("visit_time"), F.asc("url"), F.asc_nulls_first("title"),
-                                               F.asc("visit_id"))
-    ranked = joined.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    """Newest visits per snapshot (ties by url, title nulls first, visit id); limit 0 keeps all.
+
+    With a limit, Spark keeps only the best `limit` rows per snapshot in each
+    task before the shuffle (a window group limit). Without one, ranks are
+    running counts over day-wide buckets of visit time, so one large
+    snapshot is ranked by many tasks.
+    """
+    order = [F.desc("visit_time"), F.asc("url"), F.asc_nulls_first("title"), F.asc("visit_id")]
     if limit > 0:
-        ranked = ranked.filter(F.col("rank") <= limit)
+        w = Window.partitionBy("snapshot").orderBy(*order)
+        ranked = (joined.withColumn("rank", F.row_number().over(w).cast("bigint"))
+                  .filter(F.col("rank") <= limit))
+    else:
+        day_us = 86_400_000_000
+        bucket = F.floor(-F.col("visit_time") / F.lit(day_us))
+        ranked = ordered.running(joined.withColumn("_one", F.lit(1)), ["snapshot"], order, bucket,
+                                 {"rank": ("sum", "_one")}).withColumn("rank", F.col("rank").cast("bigint"))
     return ranked.select("snapshot", "rank", "visit_id", "visit_time", "title", "url")
 
 
