@@ -325,9 +325,10 @@ def domain_snapshots(events: DataFrame, every: int = 25, n: int = 5) -> DataFram
             .select("topic", "partition", "_seg", "segment", "root_domain",
                     F.explode(F.sequence(F.col("first"), F.col("last_checkpoint"))).alias("checkpoint")))
     filled = grid.join(per_bucket, ["topic", "partition", "_seg", "root_domain", "checkpoint"], "left")
-    w = (Window.partitionBy("topic", "partition", "_seg", "root_domain").orderBy("checkpoint")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = filled.withColumn("visits", F.sum(F.coalesce("added", F.lit(0))).over(w).cast("bigint"))
+    running = ordered.running(filled, ["topic", "partition", "_seg", "root_domain"], ["checkpoint"],
+                              ordered.offset_bucket("checkpoint"),
+                              {"visits": ("sum", F.coalesce("added", F.lit(0)))})
+    running = running.withColumn("visits", F.col("visits").cast("bigint"))
     running = running.withColumn("processed", (F.col("checkpoint") * F.lit(every)).cast("bigint"))
     ranked = rank_domains(running, ["topic", "partition", "_seg", "processed"], n)
     return ranked.select("segment", "processed", "rank", "root_domain", "visits")

@@ -81,7 +81,11 @@ def detection_events_from_boxes(boxes: DataFrame, frames: DataFrame,
     record = F.struct(
         F.struct("class_id", "track_id", "x1", "y1", "x2", "y2").alias("k"),
         F.struct("track_id", "global_track_id", "class_name", "confidence", "bbox_xyxy").alias("r"))
-    per_frame = shaped.groupBy("video_uuid", "sampled_frame_id").agg(F.collect_list(record).alias("_items"))
+    # Only the first 100 boxes of a frame survive; the ranked limit is applied per task before the
+    # shuffle, so no frame ever gathers more than 100 records.
+    w = Window.partitionBy("video_uuid", "sampled_frame_id").orderBy("class_id", "track_id", "x1", "y1", "x2", "y2")
+    capped = shaped.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= MAX_DETECTIONS)
+    per_frame = capped.groupBy("video_uuid", "sampled_frame_id").agg(F.collect_list(record).alias("_items"))
     per_frame = per_frame.select(
         "video_uuid", "sampled_frame_id",
         F.transform(F.slice(F.array_sort("_items"), 1, MAX_DETECTIONS), lambda x: x["r"]).alias("_dets"))
