@@ -233,3 +233,81 @@ def test_detection_events_from_boxes(spark, base):
     for k, dets in got.items():
         want = [rec for _, rec in sorted(per_frame.get(k, []), key=lambda t: t[0])][:100]
         assert [tuple(d[:4]) + (list(d[4]),) for d in dets] == [tuple(w[:4]) + (w[4],) for w in want]
+
+
+def _latest(es):
+    return max(es, key=lambda e: (e["partition"], e["offset"]))
+
+
+def _aligned(base):
+    frames, dets = defaultdict(list), defaultdict(list)
+    for e in brute.frame_ingest(base):
+        if e["record_type"] == "frame":
+            frames[(e["video_uuid"], brute.integral(e["obj"].get("sampled_frame_id")))].append(e)
+    for e in brute.detection_ingest(base):
+        if e["error"] is None:
+            dets[(e["video_uuid"], e["sampled_frame_id"])].append(e)
+    out = {}
+    for k, fs in frames.items():
+        f = _latest(fs)
+        d = _latest(dets[k]) if k in dets else None
+        out[k] = (f, d)
+    return out
+
+
+def test_frame_alignment(spark, base):
+    want = []
+    for (v, sfid), (f, d) in _aligned(base).items():
+        objs = sum(1 for i in d["obj"]["detections"] if isinstance(i, dict)) if d else 0
+        want.append((v, sfid, brute.integral(f["obj"].get("original_frame_id")),
+                     brute.integral(f["obj"].get("timestamp_ms")), brute.text(f["obj"].get("video_name")),
+                     d is not None, objs, f["offset"], d["offset"] if d else None))
+    assert _norm(video.frame_alignment(spark, base).collect()) == _norm(want)
+
+
+def test_explode_detections(spark, base):
+    want = []
+    for e in brute.detection_ingest(base):
+        if e["error"] is not None:
+            continue
+        for pos, item in enumerate(e["obj"]["detections"]):
+            if not isinstance(item, dict):
+                continue
+            cls, ident = brute.identity(e["video_uuid"], item)
+            conf = item.get("confidence")
+            conf = float(conf) if isinstance(conf, (int, float)) and not isinstance(conf, bool) else None
+            bbox = item.get("bbox_xyxy")
+            ok = isinstance(bbox, list) and all(isinstance(x, (int, float)) and not isinstance(x, bool) for x in bbox)
+            want.append((e["topic"], e["partition"], e["offset"], pos, e["video_uuid"], e["sampled_frame_id"], cls,
+                         ident, brute.text(item.get("track_id")), conf,
+                         [float(x) for x in bbox] if ok else None))
+    assert _norm(video.explode_detections(spark, base).collect()) == _norm(want)
+
+
+def test_overlay_plan(spark, base):
+    want = []
+    for (v, sfid), (f, d) in _aligned(base).items():
+        name = brute.text(f["obj"].get("video_name"))
+        width = brute.integral(f["obj"].get("width")) or 0
+        items = d["obj"]["detections"] if d else []
+        want.append((v, sfid, "header", -1, 8, 8, min(width - 8, 780), 38,
+                     f"video={'None' if name is None else name} uuid={v[:8]} sampled_frame={sfid} dets={len(items)}",
+                     14, 30, 0, 0, 0))
+        for pos, item in enumerate(items):
+            if not isinstance(item, dict):
+                continue
+            bbox = item.get("bbox_xyxy")
+            if not (isinstance(bbox, list) and len(bbox) == 4
+                    and all(isinstance(x, (int, float)) and not isinstance(x, bool) for x in bbox)):
+                continue
+            x1, y1, x2, y2 = (int(round(float(x))) for x in bbox)
+            conf = item.get("confidence")
+            conf = conf if isinstance(conf, (int, float)) and not isinstance(conf, bool) else 0.0
+            cls = brute.text(item.get("class_name"))
+            tid = brute.text(item.get("track_id"))
+            gid = brute.text(item.get("global_track_id"))
+            h = hashlib.sha256(("unknown" if gid is None else gid).encode()).digest()
+            want.append((v, sfid, "box", pos, x1, y1, x2, y2,
+                         f"{'unknown' if cls is None else cls} id={'?' if tid is None else tid} {conf:.2f}",
+                         x1, max(y1 - 8, 16), 80 + h[0] % 176, 80 + h[1] % 176, 80 + h[2] % 176))
+    assert _norm(video.overlay_plan(spark, base).collect()) == _norm(want)
