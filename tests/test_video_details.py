@@ -311,3 +311,53 @@ def test_overlay_plan(spark, base):
                          f"{'unknown' if cls is None else cls} id={'?' if tid is None else tid} {conf:.2f}",
                          x1, max(y1 - 8, 16), 80 + h[0] % 176, 80 + h[1] % 176, 80 + h[2] % 176))
     assert _norm(video.overlay_plan(spark, base).collect()) == _norm(want)
+
+
+def _decoded(base):
+    best = {}
+    for e in brute.frame_ingest(base):
+        if e["record_type"] != "frame":
+            continue
+        k = (e["video_uuid"], brute.integral(e["obj"].get("original_frame_id")))
+        if k[1] is None:
+            continue
+        if k not in best or (e["offset"], e["partition"]) > (best[k]["offset"], best[k]["partition"]):
+            best[k] = e
+    return best
+
+
+def test_sampling_and_export(spark, base):
+    decoded = _decoded(base)
+    want_p7, by_video = [], defaultdict(list)
+    for (v, idx), e in decoded.items():
+        fps = e["obj"].get("fps")
+        good = isinstance(fps, (int, float)) and fps > 0
+        k = max(1, round(fps / 1)) if good else 1
+        if idx % k == 0:
+            want_p7.append((v, idx, idx // k, round(idx / fps * 1000) if good else 0))
+        by_video[v].append((idx, e))
+    assert _norm(video.sample_frames(spark, base).collect()) == _norm(want_p7)
+    want_p8, want_export = [], []
+    for v, items in by_video.items():
+        row = 0
+        for idx, e in sorted(items, key=lambda t: t[0]):
+            fps = e["obj"].get("fps")
+            fps = fps if isinstance(fps, (int, float)) and fps > 0 else 30.0
+            k = max(1, round(fps / 1.0))
+            if idx % k == 0:
+                want_p8.append((v, row, idx, int(idx / fps * 1000 // 1)))
+                row += 1
+        row = 0
+        for idx, e in sorted(items, key=lambda t: t[0]):
+            text = e["obj"].get("image_base64")
+            if not (isinstance(text, str) and len(text) % 4 == 0 and re.fullmatch(r"[A-Za-z0-9+/]*={0,2}", text)):
+                continue
+            try:
+                data = base64.b64decode(text, validate=True)
+            except binascii.Error:
+                continue
+            want_export.append((v, row, idx, brute.integral(e["obj"].get("timestamp_ms")),
+                                f"{v}/frames/frame_{row:07d}.jpg", len(data)))
+            row += 1
+    assert _norm(video.sample_dataset(spark, base).collect()) == _norm(want_p8)
+    assert _norm(video.frame_dataset_export(spark, base).collect()) == _norm(want_export)
