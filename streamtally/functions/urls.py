@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 # Prefixes that mark a URL as already complete, compared case-sensitively.
 NON_WEB_PREFIXES = ["about:", "chrome:", "edge:", "brave:", "file:"]
 
-_WS = r"(?U)^\s+|\s+$"
+# White space as Python's str.strip sees it: Unicode white space plus the ASCII separators 0x1C-0x1F.
+_WS = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 
