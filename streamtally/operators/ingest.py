@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from streamtally.functions import json_values as J
 
-ENVELOPE = ["topic", "partition", "offset", "timestamp"]
-
 # Required keys of a frame record, in the order they are reported when missing.
 FRAME_KEYS = ["event_type", "video_uuid", "video_name", "source_path", "sampled_frame_id",
               "original_frame_id", "timestamp_ms", "fps", "width", "height", "image_format",

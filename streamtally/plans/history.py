@@ -124,14 +124,3 @@ def recent_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def history_db_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.history_db_export(read_table(spark, base_dir, "history_visits"), _url_rows(spark, base_dir), 1000)
-
-
-def history_db_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Visit and URL rows of every snapshot, as one table tagged by snapshot and row kind."""
-    v = read_table(spark, base_dir, "history_visits").select(
-        "snapshot", F.lit("visits").alias("kind"), "id", F.col("url").alias("url_id"), "visit_time",
-        F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("title"))
-    u = _url_rows(spark, base_dir).select(
-        "snapshot", F.lit("urls").alias("kind"), "id", F.lit(None).cast("bigint").alias("url_id"),
-        F.lit(None).cast("bigint").alias("visit_time"), "url", "title")
-    return v.unionByName(u)

@@ -97,8 +97,6 @@ def good(spark: SparkSession, out_dir: str) -> DataFrame:
     return skipped.unionByName(stopped)
 
 
-STATUS_INPUT_COLS = ["kind", "timestamp", "topic", "partition", "offset", "video_uuid", "video_name",
-                     "sampled_frame_id", "items"]
 STATUS_OUTPUT = ("event string, video_uuid string, video_name string, frames_processed bigint, "
                  "detections_emitted bigint, last_sampled_frame_id bigint, reason string, batch_order bigint")
 STATUS_STATE = ("frames bigint, dets bigint, first_name string, last_frame bigint, last_off bigint, "
