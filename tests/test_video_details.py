@@ -372,3 +372,27 @@ def test_typed_and_quarantine_tables_cover_every_record(spark, base):
             + ingest.quarantine_table(ingest.frame_records(frames)).count()) == frames.count()
     assert (ingest.typed_detection_table(dets).count()
             + ingest.quarantine_table(ingest.detection_records(dets)).count()) == dets.count()
+
+
+def test_track_summary_and_top_tracks(spark, base):
+    lifetimes = video.track_lifetimes(spark, base).collect()
+    per_video = defaultdict(list)
+    for r in lifetimes:
+        per_video[r["video_uuid"]].append(r)
+    want_summary = [(v, len(rs), sum(r["frame_count"] for r in rs) / len(rs), max(r["frame_count"] for r in rs))
+                    for v, rs in per_video.items()]
+    got_summary = [tuple(r) for r in video.track_summary(spark, base).collect()]
+    assert _norm((v, n, round(m, 9), x) for v, n, m, x in got_summary) == \
+        _norm((v, n, round(m, 9), x) for v, n, m, x in want_summary)
+
+    def tid(gid):
+        tail = gid.rsplit(":", 1)[-1]
+        return int(tail) if re.fullmatch(r"[+-]?[0-9]+", tail) else None
+
+    want_top = []
+    for v, rs in per_video.items():
+        ranked = sorted(rs, key=lambda r: (-r["frame_count"], tid(r["global_id"]) is None,
+                                           tid(r["global_id"]) or 0, r["class_name"], r["global_id"]))
+        want_top += [(v, i + 1, r["global_id"], tid(r["global_id"]), r["class_name"], r["frame_count"])
+                     for i, r in enumerate(ranked[:12])]
+    assert _norm(video.top_tracks(spark, base).collect()) == _norm(want_top)
