@@ -301,3 +301,15 @@ SELECT r.run_id,
          || replace(strftime(timezone('UTC', r.started_at), '%Y%m%d_%H%M%S'), '_', '-') AS topic
 FROM lab_runs r JOIN lab_layouts l ON l.name = r.experiment_name
 """
+
+BALANCED_SHARDS_SQL = """
+WITH comp AS (""" + RUN_COMPLETION_SQL + """),
+j AS (SELECT c.run_id, c.target, l.producers FROM comp c JOIN lab_runs r ON r.run_id = c.run_id
+      JOIN lab_layouts l ON l.name = r.experiment_name WHERE l.producers > 0),
+s AS (SELECT run_id, target, producers, unnest(range(producers)) AS shard FROM j)
+SELECT run_id, CAST(shard AS INTEGER) AS shard,
+       shard * (target // producers) + least(shard, target % producers) AS start_row,
+       shard * (target // producers) + least(shard, target % producers) + (target // producers)
+         + CASE WHEN shard < target % producers THEN 1 ELSE 0 END AS end_row
+FROM s
+"""
