@@ -313,3 +313,20 @@ SELECT run_id, CAST(shard AS INTEGER) AS shard,
          + CASE WHEN shard < target % producers THEN 1 ELSE 0 END AS end_row
 FROM s
 """
+
+EXPERIMENT_SUMMARY_SQL = _CLEAN_CTE + """,
+m AS (SELECT run_id, count(*) AS messages, CAST(sum(payload_bytes) AS BIGINT) AS total_bytes,
+             min(send_ts_ns) AS start_send_ts_ns, max(process_end_ns) AS end_process_ts_ns,
+             greatest((max(process_end_ns) - min(send_ts_ns)) / 1e9, 1e-9) AS duration_seconds,
+             sum(payload_bytes) * 8 / (greatest((max(process_end_ns) - min(send_ts_ns)) / 1e9, 1e-9) * 1e6)
+               AS throughput_mbps,
+             max((process_end_ns - send_ts_ns) / 1e9) AS max_latency_seconds,
+             avg(CAST(process_end_ns - send_ts_ns AS HUGEINT)) / 1e9 AS avg_latency_seconds,
+             min(topic) AS topic
+      FROM clean GROUP BY run_id)
+SELECT m.run_id, r.experiment_name, m.topic, l.producers, l.consumers, l.partitions,
+       CASE WHEN l.name IS NOT NULL THEN CAST(coalesce(l.replicas, 1) AS INTEGER) END AS replicas,
+       m.messages, m.total_bytes, m.start_send_ts_ns, m.end_process_ts_ns, m.duration_seconds, m.throughput_mbps,
+       m.max_latency_seconds, m.avg_latency_seconds
+FROM m LEFT JOIN lab_runs r ON r.run_id = m.run_id LEFT JOIN lab_layouts l ON l.name = r.experiment_name
+"""
