@@ -330,3 +330,12 @@ SELECT m.run_id, r.experiment_name, m.topic, l.producers, l.consumers, l.partiti
        m.max_latency_seconds, m.avg_latency_seconds
 FROM m LEFT JOIN lab_runs r ON r.run_id = m.run_id LEFT JOIN lab_layouts l ON l.name = r.experiment_name
 """
+
+THROUGHPUT_REPORT_SQL = """
+WITH s AS (""" + EXPERIMENT_SUMMARY_SQL + """),
+lb AS (""" + EXPERIMENT_LABELS_SQL + """)
+SELECT s.run_id, s.experiment_name, s.topic, lb.label, s.producers, s.consumers, s.partitions, s.replicas,
+       s.messages, s.total_bytes, s.start_send_ts_ns, s.end_process_ts_ns, s.duration_seconds, s.throughput_mbps,
+       s.max_latency_seconds, s.avg_latency_seconds
+FROM s LEFT JOIN lb ON lb.run_id = s.run_id
+"""
