@@ -146,6 +146,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW_WOR
     return keyed.join(copied, key, "left").mapInArrow(cut, StructType([*(docs.schema[c] for c in names), *new]))
 
 
+def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+    """docs with repeated passages cut out of the texts; texts without any stay as they are, and those left empty go."""
+    row = free_name(docs, "row")
+    boxed = docs.select(F.struct(*docs.columns).alias(row), F.col(text).alias("text"))
+    cut = remove_repeats(boxed).where("n_removed = 0 or n_removed < n_words")
+    left = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col(row)[text]).alias(text)
+    return cut.select(*[left if c == text else F.col(row)[c].alias(c) for c in docs.columns])
+
+
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words removed from each document as repeated, with a digest of the words kept."""
     cut = remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from streamtally.llm.graph import components, stored
-from streamtally.llm.words import in_one_row, map_texts, mixed, raw, rolling, slices, words
+from streamtally.llm.words import free_name, in_one_row, map_texts, mixed, raw, rolling, slices, words
 from streamtally.session import ship_package
 from streamtally.sources.tables import read_table
 
@@ -191,3 +191,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """docs with one row of each group of near duplicates: the one with the smallest id; texts without words stay."""
+    key = free_name(docs, "row_key")
+    # rows get an id of their own, as the table's may repeat: the given id leads, a running number follows
+    keyed = stored(docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"))))
+    groups = near_duplicates(keyed, key, text)
+    first = groups.where((F.col("doc_id") == F.col("component_id")) | (F.col("n_shingles") == 0)).select(F.col("doc_id.row").alias("kept"))
+    return keyed.join(first, keyed[key]["row"] == first["kept"], "left_semi").select(*docs.columns)
