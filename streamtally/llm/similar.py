@@ -147,7 +147,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     lists = classes.select("class", F.explode("parts").alias("part"))
     first = lists.groupBy("part").agg(F.min("class").alias("b"), F.max("class").alias("last")).where("b != last")
-    near = components(lists.join(first, "part").select(F.col("class").alias("a"), "b"))
+    # both sides grow with the corpus; merging them from the start keeps one plan for every size
+    near = components(lists.join(first.hint("merge"), "part").select(F.col("class").alias("a"), "b"))
 
     example = classes.where("n_shingles > 0").groupBy("class").agg(
         F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("n_shingles").alias("n_shingles"))
