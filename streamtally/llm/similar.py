@@ -147,8 +147,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     lists = classes.select("class", F.explode("parts").alias("part"))
     first = lists.groupBy("part").agg(F.min("class").alias("b"), F.max("class").alias("last")).where("b != last")
-    # both sides grow with the corpus; merging them from the start keeps one plan for every size
-    near = components(lists.join(first.hint("merge"), "part").select(F.col("class").alias("a"), "b"))
+    near = components(lists.join(first, "part").select(F.col("class").alias("a"), "b"))
 
     example = classes.where("n_shingles > 0").groupBy("class").agg(
         F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("n_shingles").alias("n_shingles"))
@@ -162,7 +161,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
             F.lit(None).cast("long").alias("of"), F.pmod(F.xxhash64("component"), F.lit(bins)).alias("i"), F.lit(0).cast("long").alias("j"))))
             .otherwise(F.transform(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda k: F.struct(
                 F.col("component").alias("of"), F.least("own", k).alias("i"), F.greatest("own", k).alias("j"))))).alias("block"))
-    placed = blocks.join(texts, (blocks.text_key == texts.text_key) & blocks.doc_id.eqNullSafe(texts.doc_id)).select(
+    # both sides grow with the corpus; merging them from the start keeps one plan for every size
+    placed = blocks.hint("merge").join(texts, (blocks.text_key == texts.text_key) & blocks.doc_id.eqNullSafe(texts.doc_id)).select(
         "block.*", "class", "text")
 
     def search(block: pa.Table) -> pa.Table:
