@@ -20,7 +20,7 @@ from streamtally.operators import ordered
 from streamtally.operators.ingest import fenced
 
 GAP_CHUNK = 4096
-_B64 = r"^[A-Za-z0-9+/]*={0,2}$"
+_B64 = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def latest(df: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:

@@ -33,8 +33,9 @@ EOS_KEY = "__eos__"
 
 
 # One comma-led CSV field: a quoted field (doubled quotes inside, anything after it up to the next
-# comma) or an unquoted run of non-commas. Lines are matched with a comma prepended.
-_CSV_FIELD = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
+# comma; one never closed runs to the end) or an unquoted run of non-commas. Lines are matched with a
+# comma prepended. Possessive repeats are loops, where others call themselves and overflow on long fields.
+_CSV_FIELD = r',("(?:[^"]++|"")*+(?:"[^,]*+|$)|[^,]*+)'
 
 
 def _unquote(f: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions import text as T
 
-_INT_TEXT = r"^-?[0-9]+$"
+_INT_TEXT = r"^-?[0-9]+\z"
 
 
 def run_id_from_path(path: Column | str) -> Column:
@@ -214,7 +214,7 @@ def attach_payloads(manifest: DataFrame, files: DataFrame, root: str) -> DataFra
     image = F.when(F.col("content").isNull(), F.raise_error(F.concat(F.lit("missing frame file: "),
                                                                      F.col("frame_path")))).otherwise(F.col("content"))
     return j.select("dataset_id", "row_id", "frame_number", "video_timestamp_ms", "frame_path", "frame_bytes",
-                    image.alias("image"), F.octet_length("content").cast("bigint").alias("image_bytes"))
+                    image.alias("image"), F.octet_length(image).cast("bigint").alias("image_bytes"))
 
 
 def write_reports(summary: DataFrame, out_dir: str) -> DataFrame:

@@ -177,3 +177,11 @@ def test_sequence_ids(spark, base):
     got = {r["video_uuid"]: r["sequence_id"] for r in video.sequence_ids(spark, base).collect()}
     for v, s in got.items():
         assert s == brute.sha_id(v)
+
+
+def test_object_counts_of_an_empty_topic(spark, data_dir):
+    from streamtally.operators import objects
+    from streamtally.operators.ingest import passing_detections
+    topic = spark.read.parquet(os.path.join(data_dir, "sf0.01", "detection_messages.parquet")).limit(0)
+    rows = objects.object_counts(passing_detections(topic)).collect()
+    assert [(r.video_uuid, r.unique_people, r.unique_cars, r.messages_processed) for r in rows] == [(None, 0, 0, 0)]
