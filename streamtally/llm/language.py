@@ -37,7 +37,7 @@ STEPS = 200
 BATCH = 256
 LEARNING_RATE = 0.02
 #: Least mean probability at which the corpus pipeline accepts a document's language.
-MIN_SCORE = 0.5
+MIN_SCORE = 0.35
 HALF = np.float32(0.5)
 #: Windows scored together, so that their states stay in a processor's cache.
 TOGETHER = 512
