@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -65,9 +66,10 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, string: str) -> bytes:
-        normal = unicodedata.normalize("NFC", string)
+        normal = string if string.isascii() else unicodedata.normalize("NFC", string)
         lower = "".join(map(str.lower, normal)) if "Σ" in normal else normal.lower()
-        ids = np.array([i for piece in self.pieces(lower) for i in self.merge(piece + "\0")], "<u4").tobytes()
+        ids = [i for piece in self.pieces(lower) for i in self.merge(piece + "\0")]
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= REMEMBERED:
             self.clear()
         self[string] = ids
