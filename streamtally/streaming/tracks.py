@@ -1,9 +1,13 @@
 """Live tracking of detector boxes per video, and the live delivery log of the lab.
 
 Tracking keeps one `Tracker` state per video (ids, live and lost boxes) in
-`applyInPandasWithState`; a video's state starts with its first boxes and
-ends at its end marker, or after `idle` seconds without input. Each
-micro-batch's boxes are processed in frame order.
+`applyInPandasWithState`. Boxes are tracked in frame order, one whole frame at
+a time: the newest frame waits until a later one arrives, so that the way its
+boxes are spread over micro-batches changes nothing. In a live run it goes out
+when boxes have reached the frame of the video's end marker, or after `idle`
+seconds without input, which also ends the video's tracks. Ids are never used
+again. A run over the available input has no idle limit: `tracked_boxes`
+completes it from the stored state, and the next run goes on from there.
 
 The delivery log stamps each sent lab message with the time a consumer
 handled it and keeps live per-run throughput and latency aggregates.
@@ -11,6 +15,7 @@ handled it and keeps live per-run throughput and latency aggregates.
 
 from __future__ import annotations
 
+import json
 import os
 import time
 from collections.abc import Iterator
@@ -25,9 +30,10 @@ from streamtally.operators.lab import run_id_from_path
 from streamtally.operators.tracking import BOX_SCHEMA, Tracker, TrackerParams, track_frames
 from streamtally.session import ship_package
 from streamtally.streaming.runner import (file_sink, read_latest_batch, read_table_or_empty, run_to_end,
-                                          table_stream, write_batch)
+                                          stored_states, table_stream, write_batch)
 
-TRACK_STATE = "next_id bigint, step bigint, tracks string"
+TRACK_STATE = "next_id bigint, step bigint, tracks string, waiting string, last_frame bigint"
+WAITING_COLUMNS = ["sampled_frame_id", "x1", "y1", "x2", "y2", "confidence", "class_id"]
 BOX_COLUMNS = ["video_uuid", "sampled_frame_id", "x1", "y1", "x2", "y2", "raw_track_id", "confidence", "class_id"]
 
 
@@ -42,26 +48,33 @@ def tracking_inputs(boxes_stream: DataFrame, frames_stream: DataFrame) -> DataFr
     return boxes.unionByName(eos)
 
 
-def make_live_tracker(params: TrackerParams, idle_seconds: int):
+def waiting_boxes(video: str, stored: str) -> pd.DataFrame:
+    return pd.DataFrame(json.loads(stored), columns=WAITING_COLUMNS).assign(video_uuid=video)
+
+
+def make_live_tracker(params: TrackerParams, idle_seconds: int | None):
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        *stored, waiting, last_frame = state.get if state.exists else (1, 0, "[]", "[]", None)
+        tracker, boxes = Tracker.from_state(*stored, params=params), waiting_boxes(key[0], waiting)
+        complete = state.hasTimedOut
+        if not state.hasTimedOut:
+            rows = pd.concat(list(batches), ignore_index=True).dropna(subset=["sampled_frame_id"])
+            markers = rows.loc[rows["kind"] == "eos", "sampled_frame_id"]
+            if last_frame is None and len(markers):
+                last_frame = int(markers.iloc[0])
+            new = rows[(rows["kind"] == "box") & (rows["confidence"] >= params.low)].drop(columns=["kind"])
+            boxes = pd.concat([boxes, new], ignore_index=True) if len(boxes) else new
+            complete = bool(idle_seconds and last_frame is not None and len(boxes)
+                            and boxes["sampled_frame_id"].max() >= last_frame)
+        held = boxes["sampled_frame_id"] == (None if complete else boxes["sampled_frame_id"].max())
+        tracked = track_frames(tracker, boxes[~held])
         if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame(columns=BOX_COLUMNS)
-            return
-        tracker = Tracker.from_state(*state.get, params=params) if state.exists else Tracker(params=params)
-        rows = pd.concat(list(batches), ignore_index=True)
-        boxes = rows[(rows["kind"] == "box") & (rows["confidence"] >= params.low)]
-        tracked = track_frames(tracker, boxes.drop(columns=["kind"])) if len(boxes) else None
-        if (rows["kind"] == "eos").any():
-            state.remove()
-        else:
-            state.update(tracker.to_state())
-            if idle_seconds:
-                state.setTimeoutDuration(idle_seconds * 1000)
-        if tracked is None or tracked.empty:
-            yield pd.DataFrame(columns=BOX_COLUMNS)
-        else:
-            yield tracked[BOX_COLUMNS]
+            tracker.tracks = []
+        state.update((*tracker.to_state(), json.dumps(boxes.loc[held, WAITING_COLUMNS].astype(object).values.tolist()),
+                      last_frame))
+        if idle_seconds and not state.hasTimedOut:
+            state.setTimeoutDuration(idle_seconds * 1000)
+        yield tracked.reindex(columns=BOX_COLUMNS)
 
     return fold
 
@@ -69,8 +82,7 @@ def make_live_tracker(params: TrackerParams, idle_seconds: int):
 def start_tracking(inputs: DataFrame, state_dir: str, out_dir: str, params: TrackerParams | None = None,
                    idle_seconds: int = 30, available_now: bool = True) -> None:
     ship_package(inputs.sparkSession)
-    # An idle limit needs processing-time timeouts, which keep a query running; a run over
-    # the available input only ends videos at their end markers.
+    # an idle limit needs processing-time timeouts, which keep a query running
     idle = None if available_now else idle_seconds
     timeout = GroupStateTimeout.NoTimeout if idle is None else GroupStateTimeout.ProcessingTimeTimeout
     tracked = inputs.groupBy("video_uuid").applyInPandasWithState(
@@ -78,8 +90,18 @@ def start_tracking(inputs: DataFrame, state_dir: str, out_dir: str, params: Trac
     run_to_end(file_sink(tracked, os.path.join(out_dir, "tracked")), state_dir, available_now)
 
 
-def tracked_boxes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_table_or_empty(spark, os.path.join(out_dir, "tracked"), BOX_SCHEMA)
+def tracked_boxes(spark: SparkSession, state_dir: str, out_dir: str, params: TrackerParams | None = None) -> DataFrame:
+    """All boxes written so far, and those of each video's newest frame, which still waits."""
+    params = params or TrackerParams()
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for states in batches:
+            for s in states.itertuples(index=False):
+                tracker = Tracker.from_state(s.next_id, s.step, s.tracks, params=params)
+                yield track_frames(tracker, waiting_boxes(s.video_uuid, s.waiting)).reindex(columns=BOX_COLUMNS)
+
+    written = read_table_or_empty(spark, os.path.join(out_dir, "tracked"), BOX_SCHEMA)
+    return written.unionByName(stored_states(spark, state_dir).where("waiting != '[]'").mapInPandas(finish, BOX_SCHEMA))
 
 
 LOG_SCHEMA = ("run_id string, producer_id string, row_id bigint, frame_number bigint, frame_path string, "
