@@ -124,11 +124,6 @@ def frame_records(envelope: DataFrame) -> DataFrame:
             .drop("_obj", "_known", "_missing", "_event_type"))
 
 
-def frame_ingest(envelope: DataFrame) -> DataFrame:
-    """One row per frames-topic record with its record type and first failing check."""
-    return frame_records(envelope).select("topic", "partition", "offset", "video_uuid", "record_type", "error")
-
-
 def passing_frames(envelope: DataFrame) -> DataFrame:
     """Typed frame records that pass every check (image kept as base64 text)."""
     return fenced(frame_records(envelope), F.col("record_type") == "frame")
@@ -243,12 +238,6 @@ def detection_records(envelope: DataFrame) -> DataFrame:
             .drop("_obj", "_missing", "_detections"))
 
 
-def detection_ingest(envelope: DataFrame) -> DataFrame:
-    """One row per detections-topic record with its first failing check."""
-    return detection_records(envelope).select("topic", "partition", "offset", "video_uuid",
-                                              "sampled_frame_id", "items", "error")
-
-
 def passing_detections(envelope: DataFrame) -> DataFrame:
     """Typed detection events that pass every check, with typed object items."""
     return fenced(detection_records(envelope), F.col("error").isNull())
@@ -311,29 +300,3 @@ def route_events(frames_envelope: DataFrame, detections_envelope: DataFrame) ->
     d = fenced(parsed(detections_envelope), F.col("_obj"))
     dets = d.select("topic", "partition", "offset", F.lit("detections").alias("route"))
     return frames.unionByName(dets)
-
-
-def typed_detection_table(envelope: DataFrame) -> DataFrame:
-    """Valid detection events as a typed table: detections are a list of structs (object items only)."""
-    return passing_detections(envelope).select(
-        "topic", "partition", "offset", "timestamp", "video_uuid", "video_name", "sampled_frame_id",
-        "original_frame_id", "timestamp_ms", F.col("objects").alias("detections"))
-
-
-def typed_frame_table(envelope: DataFrame) -> DataFrame:
-    """Valid frame records as a typed table, image kept as base64 text."""
-    return passing_frames(envelope).select(
-        "topic", "partition", "offset", "timestamp", "video_uuid", "video_name", "source_path", "sampled_frame_id",
-        "original_frame_id", "timestamp_ms", "fps", "width", "height", "image_format", "image_base64")
-
-
-def typed_eos_table(envelope: DataFrame) -> DataFrame:
-    """Valid end-of-stream records as a typed table."""
-    return passing_eos(envelope).select(
-        "topic", "partition", "offset", "timestamp", "video_uuid", "video_name", "source_path",
-        "last_sampled_frame_id", "last_original_frame_id", "timestamp_ms")
-
-
-def quarantine_table(records: DataFrame) -> DataFrame:
-    """Failing records of frame_records or detection_records with their reason."""
-    return fenced(records, F.col("error").isNotNull()).select("topic", "partition", "offset", "key", "value", "error")

@@ -36,14 +36,6 @@ def decode_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.decode_events(read_topics(spark, base_dir, [FRAMES, DETECTIONS, HISTORY]))
 
 
-def frame_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.frame_ingest(_frames(spark, base_dir))
-
-
-def detection_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.detection_ingest(_detections(spark, base_dir))
-
-
 def validate_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.validate_frames(_frames(spark, base_dir))
 
@@ -166,10 +158,6 @@ def overlay_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return frames.overlay_plan(frames.frame_alignment(_passing_frames(spark, base_dir), events(spark, base_dir)))
 
 
-def topic_write(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.frame_messages(_passing_frames(spark, base_dir))
-
-
 # ---- tracker boxes and track statistics -------------------------------------
 
 def _boxes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from streamtally.sources.tables import read_table
 
 ENVELOPE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-FRAME_FIELDS = ["event_type", "video_uuid", "video_name", "source_path", "sampled_frame_id", "original_frame_id",
-                "timestamp_ms", "fps", "width", "height", "image_format", "image_base64"]
 
 
 def topic_scan(spark: SparkSession, base_dir: str, tables: list[str], topics: list[str],
@@ -65,9 +63,9 @@ def frame_messages(frames: DataFrame) -> DataFrame:
 
 
 def write_topic(messages: DataFrame, target: str, topic: str | None = None, bootstrap: str | None = None) -> None:
-    """Writes key/value messages to a Kafka topic (with bootstrap) or as Parquet under a folder."""
+    """Writes key/value messages to a Kafka topic (with bootstrap) or, with all their columns, as Parquet under a folder."""
     if bootstrap:
         (messages.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap)
          .option("topic", topic).save())
     else:
-        messages.select("key", "value").write.mode("append").parquet(target)
+        messages.write.mode("append").parquet(target)

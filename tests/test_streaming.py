@@ -10,7 +10,7 @@ import pandas as pd
 from streamtally.operators import history as H
 from streamtally.operators import objects
 from streamtally.operators.ingest import passing_detections
-from streamtally.plans import history, video
+from streamtally.plans import history, streams, video
 from streamtally.streaming import history as hist_stream
 from streamtally.streaming import objects as obj_stream
 from streamtally.streaming import video as video_stream
@@ -83,7 +83,7 @@ def test_stream_quarantine_skip_and_stop(spark, odd):
     video_stream.start_quarantine(records, os.path.join(work, "state"), os.path.join(work, "out"))
     bad = _norm(video_stream.rejected(spark, os.path.join(work, "out")).collect())
     want_bad = _norm([(r["topic"], r["partition"], r["offset"], r["error"])
-                      for r in video.frame_ingest(spark, odd).collect() + video.detection_ingest(spark, odd).collect()
+                      for r in streams.frame_ingest(spark, odd).collect() + streams.detection_ingest(spark, odd).collect()
                       if r["error"] is not None])
     assert bad == want_bad
     good = video_stream.good(spark, os.path.join(work, "out")).count()
@@ -102,7 +102,7 @@ def test_stream_quarantine_skip_and_stop(spark, odd):
     assert raised
     written = video_stream.good(spark, os.path.join(stop_work, "out")).collect()
     first_bad = {}
-    for r in video.frame_ingest(spark, odd).collect():
+    for r in streams.frame_ingest(spark, odd).collect():
         if r["error"] is not None:
             key = (r["topic"], r["partition"])
             first_bad[key] = min(first_bad.get(key, r["offset"]), r["offset"])

@@ -363,17 +363,6 @@ def test_sampling_and_export(spark, base):
     assert _norm(video.frame_dataset_export(spark, base).collect()) == _norm(want_export)
 
 
-def test_typed_and_quarantine_tables_cover_every_record(spark, base):
-    from streamtally.operators import ingest
-
-    frames = spark.read.parquet(os.path.join(base, "frame_messages.parquet"))
-    dets = spark.read.parquet(os.path.join(base, "detection_messages.parquet"))
-    assert (ingest.typed_frame_table(frames).count() + ingest.typed_eos_table(frames).count()
-            + ingest.quarantine_table(ingest.frame_records(frames)).count()) == frames.count()
-    assert (ingest.typed_detection_table(dets).count()
-            + ingest.quarantine_table(ingest.detection_records(dets)).count()) == dets.count()
-
-
 def test_track_summary_and_top_tracks(spark, base):
     lifetimes = video.track_lifetimes(spark, base).collect()
     per_video = defaultdict(list)

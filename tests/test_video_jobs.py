@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 import brute
-from streamtally.plans import video
+from streamtally.plans import streams, video
 
 SCALES = ["sf0.01", "odd"]
 
@@ -23,14 +23,14 @@ def _norm(rows):
 
 
 def test_frame_ingest(spark, base):
-    got = _norm(tuple(r) for r in video.frame_ingest(spark, base).collect())
+    got = _norm(tuple(r) for r in streams.frame_ingest(spark, base).collect())
     want = _norm((e["topic"], e["partition"], e["offset"], e["video_uuid"], e["record_type"], e["error"])
                  for e in brute.frame_ingest(base))
     assert got == want
 
 
 def test_detection_ingest(spark, base):
-    got = _norm(tuple(r) for r in video.detection_ingest(spark, base).collect())
+    got = _norm(tuple(r) for r in streams.detection_ingest(spark, base).collect())
     want = _norm((e["topic"], e["partition"], e["offset"], e["video_uuid"], e["sampled_frame_id"], e["items"],
                   e["error"]) for e in brute.detection_ingest(base))
     assert got == want

@@ -6,11 +6,11 @@ import json
 import os
 
 from streamtally.operators import history as H
-from streamtally.plans import history, video
+from streamtally.plans import history, streams
 
 
 def test_topic_write_round_trip(spark, odd):
-    msgs = video.topic_write(spark, odd).collect()
+    msgs = streams.topic_write(spark, odd).collect()
     frames = {(r["video_uuid"], r["sampled_frame_id"]) for r in msgs}
     assert len(msgs) > 0 and len(frames) > 0
     for m in msgs:
