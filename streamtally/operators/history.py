@@ -18,6 +18,7 @@ from streamtally.functions import text as T
 from streamtally.functions import urls as U
 from streamtally.operators import ordered
 from streamtally.operators.ingest import fenced, parsed
+from streamtally.session import materialize
 
 # Header names tried for each role, in order, matched case-insensitively;
 # failing that, the first header containing the role's token is used.
@@ -245,13 +246,17 @@ def typed_history_events(envelope: DataFrame) -> DataFrame:
 
 
 def _segments(events: DataFrame) -> DataFrame:
-    """Each record with its segment (offset of the latest start at or before it) and active run."""
+    """Each record with its segment (offset of the latest start at or before it) and active run.
+
+    Several branches of the jobs below read this, so it is stored, as are the
+    slim events before the scan; the topic is parsed once.
+    """
     is_start = F.col("event_type") == "run_started"
     scanned = ordered.running(
-        events, ["topic", "partition"], ["offset"], ordered.offset_bucket("offset"),
+        materialize(events), ["topic", "partition"], ["offset"], ordered.offset_bucket("offset"),
         {"_seg": ("max", F.when(is_start, F.struct(F.col("offset").alias("o"), F.col("run_id").alias("r"))))})
-    return (scanned.withColumn("segment", F.col("_seg.o")).withColumn("active_run", F.col("_seg.r"))
-            .drop("_seg"))
+    return materialize(scanned.withColumn("segment", F.col("_seg.o")).withColumn("active_run", F.col("_seg.r"))
+                       .drop("_seg"))
 
 
 def _accepted_eos(seg: DataFrame) -> DataFrame:
@@ -267,7 +272,10 @@ def scope_active_run(events: DataFrame) -> DataFrame:
 
     Returned with topic, partition, offset, segment, run_id, root_domain.
     """
-    seg = _segments(events)
+    return _scoped_visits(_segments(events))
+
+
+def _scoped_visits(seg: DataFrame) -> DataFrame:
     accepted = _accepted_eos(seg)
     visits = seg.filter(F.col("event_type") == "visit")
     joined = visits.alias("v").join(
@@ -282,9 +290,8 @@ def scope_active_run(events: DataFrame) -> DataFrame:
         F.col("v.run_id").alias("run_id"), F.col("v.root_domain").alias("root_domain"))
 
 
-def accepted_end_markers(events: DataFrame) -> DataFrame:
+def _accepted_end_markers(seg: DataFrame) -> DataFrame:
     """Accepted end markers: topic, partition, segment, eos_offset, run_id."""
-    seg = _segments(events)
     accepted = _accepted_eos(seg)
     markers = seg.filter(F.col("event_type") == "end_of_stream").select(
         "topic", "partition", F.col("offset").alias("eos_offset"), "run_id")
@@ -293,8 +300,9 @@ def accepted_end_markers(events: DataFrame) -> DataFrame:
 
 def segment_rankings(events: DataFrame, n: int = 5) -> DataFrame:
     """Top n root domains of each accepted segment, keyed by the end marker's offset."""
-    kept = scope_active_run(events).filter(F.col("root_domain").isNotNull() & (F.col("root_domain") != ""))
-    ends = accepted_end_markers(events)
+    seg = _segments(events)
+    kept = _scoped_visits(seg).filter(F.col("root_domain").isNotNull() & (F.col("root_domain") != ""))
+    ends = _accepted_end_markers(seg)
     counts = (kept.groupBy("topic", "partition", "segment", "root_domain").agg(F.count(F.lit(1)).alias("visits")))
     closed = counts.alias("c").join(
         ends.alias("e"), (F.col("c.topic") == F.col("e.topic")) & (F.col("c.partition") == F.col("e.partition"))
@@ -314,7 +322,7 @@ def domain_snapshots(events: DataFrame, every: int = 25, n: int = 5) -> DataFram
     kept = kept.withColumn("_seg", seg_key)
     numbered = ordered.running(kept, ["topic", "partition", "_seg"], ["offset"], ordered.offset_bucket("offset"),
                                {"processed": ("sum", "_one")})
-    numbered = numbered.withColumn("checkpoint", F.ceil(F.col("processed") / F.lit(every)))
+    numbered = materialize(numbered.withColumn("checkpoint", F.ceil(F.col("processed") / F.lit(every))))
     last = numbered.groupBy("topic", "partition", "_seg", "segment").agg(
         F.floor(F.max("processed") / F.lit(every)).alias("last_checkpoint"))
     countable = numbered.filter(F.col("root_domain").isNotNull() & (F.col("root_domain") != ""))

@@ -226,3 +226,9 @@ def test_assign_run_ids_are_stable_and_distinct(spark, base):
     assert a == again
     assert len(set(a.values())) == len(a)
     assert not set(a.values()) & set(b.values())
+
+
+def test_topic_is_parsed_once_for_all_branches(spark, sf001):
+    for job in (history.scope_active_run, history.segment_rankings, history.domain_snapshots):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan" not in plan
