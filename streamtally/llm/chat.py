@@ -78,18 +78,20 @@ def best_branches(messages: DataFrame) -> DataFrame:
     score, one = F.coalesce("a.score", F.lit(0.0)), F.lit(1).cast("long")
     steps = [stored(met(messages, messages, "parent_id", "left").select(
         "a.conv_id", "a.id", F.col("b.id").alias("up"), score.alias("total"), one.alias("place")))]
-    open_before = None
+    # paths that have reached their root are only looked up from then on
+    complete, open_before = steps[0].where("up is null"), None
     while (still_open := steps[-1].where("up is not null").count()) not in (0, open_before):
-        open_before = still_open
-        steps.append(stored(met(steps[-1], steps[-1], "up", "left").select(
+        open_before, rest = still_open, steps[-1].where("up is not null")
+        steps.append(stored(met(rest, complete.union(rest), "up", "left").select(
             "a.conv_id", "a.id", "b.up", (F.col("a.total") + F.coalesce("b.total", F.lit(0.0))).alias("total"),
             (F.col("a.place") + F.coalesce("b.place", F.lit(0))).alias("place"))))
+        complete = complete.union(steps[-1].where("up is null"))
     replied = steps[0].where("up is not null").select("conv_id", F.col("up").alias("id")).distinct()
-    leaves = met(steps[-1].where("up is null"), replied, "id", "left_anti")
+    leaves = met(complete, replied, "id", "left_anti")
     best = F.max(F.struct("total", (-F.col("place")).alias("place"), (-F.col("id")).alias("id"))).alias("best")
     path = leaves.groupBy("conv_id").agg(best).select("conv_id", (-F.col("best.id")).alias("id"), (-F.col("best.place")).alias("place"))
     for k, step in reversed(list(enumerate(steps[:-1]))):
-        above = met(path, step, "id", "inner").where("b.up is not null").select(
+        above = met(path, step.where("up is not null"), "id", "inner").select(
             "a.conv_id", F.col("b.up").alias("id"), (F.col("a.place") - (1 << k)).alias("place"))
         path = stored(path.union(above))
     return path
