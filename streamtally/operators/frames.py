@@ -1,8 +1,8 @@
 """Frame-topic jobs: deduplication, alignment with detections, gaps, sampling and audits.
 
-Images never enter a shuffle: every job projects the metadata it needs
-before the first exchange, and only `frame_dataset_export` and
-`payload_encoding` touch the base64 text, both as per-row projections.
+Every job projects the metadata it needs before the first exchange, so images
+stay out of shuffles; only `with_images` moves them, once, to the files they
+are written to.
 Redeliveries are resolved by an aggregate per (video, frame) keeping the
 copy with the highest (partition, offset). Per-video ordered scans (sequence
 boundaries, progress) use the two-level running aggregates of `ordered`, so
@@ -18,6 +18,8 @@ from streamtally.functions import json_values as J
 from streamtally.functions import text as T
 from streamtally.operators import ordered
 from streamtally.operators.ingest import fenced
+from streamtally.session import ship_package
+from streamtally.sources.results import file_system
 
 GAP_CHUNK = 4096
 _B64 = r"^[A-Za-z0-9+/]*={0,2}\z"
@@ -55,22 +57,27 @@ def merge_streams(frame_recs: DataFrame, events: DataFrame) -> DataFrame:
     return f.unionByName(d)
 
 
-def frame_alignment(frames: DataFrame, events: DataFrame) -> DataFrame:
-    """Every deduplicated frame beside its deduplicated detection record, if any."""
+def with_object_count(events: DataFrame) -> DataFrame:
+    """Adds the number of items in each detection list that are objects."""
+    is_object = lambda x: F.coalesce(J.is_object_kind(J.kind(x)), F.lit(False))
+    return events.withColumn("object_count", F.size(F.filter("detections", is_object)))
+
+
+def frame_alignment(frames: DataFrame, events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every deduplicated frame beside its deduplicated detection record, if any.
+
+    Events need `object_count`; their columns in `keep` follow as detection_<name>.
+    """
     f = latest(frames, ["video_uuid", "sampled_frame_id"], ["partition", "offset"],
                ["original_frame_id", "timestamp_ms", "video_name", "width"])
-    d = latest(events, ["video_uuid", "sampled_frame_id"], ["partition", "offset"],
-               ["objects", "items", "detections"])
-    object_count = F.size(F.filter("detections", lambda x: F.coalesce(J.is_object_kind(J.kind(x)), F.lit(False))))
-    d = d.select("video_uuid", "sampled_frame_id", F.col("offset").alias("detection_offset"),
-                 F.col("objects").alias("detection_objects"), F.col("items").alias("detection_items"),
-                 object_count.alias("detection_object_count"))
-    j = f.join(d, ["video_uuid", "sampled_frame_id"], "left")
-    return j.select("video_uuid", "sampled_frame_id", "original_frame_id", "timestamp_ms", "video_name",
-                    F.col("detection_offset").isNotNull().alias("has_detections"),
-                    F.coalesce(F.col("detection_object_count"), F.lit(0)).cast("int").alias("objects"),
-                    F.col("offset").alias("frame_offset"), "detection_offset",
-                    "width", "detection_objects", "detection_items")
+    d = latest(events, ["video_uuid", "sampled_frame_id"], ["partition", "offset"], ["object_count", *keep])
+    d = d.select("video_uuid", "sampled_frame_id", F.col("offset").alias("detection_offset"), "object_count",
+                 *[F.col(c).alias(f"detection_{c}") for c in keep])
+    return f.join(d, ["video_uuid", "sampled_frame_id"], "left").select(
+        "video_uuid", "sampled_frame_id", "original_frame_id", "timestamp_ms", "video_name",
+        F.col("detection_offset").isNotNull().alias("has_detections"),
+        F.coalesce("object_count", F.lit(0)).cast("int").alias("objects"),
+        F.col("offset").alias("frame_offset"), "detection_offset", "width", *[f"detection_{c}" for c in keep])
 
 
 def last_frame_ids(frame_recs: DataFrame, events: DataFrame) -> DataFrame:
@@ -208,9 +215,15 @@ def payload_encoding(frames: DataFrame) -> DataFrame:
                          F.octet_length("value").cast("bigint").alias("payload_bytes"))
 
 
-def frame_dataset_manifest(decoded: DataFrame) -> DataFrame:
-    """Manifest of exportable frames (strict base64 only), numbered per video in frame order."""
-    ok = decoded.filter(strict_base64(F.col("image_base64"))).withColumn("_one", F.lit(1))
+def frame_dataset_manifest(frames: DataFrame) -> DataFrame:
+    """Manifest of exportable frames (strict base64 only), numbered per video in frame order.
+
+    `partition` and `offset` name the record that holds the image.
+    """
+    text = F.col("image_base64")
+    sized = frames.withColumn("frame_bytes", F.when(strict_base64(text), decoded_length(text)))
+    ok = (decoded_frames(sized, ["timestamp_ms", "frame_bytes"]).filter(F.col("frame_bytes").isNotNull())
+          .withColumn("_one", F.lit(1)))
     numbered = ordered.running(ok, ["video_uuid"], ["original_frame_id"],
                                ordered.offset_bucket("original_frame_id"), {"_n": ("sum", "_one")})
     row_id = (F.col("_n") - 1).cast("bigint")
@@ -218,36 +231,35 @@ def frame_dataset_manifest(decoded: DataFrame) -> DataFrame:
         "video_uuid", row_id.alias("row_id"), F.col("original_frame_id").alias("frame_number"),
         F.col("timestamp_ms").alias("video_timestamp_ms"),
         F.concat(F.col("video_uuid"), F.lit("/frames/frame_"), F.lpad(row_id.cast("string"), 7, "0"),
-                 F.lit(".jpg")).alias("frame_path"),
-        decoded_length(F.col("image_base64")).alias("frame_bytes"), "image_base64")
+                 F.lit(".jpg")).alias("frame_path"), "frame_bytes", "partition", "offset")
+
+
+def with_images(manifest: DataFrame, frames: DataFrame) -> DataFrame:
+    """The manifest with the decoded image of each row's record."""
+    images = frames.select("partition", "offset", F.unbase64("image_base64").alias("image"))
+    return manifest.join(images, ["partition", "offset"]).drop("partition", "offset")
 
 
 def write_frame_files(manifest: DataFrame, out_dir: str) -> DataFrame:
-    """Writes each frame's decoded image to out_dir/frame_path; returns paths written per task.
+    """Writes each row's image to out_dir/frame_path; returns the manifest without the images.
 
-    Files are written by the tasks themselves (one open file at a time), so
-    nothing passes through the driver; out_dir must be a folder every
-    executor can write (a shared mount).
+    The tasks write the files, so a task that is run again writes the same
+    files again. out_dir may be any file system that pyarrow opens.
     """
-    import base64
-    import os
-
-    schema = "frame_path string, frame_bytes bigint"
+    ship_package(manifest.sparkSession)
+    schema = manifest.drop("image").schema
 
     def write(batches):
-        import pandas as pd
-        for pdf in batches:
-            sizes = []
-            for path, text in zip(pdf["frame_path"], pdf["image_base64"]):
-                data = base64.b64decode(text, validate=True)
-                target = os.path.join(out_dir, path)
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                with open(target, "wb") as fh:
-                    fh.write(data)
-                sizes.append(len(data))
-            yield pd.DataFrame({"frame_path": pdf["frame_path"], "frame_bytes": sizes})
-
-    return manifest.select("frame_path", "image_base64").mapInPandas(write, schema)
+        files, root = file_system(out_dir)
+        for batch in batches:
+            for path, image in zip(batch.column("frame_path").to_pylist(), batch.column("image")):
+                target = f"{root}/{path}"
+                files.create_dir(target.rpartition("/")[0])
+                with files.open_output_stream(target, compression=None) as file:
+                    file.write(image.as_buffer())
+            yield batch.select(schema.names)
+
+    return manifest.mapInArrow(write, schema)
 
 
 def video_eos_markers(frame_recs: DataFrame) -> DataFrame:

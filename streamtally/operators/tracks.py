@@ -17,6 +17,7 @@ from streamtally.functions import text as T
 from streamtally.operators import ordered
 from streamtally.operators.ingest import fenced
 from streamtally.operators.objects import chosen_video_name
+from streamtally.session import materialize
 
 # Detector class ids the tracker reports, with their names.
 CLASS_NAMES = {0: "person", 2: "car", 3: "motorcycle", 5: "bus", 7: "truck"}
@@ -92,7 +93,7 @@ def detection_events_from_boxes(boxes: DataFrame, frames: DataFrame,
     boxed_videos = boxes.select("video_uuid").distinct()
     f = (frames.join(boxed_videos, "video_uuid", "left_semi")
          .groupBy("video_uuid", "sampled_frame_id")
-         .agg(F.max(F.struct("partition", "offset", "video_name", "original_frame_id", "timestamp_ms")).alias("_f")))
+         .agg(F.max(F.struct("offset", "partition", "video_name", "original_frame_id", "timestamp_ms")).alias("_f")))
     empty = F.array().cast("array<struct<track_id:bigint,global_track_id:string,class_name:string,"
                            "confidence:double,bbox_xyxy:array<double>>>")
     return (f.join(per_frame, ["video_uuid", "sampled_frame_id"], "left")
@@ -157,36 +158,34 @@ def compare_runs(frame_recs: DataFrame, events: DataFrame) -> DataFrame:
     """Pairs of ingestions of the same source: frames in each, missing from each, differing frames.
 
     Object lists are compared as multisets of (class, track id, score, box),
-    ignoring global ids, so the ingestion uuid inside them never matters.
+    ignoring global ids, so the ingestion uuid inside them never matters. Each
+    list is reduced to a digest, stored once for both sides of the pairs.
     """
     paths = (fenced(frame_recs, F.col("record_type") == "frame").groupBy("video_uuid")
              .agg(F.min("source_path").alias("source_path")))
-    latest = (events.filter(F.col("sampled_frame_id").isNotNull())
-              .groupBy("video_uuid", "sampled_frame_id")
-              .agg(F.max_by("objects", F.struct("partition", "offset")).alias("objects")))
-    content = latest.select("video_uuid", "sampled_frame_id", F.array_sort(F.transform(
-        "objects", lambda o: F.struct(o["class_name"], o["track_id"], o["confidence"], o["bbox"]))).alias("items"))
-    runs = content.select("video_uuid").distinct().join(paths, "video_uuid", "inner")
+    items = F.array_sort(F.transform(
+        "objects", lambda o: F.struct(o["class_name"], o["track_id"], o["confidence"], o["bbox"])))
+    # to_json tells every null and boundary between fields apart, which a hash of the fields alone doesn't
+    digest = F.sha2(F.to_json(items, {"ignoreNullFields": "false"}), 256)
+    content = materialize(
+        events.filter(F.col("sampled_frame_id").isNotNull())
+        .select("video_uuid", "sampled_frame_id", "partition", "offset", digest.alias("items"))
+        .groupBy("video_uuid", "sampled_frame_id").agg(F.max_by("items", F.struct("partition", "offset")).alias("items")))
+    runs = materialize(content.select("video_uuid").distinct().join(paths, "video_uuid"))
     pairs = (runs.alias("a").join(runs.alias("b"), (F.col("a.source_path") == F.col("b.source_path"))
                                   & (F.col("a.video_uuid") < F.col("b.video_uuid")))
              .select(F.col("a.source_path").alias("source_path"), F.col("a.video_uuid").alias("video_a"),
                      F.col("b.video_uuid").alias("video_b")))
-    side_a = pairs.join(content.withColumnRenamed("video_uuid", "video_a").withColumnRenamed("items", "items_a"),
-                        "video_a")
-    side_b = pairs.join(content.withColumnRenamed("video_uuid", "video_b").withColumnRenamed("items", "items_b"),
-                        "video_b")
-    both = side_a.join(side_b, ["source_path", "video_a", "video_b", "sampled_frame_id"], "full_outer")
-    stats = both.groupBy("source_path", "video_a", "video_b").agg(
-        F.count_if(F.col("items_a").isNotNull()).alias("frames_a"),
-        F.count_if(F.col("items_b").isNotNull()).alias("frames_b"),
-        F.count_if(F.col("items_a").isNull()).alias("missing_a"),
-        F.count_if(F.col("items_b").isNull()).alias("missing_b"),
-        F.count_if(F.col("items_a").isNotNull() & F.col("items_b").isNotNull()
-                   & ~F.col("items_a").eqNullSafe(F.col("items_b"))).alias("mismatch_frames"))
-    return (pairs.join(stats, ["source_path", "video_a", "video_b"], "left")
-            .select("source_path", "video_a", "video_b",
-                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                      for c in ("frames_a", "frames_b", "missing_a", "missing_b", "mismatch_frames")]))
+    null = F.lit(None).cast("string")
+    sides = [pairs.join(content, F.col(video) == F.col("video_uuid")).select(
+        "source_path", "video_a", "video_b", "sampled_frame_id", a.alias("a"), b.alias("b"))
+        for video, a, b in (("video_a", F.col("items"), null), ("video_b", null, F.col("items")))]
+    both = sides[0].unionByName(sides[1]).groupBy("source_path", "video_a", "video_b", "sampled_frame_id").agg(
+        F.max("a").alias("a"), F.max("b").alias("b"))
+    return both.groupBy("source_path", "video_a", "video_b").agg(
+        F.count("a").alias("frames_a"), F.count("b").alias("frames_b"),
+        F.count_if(F.col("a").isNull()).alias("missing_a"), F.count_if(F.col("b").isNull()).alias("missing_b"),
+        F.count_if(F.col("a") != F.col("b")).alias("mismatch_frames"))
 
 
 def _two_places(x: Column) -> Column:

@@ -1,17 +1,22 @@
 """Jobs over the two video topics, each a function of (spark, base_dir).
 
 `base_dir` is a folder holding the input tables as `<name>.parquet`. Each job
-reads only the tables it needs and returns a lazy DataFrame; writing is left
-to the caller or to the `write_*` helpers.
+reads only the tables it needs. Jobs with an `out_dir` write their results
+there (by default to a new folder under the checkpoint folder) and return the
+written rows; the others return a lazy DataFrame.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import frames, ingest, objects, tracking, tracks
+from streamtally.session import materialize
 from streamtally.sources import topics
+from streamtally.sources.results import results_folder, saved
 from streamtally.sources.tables import read_table, read_topics
 
 FRAMES = "frame_messages"
@@ -70,9 +75,10 @@ def unique_objects_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return objects.unique_objects_total(events(spark, base_dir))
 
 
-def object_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-video and overall distinct people and cars from the detections topic."""
-    return objects.object_counts(events(spark, base_dir))
+def object_counts_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-video and overall distinct people and cars from the detections topic, written as `object_counts`."""
+    folder = results_folder(spark, "object-counts", out_dir)
+    return saved(objects.object_counts(events(spark, base_dir)), folder, "object_counts")
 
 
 def running_unique_objects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,20 +103,42 @@ def merge_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     return frames.merge_streams(_frame_recs(spark, base_dir), events(spark, base_dir))
 
 
-def frame_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return frames.frame_alignment(_passing_frames(spark, base_dir), events(spark, base_dir)).select(
-        "video_uuid", "sampled_frame_id", "original_frame_id", "timestamp_ms", "video_name", "has_detections",
-        "objects", "frame_offset", "detection_offset")
+def _slim_records(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Valid records of both topics without images and items, stored: all branches of a job share one parse."""
+    recs = _frame_recs(spark, base_dir).select(
+        ingest.FENCE, "record_type", "video_uuid", "sampled_frame_id", "last_sampled_frame_id", "partition", "offset",
+        "original_frame_id", "timestamp_ms", "video_name", "width")
+    ev = frames.with_object_count(events(spark, base_dir)).select(
+        "video_uuid", "sampled_frame_id", "partition", "offset", "object_count")
+    return materialize(recs), materialize(ev)
+
+
+def _aligned(recs: DataFrame, ev: DataFrame) -> DataFrame:
+    return frames.frame_alignment(ingest.fenced(recs, F.col("record_type") == "frame"), ev).drop("width")
+
+
+def frame_alignment(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Frames beside their detection records.
+
+    Writes the tables `aligned` (in frame order per video), `gaps` and `summary`.
+    """
+    folder = results_folder(spark, "frame-alignment", out_dir)
+    recs, ev = _slim_records(spark, base_dir)
+    in_order = _aligned(recs, ev).repartitionByRange("video_uuid", "sampled_frame_id").sortWithinPartitions(
+        "video_uuid", "sampled_frame_id")
+    aligned = saved(in_order, folder, "aligned")
+    gaps = saved(frames.missing_frames(recs, ev), folder, "gaps")
+    saved(frames.alignment_summary(aligned, gaps), folder, "summary")
+    return aligned
 
 
 def missing_frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    return frames.missing_frames(_frame_recs(spark, base_dir), events(spark, base_dir))
+    return frames.missing_frames(*_slim_records(spark, base_dir))
 
 
 def alignment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs, ev = _frame_recs(spark, base_dir), events(spark, base_dir)
-    aligned = frames.frame_alignment(ingest.fenced(recs, F.col("record_type") == "frame"), ev)
-    return frames.alignment_summary(aligned, frames.missing_frames(recs, ev))
+    recs, ev = _slim_records(spark, base_dir)
+    return frames.alignment_summary(_aligned(recs, ev), frames.missing_frames(recs, ev))
 
 
 def sequence_boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,9 +157,12 @@ def sample_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     return frames.sample_dataset(frames.decoded_frames(_passing_frames(spark, base_dir)), 1.0, 0)
 
 
-def frame_dataset_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    decoded = frames.decoded_frames(_passing_frames(spark, base_dir), ["timestamp_ms", "image_base64"])
-    return frames.frame_dataset_manifest(decoded).drop("image_base64")
+def frame_dataset_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes each frame's image to its path under the folder, and the table `manifest`."""
+    folder = results_folder(spark, "frame-dataset", out_dir)
+    passing = _passing_frames(spark, base_dir)
+    images = frames.with_images(frames.frame_dataset_manifest(passing), passing)
+    return saved(frames.write_frame_files(images, folder), folder, "manifest")
 
 
 def payload_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,7 +186,8 @@ def output_paths(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def overlay_plan(spark: SparkSession, base_dir: str) -> DataFrame:
-    return frames.overlay_plan(frames.frame_alignment(_passing_frames(spark, base_dir), events(spark, base_dir)))
+    ev = frames.with_object_count(events(spark, base_dir))
+    return frames.overlay_plan(frames.frame_alignment(_passing_frames(spark, base_dir), ev, ("objects", "items")))
 
 
 # ---- tracker boxes and track statistics -------------------------------------
@@ -180,8 +212,13 @@ def detection_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.detection_records(_boxes(spark, base_dir))
 
 
-def detection_events_from_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tracks.detection_events_from_boxes(_boxes(spark, base_dir), _passing_frames(spark, base_dir))
+def detection_events_from_boxes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Detection events of the detector's boxes: the table `events`, and as keyed messages in `topic`."""
+    folder = results_folder(spark, "detection-events", out_dir)
+    found = saved(tracks.detection_events_from_boxes(_boxes(spark, base_dir), _passing_frames(spark, base_dir)),
+                  folder, "events")
+    topics.write_topic(tracks.detection_event_messages(found), os.path.join(folder, "topic"))
+    return found
 
 
 def track_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:

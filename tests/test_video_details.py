@@ -218,7 +218,7 @@ def test_detection_events_from_boxes(spark, base):
     for e in brute.frame_ingest(base):
         if e["record_type"] == "frame" and e["video_uuid"] in set(boxes.video_uuid):
             k = (e["video_uuid"], brute.integral(e["obj"].get("sampled_frame_id")))
-            if k not in frames or (e["partition"], e["offset"]) > (frames[k]["partition"], frames[k]["offset"]):
+            if k not in frames or (e["offset"], e["partition"]) > (frames[k]["offset"], frames[k]["partition"]):
                 frames[k] = e
     per_frame = defaultdict(list)
     for b in kept.itertuples(index=False):
