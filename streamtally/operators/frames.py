@@ -319,9 +319,8 @@ def output_paths(frames: DataFrame) -> DataFrame:
     """Safe file stem and output paths per (video_uuid, video_name)."""
     pairs = frames.select("video_uuid", "video_name").distinct()
     name = F.coalesce(F.col("video_name"), F.lit(""))
-    base = F.regexp_extract(name, r"([^/]*)$", 1)
-    stem = F.when(F.regexp_like(base, F.lit(r"^.+\.[^.]+$")), F.regexp_extract(base, r"^(.+)\.[^.]+$", 1)) \
-        .otherwise(base)
+    base = F.regexp_extract(name, r"([^/]*)\z", 1)
+    stem = F.regexp_replace(base, r"(?s)(?<!^)\.[^.]*\z", "")
     stem = F.when(stem == "", F.lit("video")).otherwise(stem)
     safe = F.regexp_replace(stem, r"(?U)[^\p{L}\p{N}_-]", "_")
     return pairs.select("video_uuid", "video_name", safe.alias("safe_stem")).select(

@@ -170,12 +170,9 @@ def global_top_domains(counts: DataFrame, n: int = 5) -> DataFrame:
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "root_domain", "visits", "files")
 
 
-def history_top_domains(lines: DataFrame, n: int = 5) -> DataFrame:
+def history_top_domains(visits: DataFrame, totals: DataFrame, n: int = 5) -> DataFrame:
     """Per file: top n countable root domains with the file's sent/countable/skipped totals."""
-    visits = enrich_visits(history_csv_scan(lines))
-    top = top_domains(domain_counts(visits), n)
-    totals = run_totals(lines, visits)
-    return top.join(totals, "file_path", "inner").select(
+    return top_domains(domain_counts(visits), n).join(totals, "file_path", "inner").select(
         "file_path", "rank", "root_domain", "visits", "sent", "countable", "skipped")
 
 
@@ -187,8 +184,8 @@ def assign_run_ids(files: DataFrame, run_token: str) -> DataFrame:
 
 def history_publish(lines: DataFrame, run_token: str) -> DataFrame:
     """Each usable file as a run: start marker, keyed visits in sequence order, end marker with totals."""
-    visits = enrich_visits(history_csv_scan(lines))
-    totals = run_totals(lines, visits)
+    visits = materialize(enrich_visits(history_csv_scan(lines)))
+    totals = materialize(run_totals(lines, visits))
     runs = assign_run_ids(totals, run_token)
     null_s, null_l, null_b = (F.lit(None).cast(t) for t in ("string", "bigint", "boolean"))
     starts = totals.join(runs, "file_path").select(

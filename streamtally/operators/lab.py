@@ -10,8 +10,9 @@ overflow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from streamtally.functions import text as T
 
@@ -61,8 +62,8 @@ def clean_logs(logs: DataFrame) -> DataFrame:
                     & F.col("payload_bytes").isNotNull()))
 
 
-def throughput_metrics(clean: DataFrame) -> DataFrame:
-    """Per run: messages, bytes, time span, Mbps, maximum and mean latency."""
+def throughput_metrics(clean: DataFrame, *least: str) -> DataFrame:
+    """Per run: messages, bytes, time span, Mbps, maximum and mean latency; then the smallest value of each column in `least`."""
     latency_ns = F.col("process_end_ns") - F.col("send_ts_ns")
     agg = clean.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -71,6 +72,7 @@ def throughput_metrics(clean: DataFrame) -> DataFrame:
         F.max("process_end_ns").alias("end_process_ts_ns"),
         F.max(latency_ns).alias("_max_latency_ns"),
         F.avg(latency_ns.cast("decimal(38,0)")).alias("_avg_latency_ns"),
+        *[F.min(c).alias(c) for c in least],
     )
     duration = F.greatest((F.col("end_process_ts_ns") - F.col("start_send_ts_ns")) / F.lit(1e9), F.lit(1e-9))
     return agg.select(
@@ -78,7 +80,7 @@ def throughput_metrics(clean: DataFrame) -> DataFrame:
         duration.alias("duration_seconds"),
         (F.col("total_bytes") * F.lit(8) / (duration * F.lit(1e6))).alias("throughput_mbps"),
         (F.col("_max_latency_ns") / F.lit(1e9)).alias("max_latency_seconds"),
-        (F.col("_avg_latency_ns").cast("double") / F.lit(1e9)).alias("avg_latency_seconds"),
+        (F.col("_avg_latency_ns").cast("double") / F.lit(1e9)).alias("avg_latency_seconds"), *least,
     )
 
 
@@ -89,11 +91,8 @@ def _layout_columns(layouts: DataFrame) -> DataFrame:
 
 def experiment_summary(clean: DataFrame, runs: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per run with clean rows: metrics beside its experiment layout and topic."""
-    metrics = throughput_metrics(clean)
-    topics = clean.groupBy("run_id").agg(F.min("topic").alias("topic"))
     named = runs.select("run_id", "experiment_name")
-    return (metrics.join(topics, "run_id", "left")
-            .join(named, "run_id", "left")
+    return (throughput_metrics(clean, "topic").join(named, "run_id", "left")
             .join(_layout_columns(layouts), "experiment_name", "left")
             .select("run_id", "experiment_name", "topic", "producers", "consumers", "partitions", "replicas",
                     "messages", "total_bytes", "start_send_ts_ns", "end_process_ts_ns", "duration_seconds",
@@ -127,15 +126,19 @@ def runs_without_clean_rows(logs: DataFrame, clean: DataFrame) -> DataFrame:
             .select("run_id", F.lit("no usable consumer-log rows").alias("error")))
 
 
-SUMMARY_COLUMNS = ["run_id", "experiment_name", "topic", "producers", "consumers", "partitions", "replicas",
-                   "messages", "total_bytes", "duration_seconds", "throughput_mbps", "max_latency_seconds",
-                   "avg_latency_seconds"]
+SUMMARY_SCHEMA = ("run_id string, experiment_name string, topic string, producers int, consumers int, partitions int, "
+                  "replicas int, messages bigint, total_bytes bigint, duration_seconds double, throughput_mbps double, "
+                  "max_latency_seconds double, avg_latency_seconds double")
 
 
-def append_summary(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Union by column name, repeats kept; columns missing on one side are null there."""
-    return (old.unionByName(new, allowMissingColumns=True)
-            .select(*SUMMARY_COLUMNS))
+def append_summary(rows: DataFrame, table: str) -> DataFrame:
+    """Adds rows to the summary table in place, by column name, and returns the whole table.
+
+    Nothing in the table changes and repeats are kept; columns that some rows lack are null there.
+    """
+    known = [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")]
+    rows.select(*[c for c in known if c in rows.columns]).write.mode("append").parquet(table)
+    return rows.sparkSession.read.schema(SUMMARY_SCHEMA).parquet(table)
 
 
 def run_completion(runs: DataFrame, layouts: DataFrame, manifest: DataFrame, logs: DataFrame) -> DataFrame:
@@ -218,13 +221,23 @@ def attach_payloads(manifest: DataFrame, files: DataFrame, root: str) -> DataFra
 
 
 def write_reports(summary: DataFrame, out_dir: str) -> DataFrame:
-    """Writes one JSON report per run under out_dir/run_id=<id>/, replacing that run's earlier report."""
-    (summary.repartition("run_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
-     .partitionBy("run_id").json(out_dir))
+    """Writes one JSON report per run under out_dir/run_id=<id>/, which takes the place of an earlier one.
+
+    Earlier files stay on disk, as they may be someone else's; `read_reports` returns each run's newest report.
+    """
+    (summary.withColumn("written_at_us", F.unix_micros(F.current_timestamp())).repartition("run_id").write.mode("append")
+     .option("ignoreNullFields", "false").partitionBy("run_id").json(out_dir))
     return summary.select("run_id", F.concat(F.lit("run_id="), F.col("run_id")).alias("path"))
 
 
+def read_reports(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """The newest report of each run, as rows of the given schema."""
+    rest = StructType([f for f in schema if f.name != "run_id"])
+    reports = spark.read.schema(StructType([*rest, schema["run_id"], StructField("written_at_us", LongType())])).json(out_dir)
+    newest = reports.groupBy("run_id").agg(F.max_by(F.struct(*rest.names), "written_at_us").alias("report"))
+    return newest.select("run_id", "report.*").select(*schema.names)
+
+
 # Reference SQL (DuckDB) stating what the lab jobs return, over the raw tables by name.
 _CLEAN_CTE = """
 WITH c AS (

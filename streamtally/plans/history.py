@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.functions import text as T
 from streamtally.functions import urls as U
 from streamtally.operators import history as H
+from streamtally.session import materialize
+from streamtally.sources.results import results_folder, saved
 from streamtally.sources.tables import read_table
+from streamtally.sources.topics import write_topic
 
 DEFAULT_RUN_TOKEN = "ingest-1"
 
@@ -63,16 +68,28 @@ def global_top_domains(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.global_top_domains(H.domain_counts(_visits(spark, base_dir)), 5)
 
 
-def history_top_domains(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.history_top_domains(_lines(spark, base_dir), 5)
+def history_top_domains(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The five most visited root domains of each file, with its totals.
+
+    Writes the tables `ranking`, `totals` and `errors` (files without a URL column).
+    """
+    folder = results_folder(spark, "top-domains", out_dir)
+    visits = materialize(_visits(spark, base_dir).select("file_path", "root_domain", "countable"))
+    totals = saved(H.run_totals(_lines(spark, base_dir), visits), folder, "totals")
+    saved(history_file_errors(spark, base_dir), folder, "errors")
+    return saved(H.history_top_domains(visits, totals, 5), folder, "ranking")
 
 
 def assign_run_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.assign_run_ids(_lines(spark, base_dir), DEFAULT_RUN_TOKEN)
 
 
-def history_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.history_publish(_lines(spark, base_dir), DEFAULT_RUN_TOKEN)
+def history_publish(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each file as a run of records: the table `records`, and as keyed messages in `topic`."""
+    folder = results_folder(spark, "history-topic", out_dir)
+    records = saved(H.history_publish(_lines(spark, base_dir), DEFAULT_RUN_TOKEN), folder, "records")
+    write_topic(H.history_messages_to_topic(records), os.path.join(folder, "topic"))
+    return records
 
 
 def scope_active_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,5 +138,10 @@ def recent_visits(spark: SparkSession, base_dir: str) -> DataFrame:
                                         _url_rows(spark, base_dir)), 1000)
 
 
-def history_db_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.history_db_export(read_table(spark, base_dir, "history_visits"), _url_rows(spark, base_dir), 1000)
+def history_db_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The recent visits of each snapshot as CSV: the table `lines`, and one file per snapshot under `csv`."""
+    folder = results_folder(spark, "history-export", out_dir)
+    lines = saved(H.history_db_export(read_table(spark, base_dir, "history_visits"), _url_rows(spark, base_dir), 1000),
+                  folder, "lines")
+    H.write_csv_exports(lines, os.path.join(folder, "csv"))
+    return lines

@@ -4,9 +4,10 @@ Quarantine is stateless: each micro-batch is validated with the batch
 checks and written, keyed by batch id, to a good and a rejected table.
 Video status keeps one small state row per video with
 `applyInPandasWithState` (counts, first name, last frame, marker); it emits
-'started' and 'in_progress' events to a side table and, every batch a video
-changes, its current final-status row, so the status of videos that never
-send an end marker is known when the stream stops.
+'started', 'in_progress' and 'finalized' events and, every batch a video
+changes, its current status row. A video without an end marker is finalized
+when it has been idle for a while in a live run, or else when the stream has
+stopped: its last status row is then its final one.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from streamtally.streaming.runner import file_sink, read_table_or_empty, run_to_
 
 QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, error string"
 GOOD_SCHEMA = "topic string, partition int, offset bigint, video_uuid string, record_type string"
-RECORDS_SCHEMA = GOOD_SCHEMA + ", error string"
+RECORDS_SCHEMA = GOOD_SCHEMA + ", error string, outcome string"
 
 
 class StopOnBadRecord(RuntimeError):
@@ -52,15 +53,17 @@ def start_quarantine(records: DataFrame, state_dir: str, out_dir: str, on_error:
                      available_now: bool = True) -> None:
     """Splits validated records into good and rejected rows; 'stop' fails at the first bad record.
 
-    'skip' writes every record once, with its error (null when good), to a
-    file sink. In 'stop' mode each batch writes the rows of a partition that
+    'skip' writes every record once, to the folder outcome=good or
+    outcome=rejected. In 'stop' mode each batch writes the rows of a partition that
     precede its first failing offset to the good table, the failing row to
     the rejected table, and then stops the query.
     """
     if on_error not in ("skip", "stop"):
         raise ValueError("on_error must be 'skip' or 'stop'")
     if on_error == "skip":
-        run_to_end(file_sink(records, os.path.join(out_dir, "records")), state_dir, available_now)
+        outcome = F.when(F.col("error").isNull(), F.lit("good")).otherwise(F.lit("rejected"))
+        sink = file_sink(records.withColumn("outcome", outcome), os.path.join(out_dir, "records"))
+        run_to_end(sink.partitionBy("outcome"), state_dir, available_now)
         return
     good_table, bad_table = os.path.join(out_dir, "good"), os.path.join(out_dir, "rejected")
 
@@ -85,7 +88,7 @@ def rejected(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows that failed validation, with the reason."""
     stopped = read_table_or_empty(spark, os.path.join(out_dir, "rejected"), QUARANTINE_SCHEMA)
     skipped = (read_table_or_empty(spark, os.path.join(out_dir, "records"), RECORDS_SCHEMA)
-               .filter(F.col("error").isNotNull()).select("topic", "partition", "offset", "error"))
+               .filter("outcome = 'rejected'").select("topic", "partition", "offset", "error"))
     return skipped.unionByName(stopped)
 
 
@@ -93,7 +96,7 @@ def good(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows that passed validation."""
     stopped = read_table_or_empty(spark, os.path.join(out_dir, "good"), GOOD_SCHEMA)
     skipped = (read_table_or_empty(spark, os.path.join(out_dir, "records"), RECORDS_SCHEMA)
-               .filter(F.col("error").isNull()).select("topic", "partition", "offset", "video_uuid", "record_type"))
+               .filter("outcome = 'good'").select("topic", "partition", "offset", "video_uuid", "record_type"))
     return skipped.unionByName(stopped)
 
 
@@ -114,7 +117,7 @@ def status_inputs(frames_stream: DataFrame, detections_stream: DataFrame) -> Dat
     return ev.unionByName(mk)
 
 
-def make_status_folder(every: int):
+def make_status_folder(every: int, idle_seconds: int | None = None):
     """The state function: per video, folds events and markers into counts and emits status rows."""
 
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -124,13 +127,17 @@ def make_status_folder(every: int):
         else:
             frames, dets, first_name, last_frame, last_off = 0, 0, None, None, None
             marker_seen, marker_name, marker_last, seq = False, None, None, 0
+        if state.hasTimedOut:
+            if not marker_seen:
+                yield status_rows([("finalized", video, first_name, frames, dets, last_frame, "shutdown_before_eos")], seq)
+            return
         rows = pd.concat(list(batches), ignore_index=True)
         out: list[tuple] = []
         events = rows[rows["kind"] == "event"].sort_values(["offset", "partition"], kind="stable")
         for rec in events.itertuples(index=False):
             frames += 1
             dets += int(rec.items) if pd.notna(rec.items) else 0
-            if first_name is None:
+            if frames == 1:
                 first_name = rec.video_name
             if last_off is None or rec.offset >= last_off:
                 last_off, last_frame = int(rec.offset), (None if pd.isna(rec.sampled_frame_id)
@@ -152,28 +159,37 @@ def make_status_folder(every: int):
             current = ("status", video, first_name, frames, dets, last_frame, "shutdown_before_eos")
         out.append(current)
         state.update((frames, dets, first_name, last_frame, last_off, marker_seen, marker_name, marker_last, seq))
-        df = pd.DataFrame(out, columns=["event", "video_uuid", "video_name", "frames_processed",
-                                        "detections_emitted", "last_sampled_frame_id", "reason"])
-        df["batch_order"] = seq
-        yield df.astype({"frames_processed": "Int64", "detections_emitted": "Int64",
-                         "last_sampled_frame_id": "Int64", "batch_order": "Int64"})
+        if idle_seconds:
+            state.setTimeoutDuration(idle_seconds * 1000)
+        yield status_rows(out, seq)
 
     return fold
 
 
-def start_video_status(inputs: DataFrame, state_dir: str, out_dir: str, every: int = 25,
+def status_rows(rows: list[tuple], batch_order: int) -> pd.DataFrame:
+    df = pd.DataFrame(rows, columns=["event", "video_uuid", "video_name", "frames_processed",
+                                     "detections_emitted", "last_sampled_frame_id", "reason"])
+    return df.assign(batch_order=batch_order).astype(
+        {"frames_processed": "Int64", "detections_emitted": "Int64", "last_sampled_frame_id": "Int64", "batch_order": "Int64"})
+
+
+def start_video_status(inputs: DataFrame, state_dir: str, out_dir: str, every: int = 25, idle_seconds: int = 60,
                        available_now: bool = True) -> None:
-    """Runs per-video status over the tagged stream; events and status rows go to two tables."""
+    """Runs per-video status over the tagged stream; events and status rows go to one table."""
     ship_package(inputs.sparkSession)
+    # an idle limit needs processing-time timeouts, which keep a query running
+    idle = None if available_now else idle_seconds
+    timeout = GroupStateTimeout.NoTimeout if idle is None else GroupStateTimeout.ProcessingTimeTimeout
     statuses = inputs.groupBy("video_uuid").applyInPandasWithState(
-        make_status_folder(every), STATUS_OUTPUT, STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
+        make_status_folder(every, idle), STATUS_OUTPUT, STATUS_STATE, "append", timeout)
     run_to_end(file_sink(statuses, os.path.join(out_dir, "status")), state_dir, available_now)
 
 
 def status_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The started, in_progress and finalized events (the side output)."""
-    rows = read_table_or_empty(spark, os.path.join(out_dir, "status"), STATUS_OUTPUT)
-    return rows.filter(F.col("event") != "status")
+    """All events of a stopped stream: started, in_progress, and one finalized event for each video."""
+    rows = read_table_or_empty(spark, os.path.join(out_dir, "status"), STATUS_OUTPUT).drop("batch_order")
+    return rows.filter(F.col("event").isin("started", "in_progress")).unionByName(
+        final_status(spark, out_dir).withColumn("event", F.lit("finalized")))
 
 
 def final_status(spark: SparkSession, out_dir: str) -> DataFrame:

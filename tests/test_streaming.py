@@ -73,6 +73,11 @@ def test_stream_video_status_equals_batch(spark, sf001):
     video_stream.start_video_status(inputs, os.path.join(work, "state"), os.path.join(work, "out"))
     got = _norm(video_stream.final_status(spark, os.path.join(work, "out")).collect())
     assert got == _norm(video.video_status(spark, sf001).collect())
+    events = video_stream.status_events(spark, os.path.join(work, "out"))
+    assert _norm(events.where("event = 'finalized'").drop("event").collect()) == got
+    steps = events.where("event = 'in_progress'").select("video_uuid", "frames_processed", "detections_emitted").collect()
+    want = video.progress_checkpoints(spark, sf001).select("video_uuid", "frames_processed", "detections_emitted").collect()
+    assert _norm(steps) == _norm(want)
 
 
 def test_stream_quarantine_skip_and_stop(spark, odd):

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 import brute
+from streamtally.operators import frames
 from streamtally.plans import video
 
 SCALES = ["sf0.01", "odd"]
@@ -385,3 +386,21 @@ def test_track_summary_and_top_tracks(spark, base):
         want_top += [(v, i + 1, r["global_id"], tid(r["global_id"]), r["class_name"], r["frame_count"])
                      for i, r in enumerate(ranked[:12])]
     assert _norm(video.top_tracks(spark, base).collect()) == _norm(want_top)
+
+
+def test_output_path_stems(spark):
+    names = {"gate 2 (copy).mp4": "gate_2__copy_", "a/b.c/улица-7.tar.gz": "улица-7_tar", "end.": "end", ".mp4": "_mp4",
+             "": "video", None: "video", "plain": "plain", "two\nlines.avi": "two_lines", "..": "_"}
+    df = spark.createDataFrame([("v", n) for n in names], "video_uuid string, video_name string")
+    got = {r["video_name"]: r for r in frames.output_paths(df).collect()}
+    assert {n: r["safe_stem"] for n, r in got.items()} == names
+    assert got["end."]["video_path"] == "end__v__annotated.mp4" and got["end."]["frames_dir"] == "end__v/frames"
+
+
+def test_merged_streams(spark, base):
+    want = [(e["topic"], e["partition"], e["offset"], e["video_uuid"], e["record_type"], brute.integral(e["obj"].get(
+        "sampled_frame_id" if e["record_type"] == "frame" else "last_sampled_frame_id")))
+        for e in brute.frame_ingest(base) if e["record_type"]]
+    want += [(e["topic"], e["partition"], e["offset"], e["video_uuid"], "detection", e["sampled_frame_id"])
+             for e in brute.detection_ingest(base) if e["error"] is None]
+    assert _norm(video.merge_streams(spark, base).drop("timestamp").collect()) == _norm(want)

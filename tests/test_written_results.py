@@ -10,7 +10,8 @@ from collections import Counter
 import brute
 import pytest
 
-from streamtally.plans import video
+from streamtally.operators import lab as L
+from streamtally.plans import history, lab, video
 
 
 def bag(df):
@@ -92,3 +93,50 @@ def test_compared_runs(spark, base):
                 want.append((paths[a], a, b, len(x), len(y), len(y.keys() - x.keys()), len(x.keys() - y.keys()),
                              sum(x[k] != y[k] for k in x.keys() & y.keys())))
     assert sorted(tuple(r) for r in video.compare_runs(spark, base).collect()) == sorted(want)
+
+
+def test_ranking_tables(spark, base, tmp_path):
+    out = str(tmp_path / "out")
+    ranking = history.history_top_domains(spark, base, out).collect()
+    totals = {r["file_path"]: (r["sent"], r["countable"], r["skipped"]) for r in history.run_totals(spark, base).collect()}
+    top = {(r["file_path"], r["rank"]): (r["root_domain"], r["visits"]) for r in history.top_domains(spark, base).collect()}
+    assert {(r["file_path"], r["rank"]): (r["root_domain"], r["visits"]) for r in ranking} == top
+    assert all((r["sent"], r["countable"], r["skipped"]) == totals[r["file_path"]] for r in ranking)
+    assert bag(spark.read.parquet(f"{out}/totals.parquet")) == bag(history.run_totals(spark, base))
+    assert bag(spark.read.parquet(f"{out}/errors.parquet")) == bag(history.history_file_errors(spark, base))
+
+
+def test_published_history(spark, base, tmp_path):
+    records = history.history_publish(spark, base, str(tmp_path / "out")).collect()
+    messages = spark.read.parquet(str(tmp_path / "out" / "topic")).selectExpr("*", "_metadata.file_path AS file").collect()
+    assert Counter((r["file_path"], r["position"], r["key"]) for r in records) == Counter(
+        (m["file_path"], m["position"], bytes(m["key"]).decode()) for m in messages)
+    assert len({(m["file_path"], m["file"]) for m in messages}) == len({m["file_path"] for m in messages})
+
+
+def test_csv_file_per_snapshot(spark, base, tmp_path):
+    lines = {}
+    for r in history.history_db_export(spark, base, str(tmp_path / "out")).collect():
+        lines.setdefault(r["snapshot"], []).append((r["line_no"], r["line"]))
+    files = [f.read_text(encoding="utf-8") for f in (tmp_path / "out" / "csv").rglob("*.txt")]
+    assert Counter(files) == Counter("".join(f"{text}\n" for _, text in sorted(rows)) for rows in lines.values())
+
+
+def test_reports_and_summary_table(spark, base, tmp_path):
+    out = str(tmp_path / "out")
+    runs = lab.throughput_report(spark, base, out)
+    assert bag(L.read_reports(spark, f"{out}/reports", runs.schema)) == bag(runs)
+    assert bag(spark.read.parquet(f"{out}/errors.parquet")) == bag(lab.throughput_report_errors(spark, base))
+    known = spark.read.parquet(f"{out}/summary.parquet")
+    before = bag(known)
+    assert before == bag(runs.select(*known.columns))
+    grown = bag(lab.append_summary(spark, base, out))
+    assert before <= grown and grown.total() == 3 * before.total()
+
+
+def test_newer_report_takes_the_place_of_the_earlier_one(spark, tmp_path):
+    out = str(tmp_path / "reports")
+    first = spark.createDataFrame([("a", 1, None), ("b", 2, "x")], "run_id string, messages long, topic string")
+    L.write_reports(first, out)
+    L.write_reports(first.where("run_id = 'a'").selectExpr("run_id", "messages + 4 AS messages", "topic"), out)
+    assert sorted(map(tuple, L.read_reports(spark, out, first.schema).collect())) == [("a", 5, None), ("b", 2, "x")]
