@@ -69,19 +69,22 @@ def shared_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
     The number of parts depends on a size class alone. A set uses the classes
     of its own size and of the smallest similar set. It needs one full part
     more than the n-grams in which it can differ from a similar set; where too
-    few parts are full, all count.
+    few parts are full, the largest ones count, with all of equal size. (Small
+    and empty parts agree by chance and would connect unlike texts.)
     """
     size = len(shingles)
     apart = size * (100 - percent) // percent
     found, mixed_values = [], mixed(shingles)
     for limit in {int(np.searchsorted(size_limits(), s)) for s in (size, -(-size * percent // 100))}:
         n = size_limits()[limit] * (100 - percent) // percent + 1
+        needed = min(apart + 1, n)
         n += 2 + n // 8 if n > 1 else 0
         edges = np.searchsorted(shingles >> np.uint64(32), np.arange(n + 1, dtype=np.uint64) * np.uint64(1 << 32) // np.uint64(n))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed_values)])
         part = sums[edges[1:]] - sums[edges[:-1]]
-        full = np.flatnonzero(np.diff(edges) >= FULL_PART)[:apart + 1]
-        at = full if len(full) > apart else np.arange(n)
+        held = np.diff(edges)
+        full = np.flatnonzero(held >= FULL_PART)[:needed]
+        at = full if len(full) == needed else np.flatnonzero(held >= np.sort(held)[-needed])
         found.append(mixed(part[at] + mixed(at.astype(np.uint64) + np.uint64(limit << 40))))
     return np.concatenate(found)
 
@@ -194,11 +197,12 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, base_dir, "documents"))
 
 
-def one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "text", n: int = SHINGLE_WORDS,
+                percent: int = PERCENT) -> DataFrame:
     """docs with one row of each group of near duplicates: the one with the smallest id; texts without words stay."""
     key = free_name(docs, "row_key")
     # rows get an id of their own, as the table's may repeat: the given id leads, a running number follows
     keyed = stored(docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"))))
-    groups = near_duplicates(keyed, key, text)
+    groups = near_duplicates(keyed, key, text, n, percent)
     first = groups.where((F.col("doc_id") == F.col("component_id")) | (F.col("n_shingles") == 0)).select(F.col("doc_id.row").alias("kept"))
     return keyed.join(first, keyed[key]["row"] == first["kept"], "left_semi").select(*docs.columns)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from streamtally.llm import decontaminate, language, licenses, packing, quality, repeats, similar, tokens, warc
 from streamtally.llm.chat import as_replies, best_branches, format_conversations, format_turns, read_turns, summaries
 from streamtally.llm.graph import components
@@ -92,6 +93,29 @@ def test_similar_sets_share_a_part(n):
             assert similar.search_block([a, b], 90)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_parts_of_similar_and_unlike_sets(percent):
+    rng = np.random.default_rng(percent)
+    unlike = []
+    for n in [*range(1, 60), *range(60, 900, 97)]:
+        a = np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+        unlike.append(similar.shared_parts(a, percent))
+        for kept in range(-(-n * percent // 100), n + 1):
+            added = rng.integers(0, 1 << 64, int(rng.integers(0, 100 * kept // percent - n + 1)), np.uint64)
+            b = np.unique(np.concatenate([rng.permutation(a)[:kept], added]))
+            assert len(np.intersect1d(similar.shared_parts(a, percent), similar.shared_parts(b, percent)))
+    _, times = np.unique(np.concatenate([np.unique(parts) for parts in unlike[20:]]), return_counts=True)
+    assert (times > 1).sum() == 0
+
+
+def test_corpus_keeps_one_of_near_copies(spark):
+    text = [f"w{i}" for i in range(100)]
+    copy = [w if i not in (30, 70) else "changed" for i, w in enumerate(text)]  # 5-word similarity 0.81, 3-word 0.88
+    rows = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(copy)), (3, prose(9, 100))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, rows, "").collect()} == {1, 3}
+    assert similar.one_of_each(rows).count() == 3
+
+
 def test_repeated_passages(docs, empty):
     rows = [r.text for r in docs.collect()]
     counts: dict = {}
