@@ -2,14 +2,15 @@
 
 Spaced seeds: each mask is laid over every position of a text; the words under
 its ones are hashed, those under its zeros are ignored. A changed word thus
-spoils only the masks whose ones touch it. Hashes of texts and of test items
+spoils only the masks whose ones touch it; the masks are chosen so that one
+of them fits between the changed words of every overlap. Hashes of texts and of test items
 are joined; from each hit that does not merely continue another, the words on
 both sides are compared place by place. A text overlaps an item if some
 SPAN_WORDS consecutive places (or the whole item, if shorter) agree in at
 least MIN_AGREEMENT of the words.
 
 Defined cases: null and empty texts overlap with nothing; items shorter than
-a mask can't be told from chance and are passed over; equal items count once,
+the longest mask can't be told from chance and are passed over; equal items count once,
 under their smallest id; equal rows of docs give one result. Case and ASCII
 punctuation are ignored.
 """
@@ -22,29 +23,31 @@ from pyspark.sql import functions as F
 from streamtally.llm.positions import at_positions, lookup, text_words
 from streamtally.sources.tables import read_table
 
-#: Ones mark compared words. Both masks have one length.
-MASKS = ("110110010111", "111010011011")
+#: Ones mark compared words; all masks have equally many. Wherever up to 3 of 15 or 16 words or 2 of 12 to 14
+#: are changed, one mask has a place where its ones meet no changed word.
+MASKS = ("11101011", "101100000111", "110000011101")
 SPAN_WORDS = 16
 MIN_AGREEMENT = 0.8
 
 
 def seed(words: str, position: Column, masks: tuple[str, ...]) -> Column:
-    """Hash of the words under mask number position % len(masks), laid at position / len(masks)."""
+    """Hash of the words under mask number position % len(masks), laid at position / len(masks); null past the last word."""
     place, mask, under = F.floor(position / len(masks)).cast("int"), position % len(masks), []
     for offsets in zip(*([o for o, bit in enumerate(m) if bit == "1"] for m in masks), strict=True):
         offset = F.lit(offsets[0])
         for k, other in enumerate(offsets[1:], 1):
             offset = F.when(mask == k, other).otherwise(offset)
         under.append(F.get(words, place + offset))
-    return F.xxhash64(mask, *under)
+    return F.when(under[-1].isNotNull(), F.xxhash64(mask, *under))
 
 
 def find_overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text: str = "text",
                   item_id: str = "item_id", item_text: str = "text", masks: tuple[str, ...] = MASKS,
                   span: int = SPAN_WORDS, agreement: float = MIN_AGREEMENT) -> DataFrame:
     """doc_id, item_id, first_word (place in the document) and agreement (0 to 1) of each overlapping pair."""
-    width, n = len(masks[0]), len(masks)
-    items = items.groupBy(text_words(item_text).alias("item_words")).agg(F.min(item_id).alias("item_id"))
+    width, n = min(map(len, masks)), len(masks)
+    items = items.groupBy(text_words(item_text).alias("item_words")).agg(F.min(item_id).alias("item_id")).where(
+        F.size("item_words") >= max(map(len, masks)))
     before = lambda words, at: F.when(F.col(at) >= n, seed(words, F.col(at) - n, masks))
     seeds = at_positions(items, "item_words", "item_at", width, n).where("item_at is not null").select(
         seed("item_words", F.col("item_at"), masks).alias("hash"), "item_at", "item_id", before("item_words", "item_at").alias("item_before"))

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -149,6 +150,17 @@ def test_decontamination(spark, empty):
     assert decontaminate.find_overlaps(rows, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [12, 13, 14, 15, 16, 40])
+def test_every_overlap_is_found(spark, size):
+    """All ways to change as many words as an overlap may have changed; in the long item, every fifth word."""
+    item = [f"w{i}" for i in range(size)]
+    changes = list(combinations(range(size), size // 5)) if size <= 16 else [range(k, size, 5) for k in range(5)]
+    texts = [" ".join(["before", *(w if i not in c else "changed" for i, w in enumerate(item)), "after"]) for c in changes]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert decontaminate.find_overlaps(rows, items).count() == len(texts)
+
+
 def test_licenses(spark, empty):
     gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the new GNU General Public License as published"
     rows = spark.createDataFrame([(1, "x Under the MIT-License. CC BY NC"), (2, gpl), (3, None), (4, "apache license version 3"), (5, "")], "doc_id long, text string")
