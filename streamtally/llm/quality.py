@@ -1,11 +1,13 @@
 """Quality rules: how well a text compresses tells prose from repetition and from noise.
 
 Each whole text and each of its chunks of fixed size is compressed with
-zstandard. Prose compresses within a band that rises with length, as the
+zstandard; the last chunk ends at the end of the text and may overlap the one
+before. Prose compresses within a band that rises with length, as the
 compressor has more to refer back to. Text above its band repeats itself;
 text below it is noise, such as encoded data. A text is kept if its own ratio
-lies in the band of its length and few of its chunks lie outside theirs, so a
-long text does not hide a long run of junk.
+lies in the band of its length and little of it is in chunks outside theirs, so
+a long text does not hide a long run of junk. Texts shorter than a chunk are
+judged as a whole only.
 
 Defined cases: a null or empty text has no words and fails; columns of the
 input that bear an output's name give way to it; repeated rows are judged
@@ -27,7 +29,7 @@ from streamtally.sources.tables import read_table
 #: Least length in bytes, then the lowest and the highest ratio of raw to compressed size for such texts.
 BANDS = [(0, 0.0, 2.5), (256, 1.05, 3.0), (1024, 1.25, 3.5), (4096, 1.4, 4.5), (16384, 1.5, 6.0)]
 CHUNK_BYTES = 4096
-#: Ratios of a full chunk, and the share of a text's full chunks that may lie outside.
+#: Ratios of a chunk, and the share of a text that may be in chunks outside.
 CHUNK_BAND = (1.3, 4.5)
 BAD_CHUNK_SHARE = 0.2
 MIN_WORDS = 10
@@ -89,9 +91,12 @@ def quality_rules(docs: DataFrame, text: str = "text", keep: list[str] | None =
             for i in np.flatnonzero(size):
                 whole = w.data[w.offsets[i]:w.offsets[i + 1]]
                 ratio[i] = size[i] / len(compressor.compress(whole))
-                full = [CHUNK_BYTES / len(compressor.compress(whole[k:k + CHUNK_BYTES]))
-                        for k in range(0, size[i] - CHUNK_BYTES + 1, CHUNK_BYTES)]
-                bad[i] = sum(not CHUNK_BAND[0] <= r <= CHUNK_BAND[1] for r in full) / max(len(full), 1)
+                if size[i] >= CHUNK_BYTES:
+                    # each chunk counts for the bytes that no earlier one holds
+                    ends = np.append(np.arange(CHUNK_BYTES, size[i], CHUNK_BYTES), size[i])
+                    chunks = np.array([CHUNK_BYTES / len(compressor.compress(whole[k - CHUNK_BYTES:k])) for k in ends])
+                    outside = (chunks < CHUNK_BAND[0]) | (chunks > CHUNK_BAND[1])
+                    bad[i] = np.diff(ends, prepend=0)[outside].sum() / size[i]
             failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)
             kept = ~failed & in_band(size, ratio, bands) & (bad <= BAD_CHUNK_SHARE)
             return [n_words, row_sums(inside, w.bounds), row_sums(_SYMBOL[w.data], w.offsets), n_dup, n_repeat,

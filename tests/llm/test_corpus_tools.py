@@ -278,3 +278,13 @@ def test_quality_rules(docs, empty):
         assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(w), sum(map(len, w)), dup, len(again))
         assert r.base_failed == (len(w) < 10 or 100 * len(again) > 20 * len(w)) and not (r.base_failed and r.kept)
     assert found.where("kept").count() > 0 and quality.quality_rules(empty).count() == 0
+
+
+def test_junk_is_found_wherever_it_stands(spark):
+    text = prose(30, 2000, 4000)[:4096]
+    junk = "".join(random.Random(1).choices([chr(c) for c in range(33, 127)], k=4000))  # made-up noise
+    texts = {1: text + junk, 2: junk + text, 3: text + prose(31, 2000, 4000)[:4000], 4: text, 5: text[:4095]}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in quality.quality_rules(rows, keep=["doc_id"]).collect()}
+    assert found[1].bad_chunk_share == pytest.approx(4000 / 8096) and not found[1].kept and not found[2].kept
+    assert all(found[i].kept and found[i].bad_chunk_share == 0 for i in (3, 4, 5))
