@@ -16,6 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+#: Longest string, in characters, that try_parse_json accepts.
+LONG_STRING = 20_000_000
+#: from_json takes longer strings, and with these options the same JSON as try_parse_json.
+STRICT_JSON = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def value_text(value: Column | str = "value") -> Column:
@@ -24,8 +28,15 @@ def value_text(value: Column | str = "value") -> Column:
 
 
 def parse_value(value: Column | str = "value") -> Column:
-    """The value parsed as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(value_text(value))
+    """The value parsed as a VARIANT, or null when it is not valid JSON or too large for one (128 MiB)."""
+    text = value_text(value)
+    return F.when(F.octet_length(text) > LONG_STRING, F.from_json(text, "variant", STRICT_JSON)).otherwise(F.try_parse_json(text))
+
+
+def is_too_large(value: Column | str, v: Column) -> Column:
+    """True when the value is a JSON object that no VARIANT can hold."""
+    text = value_text(value)
+    return v.isNull() & (F.octet_length(text) > LONG_STRING) & F.json_object_keys(text).isNotNull()
 
 
 def kind(v: Column) -> Column:

@@ -25,6 +25,7 @@ EOS_KEYS = ["event_type", "video_uuid", "video_name", "source_path", "last_sampl
 DETECTION_KEYS = ["video_uuid", "video_name", "sampled_frame_id", "detections"]
 
 NOT_OBJECT = "not a JSON object"
+TOO_LARGE = "JSON object over 128 MiB"
 UNKNOWN_TYPE = "unknown event_type"
 BAD_UUID = "bad video_uuid"
 KEY_MISMATCH = "key mismatch"
@@ -40,7 +41,7 @@ FENCE = "_task"
 
 
 def parsed(envelope: DataFrame) -> DataFrame:
-    """Adds `_v` (the parsed value), `_obj` (whether it is a JSON object) and a fence column.
+    """Adds `_v` (the parsed value), `_obj` (whether it is a readable JSON object), `_unread` (why not) and a fence column.
 
     The fence is the task's partition id, a nondeterministic value. Filters
     that also test it cannot be pushed below the parse: otherwise Catalyst
@@ -49,7 +50,8 @@ def parsed(envelope: DataFrame) -> DataFrame:
     """
     v = J.parse_value("value")
     return (envelope.select("*", v.alias("_v"), F.spark_partition_id().alias(FENCE))
-            .withColumn("_obj", J.is_json_object("value", F.col("_v"))))
+            .withColumn("_obj", J.is_json_object("value", F.col("_v")))
+            .withColumn("_unread", F.when(~F.col("_obj"), F.when(J.is_too_large("value", F.col("_v")), TOO_LARGE).otherwise(NOT_OBJECT))))
 
 
 def fenced(df: DataFrame, condition: Column) -> DataFrame:
@@ -74,7 +76,7 @@ def decode_events(envelope: DataFrame) -> DataFrame:
         obj.alias("is_object"),
         F.when(obj, J.as_string(J.field(v, "event_type"))).alias("event_type"),
         F.when(obj, F.json_object_keys(J.value_text("value"))).alias("keys"),
-        F.when(~obj, F.lit(NOT_OBJECT)).alias("error"),
+        F.col("_unread").alias("error"),
     )
 
 
@@ -94,7 +96,7 @@ def frame_records(envelope: DataFrame) -> DataFrame:
     missing = F.when(is_frame, J.missing_keys(v, FRAME_KEYS)).otherwise(J.missing_keys(v, EOS_KEYS))
     bad, mismatch = _uuid_checks(F.col("video_uuid"))
     typed = p.select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "_obj", FENCE,
+        "topic", "partition", "offset", "timestamp", "key", "value", "_obj", "_unread", FENCE,
         F.when(F.col("_obj"), uuid).alias("video_uuid"),
         event_type.alias("_event_type"),
         F.coalesce(is_frame | is_eos, F.lit(False)).alias("_known"),
@@ -112,7 +114,7 @@ def frame_records(envelope: DataFrame) -> DataFrame:
         J.as_integral(J.field(v, "height")).alias("height"),
         J.as_string(J.field(v, "image_base64")).alias("image_base64"),
     )
-    error = (F.when(~F.col("_obj"), F.lit(NOT_OBJECT))
+    error = (F.when(~F.col("_obj"), F.col("_unread"))
              .when(~F.col("_known"), F.lit(UNKNOWN_TYPE))
              .when(F.size("_missing") > 0, _missing_message("Missing required fields: ", F.col("_missing")))
              .when((F.col("_event_type") == "frame") & ~F.coalesce(F.col("image_format") == "jpeg", F.lit(False)),
@@ -121,7 +123,7 @@ def frame_records(envelope: DataFrame) -> DataFrame:
              .when(mismatch, F.lit(KEY_MISMATCH)))
     return (typed.withColumn("error", error)
             .withColumn("record_type", F.when(F.col("error").isNull(), F.col("_event_type")))
-            .drop("_obj", "_known", "_missing", "_event_type"))
+            .drop("_obj", "_unread", "_known", "_missing", "_event_type"))
 
 
 def passing_frames(envelope: DataFrame) -> DataFrame:
@@ -212,7 +214,7 @@ def detection_records(envelope: DataFrame) -> DataFrame:
     p = parsed(envelope)
     v = F.col("_v")
     typed = p.select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "_obj", FENCE,
+        "topic", "partition", "offset", "timestamp", "key", "value", "_obj", "_unread", FENCE,
         F.when(F.col("_obj"), J.as_text(J.field(v, "video_uuid"))).alias("video_uuid"),
         J.as_text(J.field(v, "video_name")).alias("video_name"),
         J.as_integral(J.field(v, "sampled_frame_id")).alias("sampled_frame_id"),
@@ -223,7 +225,7 @@ def detection_records(envelope: DataFrame) -> DataFrame:
         J.as_list(J.field(v, "detections")).alias("_detections"),
     )
     bad, mismatch = _uuid_checks(F.col("video_uuid"))
-    error = (F.when(~F.col("_obj"), F.lit(NOT_OBJECT))
+    error = (F.when(~F.col("_obj"), F.col("_unread"))
              .when(F.size("_missing") > 0,
                    _missing_message("Missing required fields in detection message: ", F.col("_missing")))
              .when(F.col("_detections").isNull(), F.lit(NOT_A_LIST))
@@ -235,7 +237,7 @@ def detection_records(envelope: DataFrame) -> DataFrame:
             .withColumn("items", F.when(ok, F.size("_detections")))
             .withColumn("objects", F.when(ok, object_items(F.col("_detections"), F.col("video_uuid"))))
             .withColumn("detections", F.when(ok, F.col("_detections")))
-            .drop("_obj", "_missing", "_detections"))
+            .drop("_obj", "_unread", "_missing", "_detections"))
 
 
 def passing_detections(envelope: DataFrame) -> DataFrame:
