@@ -1,13 +1,14 @@
-"""Tables kept between steps, and connected components of a graph held as a table of links."""
+"""Tables kept between steps, rows numbered in order, and connected components of a graph held as a table of links."""
 
 from __future__ import annotations
 
 import os
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.llm.words import free_name
 from streamtally.session import checkpoint_root
 
 
@@ -18,6 +19,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, order: list[str], number: str) -> DataFrame:
+    """df, stored in the given order (nulls first), with a column `number` that counts its rows from 0.
+
+    Rows are dealt to tasks by ranges, so no task sorts the whole table. What
+    is sent to all executors has one row for each of these tasks.
+    """
+    at = free_name(df, "at")
+    rows = stored(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(at, F.monotonically_increasing_id()))
+    task = F.shiftright(at, 33)
+    sizes = rows.groupBy(task.alias("task")).agg(F.count("*").alias("n"))
+    before = sizes.select("task", F.coalesce(F.sum("n").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    placed = rows.join(F.broadcast(before), task == F.col("task"))
+    return placed.select(*df.columns, (F.col("before") + F.col(at).bitwiseAND((1 << 33) - 1)).alias(number))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Columns node and component (its smallest reachable node) for every node of links(a, b).
 
