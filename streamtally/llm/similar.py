@@ -3,7 +3,9 @@
 Texts with equal sets of n-grams are one class from the start. To find which
 classes may be similar, a class's n-grams are dealt into parts by their hash:
 sets that differ in at most d n-grams agree in one of any d + 1 parts, so
-classes that share no part cannot reach the threshold. Classes that share
+classes that share no part cannot reach the threshold. Parts are shuffled
+once, after those that texts of one batch share have been put together, so a
+part that a third of all texts have is no bottleneck. Classes that share
 parts form blocks of bounded size, and each block is searched with inverted
 lists: texts must occur on `needed` of the lists of a text's n-grams; the
 short lists are merged and counted, and only texts that can still get there
@@ -19,13 +21,15 @@ for A-Z only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from streamtally.llm.graph import components, stored
 from streamtally.llm.words import free_name, in_one_row, map_texts, mixed, raw, rolling, slices, words
@@ -34,12 +38,16 @@ from streamtally.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 PERCENT = 90
-#: Ratio between the size limits of neighbouring size classes.
+#: Least ratio between the size limits of neighbouring size classes.
 CLASS_RATIO = 1.5
 #: Parts with fewer n-grams are passed over where others can stand in for them.
 FULL_PART = 3
 #: N-grams that one search block holds.
 BLOCK_SHINGLES = 400_000
+#: N-grams whose parts meet in one task.
+MEETING_SHINGLES = 4_000_000
+#: Parts that are put together before the shuffle.
+BATCH_PARTS = 2_000_000
 
 
 def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -55,11 +63,17 @@ def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     return sets
 
 
+def class_of(shingles: np.ndarray) -> np.uint64:
+    """The number of a set's class, the same for equal sets."""
+    return mixed(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))
+
+
 @cache
-def size_limits() -> list[int]:
+def size_limits(percent: int) -> list[int]:
+    """Upper limits of size classes; similar sets are in the same class or in neighbouring ones."""
     limits = [8]
     while limits[-1] < 1 << 40:
-        limits.append(int(limits[-1] * CLASS_RATIO))
+        limits.append(max(int(limits[-1] * CLASS_RATIO), -(-limits[-1] * 100 // percent)))
     return limits
 
 
@@ -75,8 +89,8 @@ def shared_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
     size = len(shingles)
     apart = size * (100 - percent) // percent
     found, mixed_values = [], mixed(shingles)
-    for limit in {int(np.searchsorted(size_limits(), s)) for s in (size, -(-size * percent // 100))}:
-        n = size_limits()[limit] * (100 - percent) // percent + 1
+    for limit in {int(np.searchsorted(size_limits(percent), s)) for s in (size, -(-size * percent // 100))}:
+        n = size_limits(percent)[limit] * (100 - percent) // percent + 1
         needed = min(apart + 1, n)
         n += 2 + n // 8 if n > 1 else 0
         edges = np.searchsorted(shingles >> np.uint64(32), np.arange(n + 1, dtype=np.uint64) * np.uint64(1 << 32) // np.uint64(n))
@@ -89,6 +103,53 @@ def shared_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def in_common(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys with one owner each, and distinct links (owner, other owner) of the keys that several have."""
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    first = owners[new]
+    links = np.stack([np.repeat(first, np.diff(np.append(np.flatnonzero(new), len(keys)))), owners], 1)
+    links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
+    return keys[new], first, links[:, 0], links[:, 1]
+
+
+def part_links(texts: DataFrame, total: int, n: int, percent: int) -> DataFrame:
+    """a and b: links that connect all classes of texts which share a part; total: how many n-grams they have."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, made, parts, owners, held = np.uint64(TaskContext.get().partitionId() << 32), 0, [], [], 0
+
+        def rows() -> pa.RecordBatch:
+            nonlocal made, held
+            key, owner, a, b = in_common(np.concatenate(parts), np.concatenate(owners))
+            # texts that share parts within the batch meet at one key of their own instead
+            own = mixed(mixed(np.concatenate([a, a])) + task + np.uint64(made))
+            made, held = made + 1, 0
+            parts.clear(), owners.clear()
+            columns = np.concatenate([key, own]), np.concatenate([owner, a, b])
+            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["key", "class"])
+
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for shingles in shingle_sets(part.column("text"), n):
+                    if len(shingles):
+                        parts.append(shared_parts(shingles, percent))
+                        owners.append(np.full(len(parts[-1]), class_of(shingles)))
+                        held += len(parts[-1])
+                if held > BATCH_PARTS:
+                    yield rows()
+        if held:
+            yield rows()
+
+    def meet(rows: pa.Table) -> pa.Table:
+        *_, a, b = in_common(rows.column("key").to_numpy(), rows.column("class").to_numpy())
+        return pa.table({"a": a, "b": b})
+
+    meetings = F.pmod("key", F.lit(1 + total // MEETING_SHINGLES))
+    return texts.select("text").mapInArrow(place, "key long, class long").groupBy(meetings.alias("meeting")).applyInArrow(meet, "a long, b long")
+
+
 def search_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets of a block that similar pairs connect, by searches for required overlaps."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
@@ -137,20 +198,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     def prepare():
         def compute(column: pa.Array) -> list:
             sets = shingle_sets(column, n)
-            keys = np.array([mixed(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)
-            parts = [shared_parts(s, percent).view(np.int64) if len(s) else s.view(np.int64) for s in sets]
-            offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-            return [np.array([len(s) for s in sets], np.int64), keys.view(np.int64),
-                    pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts)))]
+            return [np.array([len(s) for s in sets], np.int64), np.array([class_of(s) for s in sets], np.uint64).view(np.int64)]
 
         return compute
 
-    fields = [StructField("n_shingles", LongType()), StructField("class", LongType()), StructField("parts", ArrayType(LongType()))]
+    fields = [StructField("n_shingles", LongType()), StructField("class", LongType())]
     classes = stored(map_texts(texts, "text", ["doc_id", "text_key"], fields, prepare))
-
-    lists = classes.select("class", F.explode("parts").alias("part"))
-    first = lists.groupBy("part").agg(F.min("class").alias("b"), F.max("class").alias("last")).where("b != last")
-    near = components(lists.join(first, "part").select(F.col("class").alias("a"), "b"))
+    near = components(part_links(texts, classes.agg(F.sum("n_shingles")).first()[0] or 0, n, percent))
 
     example = classes.where("n_shingles > 0").groupBy("class").agg(
         F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("n_shingles").alias("n_shingles"))

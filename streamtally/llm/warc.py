@@ -39,6 +39,7 @@ MIN_SHARED = 100
 RANGE_BYTES = 8 << 20
 PIECE_BYTES = 64 << 10
 MAGIC = b"\x1f\x8b\x08"
+START = b"WARC/"
 HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORD = "record_type string, page_id long, refers_to long, uri string, payload binary, payload_digest string, payload_bytes long"
 
@@ -94,7 +95,7 @@ def records(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
     """The contents of all records whose first byte lies in [start, end)."""
     data, at = file.read_at(end - start + len(MAGIC) - 1, start), 0
     while 0 <= (at := data.find(MAGIC, at)) < end - start:
-        unpacker, parts, place = zlib.decompressobj(31), [], at
+        unpacker, parts, place, head = zlib.decompressobj(31), [], at, b""
         try:
             while not unpacker.eof:
                 if place == len(data):
@@ -104,11 +105,13 @@ def records(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
                 piece = data[place:place + PIECE_BYTES]
                 parts.append(unpacker.decompress(piece))
                 place += len(piece)
-                if len(parts) == 1 and not parts[0].startswith(b"WARC/"):
-                    break
+                if len(head) < len(START):  # the first pieces may be too short to hold a start, or even any text
+                    head += parts[-1][:len(START) - len(head)]
+                    if not START.startswith(head):
+                        break
         except zlib.error:
             pass
-        if unpacker.eof and parts[0].startswith(b"WARC/"):
+        if unpacker.eof and head == START:
             yield b"".join(parts)
             at = place - len(unpacker.unused_data)
         else:

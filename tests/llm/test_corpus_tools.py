@@ -9,6 +9,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -60,21 +61,25 @@ def test_components(spark):
     assert components(links.limit(0)).count() == 0
 
 
-def test_near_duplicates(docs, empty):
+@pytest.mark.parametrize("percent", [30, 60, 80, 90])
+def test_near_duplicates(docs, spark, empty, percent):
     def shingles(text):
         w = [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in split(text)]
         return {tuple(w[i:i + 3]) for i in range(len(w) - 2)} or ({tuple(w)} if w else set())
 
+    # of each text, the same words with more and more of them changed
+    changed = [" ".join(w if k % 40 >= 2 * i else f"{w}{i}" for k, w in enumerate(prose(40 + n, n).split())) for n in (8, 30, 150, 700) for i in range(12)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(100 + i, t) for i, t in enumerate(changed)], "doc_id long, text string"))
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     sets = [shingles(t) for _, t in rows]
     groups = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 groups = [groups[j] if g == groups[i] else g for g in groups]
     smallest = lambda i: min((rows[j][0] for j in range(len(rows)) if groups[j] == groups[i] and rows[j][0] is not None), default=None)
     expected = [(d, len(s), smallest(i) if s else d) for i, ((d, _), s) in enumerate(zip(rows, sets))]
-    assert sorted(map(str, map(tuple, similar.near_duplicates(docs).collect()))) == sorted(map(str, expected))
+    assert sorted(map(str, map(tuple, similar.near_duplicates(docs, percent=percent).collect()))) == sorted(map(str, expected))
     assert similar.near_duplicates(empty).count() == 0
     kept = similar.one_of_each(docs)
     assert kept.columns == docs.columns and kept.where("lower(text) like 'one%two'").count() == 1
@@ -204,6 +209,15 @@ def test_archive_round_trip(spark, tmp_path):
         assert (found[i].record_type, found[i].refers_to) == (("revisit", 1) if i in (2, 8) else ("response", None))
 
 
+def test_records_at_every_distance_from_the_end_of_a_range():
+    contents = [warc.record("2026-01-01T00:00:00Z", i, None, False, "http://x/", random.Random(i).randbytes(40 * i)) for i in range(12)]
+    archive = b"".join(warc.member(c) + b"\0" for c in contents)
+    for size in [*range(60, 700), len(archive)]:
+        file = pa.BufferReader(archive)
+        found = [c for start in range(0, len(archive), size) for c in warc.records(file, start, min(start + size, len(archive)))]
+        assert found == contents
+
+
 def test_language(spark, docs, empty):
     # made-up languages with letters of their own
     make = lambda seed, letters: " ".join("".join(random.Random(seed * 99 + k).choices(letters, k=4)) for k in range(30))
