@@ -9,8 +9,11 @@ both sides are compared place by place. A text overlaps an item if some
 SPAN_WORDS consecutive places (or the whole item, if shorter) agree in at
 least MIN_AGREEMENT of the words.
 
-Defined cases: null and empty texts overlap with nothing; items shorter than
-the longest mask can't be told from chance and are passed over; equal items count once,
+Items shorter than the longest mask have to stand in a text whole and
+unchanged.
+
+Defined cases: null and empty texts overlap with nothing; items of fewer than
+MIN_WORDS words can't be told from chance and are passed over; equal items count once,
 under their smallest id; equal rows of docs give one result. Case and ASCII
 punctuation are ignored.
 """
@@ -20,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.positions import at_positions, lookup, text_words
+from streamtally.llm.positions import at_positions, is_small, lookup, text_words
 from streamtally.sources.tables import read_table
 
 #: Ones mark compared words; all masks have equally many. Wherever up to 3 of 15 or 16 words or 2 of 12 to 14
@@ -28,6 +31,7 @@ from streamtally.sources.tables import read_table
 MASKS = ("11101011", "101100000111", "110000011101")
 SPAN_WORDS = 16
 MIN_AGREEMENT = 0.8
+MIN_WORDS = 5
 
 
 def seed(words: str, position: Column, masks: tuple[str, ...]) -> Column:
@@ -41,23 +45,41 @@ def seed(words: str, position: Column, masks: tuple[str, ...]) -> Column:
     return F.when(under[-1].isNotNull(), F.xxhash64(mask, *under))
 
 
+def short_items(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """Pairs of a text and a short item that it holds; width: words of the shortest one."""
+    run = lambda words, at: F.xxhash64(*[F.get(words, at + o) for o in range(width)])
+    items = items.select(run("item_words", F.lit(0)).alias("hash"), "item_id", "item_words")
+    placed = at_positions(texts.select("doc_id", "words"), "words", "at", width).withColumn("hash", run("words", F.col("at")))
+    whole = F.slice("words", F.col("at") + 1, F.size("item_words")) == F.col("item_words")
+    return placed.where("at is not null").join(lookup(items), "hash").where(whole).groupBy("doc_id", "item_id").agg(
+        F.min("at").alias("first_word"), F.lit(1.0).alias("agreement"))
+
+
 def find_overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text: str = "text",
                   item_id: str = "item_id", item_text: str = "text", masks: tuple[str, ...] = MASKS,
-                  span: int = SPAN_WORDS, agreement: float = MIN_AGREEMENT) -> DataFrame:
+                  span: int = SPAN_WORDS, agreement: float = MIN_AGREEMENT, min_words: int = MIN_WORDS) -> DataFrame:
     """doc_id, item_id, first_word (place in the document) and agreement (0 to 1) of each overlapping pair."""
-    width, n = min(map(len, masks)), len(masks)
-    items = items.groupBy(text_words(item_text).alias("item_words")).agg(F.min(item_id).alias("item_id")).where(
-        F.size("item_words") >= max(map(len, masks)))
+    width, longest, n = min(map(len, masks)), max(map(len, masks)), len(masks)
+    items = items.groupBy(text_words(item_text).alias("item_words")).agg(F.min(item_id).alias("item_id")).where(F.size("item_words") >= min_words)
+    short, items = items.where(F.size("item_words") < longest), items.where(F.size("item_words") >= longest)
     before = lambda words, at: F.when(F.col(at) >= n, seed(words, F.col(at) - n, masks))
     seeds = at_positions(items, "item_words", "item_at", width, n).where("item_at is not null").select(
         seed("item_words", F.col("item_at"), masks).alias("hash"), "item_at", "item_id", before("item_words", "item_at").alias("item_before"))
 
-    texts = docs.select(F.col(id_column).alias("doc_id"), text_words(text).alias("words"))
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_key"), text_words(text).alias("words"))
     placed = at_positions(texts, "words", "at", width, n).withColumn("hash", seed("words", F.col("at"), masks))
+    starts = ~F.coalesce(F.col("before") == F.col("item_before"), F.lit(False))
+    if is_small(seeds):
+        hits = placed.join(F.broadcast(seeds), "hash").withColumn("before", before("words", "at")).where(starts)
+    else:
+        # only hashes and places are shuffled; texts with hits give their words afterwards
+        places = placed.select("doc_id", "text_key", "at", "hash", before("words", "at").alias("before")).where("hash is not null")
+        found = places.join(seeds, "hash").where(starts).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "at", "item_at", "item_id").distinct()
+        hits = found.join(texts, (F.col("hit_key") == F.col("text_key")) & F.col("hit_id").eqNullSafe(F.col("doc_id")))
     place = F.floor(F.col("at") / n).cast("int")
     left = F.greatest(place - span, F.lit(0))
     # hits are few: with the words around them they go on without the text, and what follows is compiled apart from the scan
-    hits = placed.join(lookup(seeds), "hash").where(~F.coalesce(before("words", "at") == F.col("item_before"), F.lit(False))).select(
+    hits = hits.select(
         "doc_id", "item_id", left.alias("left"), (place - left).alias("place"), F.floor(F.col("item_at") / n).cast("int").alias("item_place"),
         F.slice("words", left + 1, 2 * span + width).alias("around")).distinct()
 
@@ -74,8 +96,10 @@ def find_overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
                                    lambda k: F.struct((agreeing(k) / F.col("size")).alias("agreement"), (-k).alias("before"))))
     found = near.select("doc_id", "item_id", "first_word", best.alias("best")).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("best.agreement", (F.col("best.before") - F.col("first_word")).alias("before"))).alias("best"))
-    return found.where(F.col("best.agreement") >= agreement).select(
+    found = found.where(F.col("best.agreement") >= agreement).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.agreement")
+    shortest = short.agg(F.min(F.size("item_words"))).first()[0]
+    return found if shortest is None else found.union(short_items(texts, short, shortest))
 
 
 def without_overlaps(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:

@@ -24,7 +24,7 @@ from streamtally.sources.tables import read_table
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Usual notices of each license, of at most 63 runs of words.
+#: Usual notices of each license.
 NOTICES = [
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -63,13 +63,13 @@ def notice_spans(docs: DataFrame, key: str, text: str, notices: list[tuple[str,
     # the list of notices is part of the code, so its runs always fit into memory
     hits = placed.select("key", "at", gram("words", "at").alias("hash")).join(F.broadcast(grams), "hash")
     votes = hits.groupBy("key", "notice", "label", "grams", (F.col("at") - F.col("notice_at")).alias("diagonal")).agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.expr("bit_or(shiftleft(1L, notice_at))").alias("found"))
+        F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("notice_at").alias("found"))
     order = Window.partitionBy("key", "notice").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT, F.lit(True))
     spans = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order)).groupBy(
         "key", "notice", "label", "grams", "span").agg(
-        F.min("first").alias("first_word"), (F.max("last") + GRAM_WORDS - 1).alias("last_word"), F.expr("bit_or(found)").alias("found"))
-    share = F.bit_count("found") / F.col("grams")
+        F.min("first").alias("first_word"), (F.max("last") + GRAM_WORDS - 1).alias("last_word"), F.collect_list("found").alias("found"))
+    share = F.size(F.array_distinct(F.flatten("found"))) / F.col("grams")
     return spans.select("key", "label", "first_word", "last_word", share.alias("share")).where(F.col("share") >= MIN_SHARE)
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of a lookup table up to which it is sent to all executors (some tens of megabytes).
-BROADCAST_ROWS = 500_000
+#: Size, as JSON text, up to which a lookup table is sent to all executors.
+BROADCAST_BYTES = 64 << 20
 
 
 def text_words(text: str | Column) -> Column:
@@ -30,7 +30,12 @@ def at_positions(docs: DataFrame, words: str, position: str, width: int, times:
     return docs.withColumn(position, F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table may be sent to all executors."""
+    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def lookup(table: DataFrame) -> DataFrame:
     """table, marked for sending to all executors if it is small; otherwise Spark shuffles both sides of a join."""
-    small = table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return F.broadcast(table) if small else table
+    return F.broadcast(table) if is_small(table) else table

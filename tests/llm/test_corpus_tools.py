@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from streamtally.llm import decontaminate, language, licenses, packing, quality, repeats, similar, tokens, warc
+from streamtally.llm import decontaminate, language, licenses, packing, positions, quality, repeats, similar, tokens, warc
 from streamtally.llm.chat import as_replies, best_branches, format_conversations, format_turns, read_turns, summaries
 from streamtally.llm.graph import components
 
@@ -141,7 +141,7 @@ def test_repeated_passages(docs, empty):
     assert repeats.without_repeats(docs).columns == docs.columns
 
 
-def test_decontamination(spark, empty):
+def test_decontamination(spark, empty, monkeypatch):
     item = prose(20, 40).split()
     changed = [w if i % 9 else "changed" for i, w in enumerate(item)]
     texts = {1: prose(21, 80) + " " + " ".join(item), 2: " ".join(changed).upper() + "! " + prose(22, 30), 3: prose(23, 300),
@@ -152,7 +152,13 @@ def test_decontamination(spark, empty):
     assert set(found) == {(1, 5), (2, 5), (7, 5)} and found[1, 5][1] == 1.0 and found[1, 5][0] >= 80 and found[2, 5][1] < 1
     assert {r.doc_id for r in decontaminate.without_overlaps(rows, items).collect()} == {3, 4, 5, 6}
     assert decontaminate.find_overlaps(empty, items).count() == 0
-    assert decontaminate.find_overlaps(rows, items.limit(0)).count() == 0
+    monkeypatch.setattr(positions, "BROADCAST_BYTES", 0)  # as for a large benchmark
+    large = decontaminate.find_overlaps(rows, items)
+    assert {(r.doc_id, r.item_id): (r.first_word, r.agreement) for r in large.collect()} == found
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = large._jdf.queryExecution().explainString(formatted)
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(hash#", plan)
+    assert shuffled and not any("words" in columns for columns in shuffled)
 
 
 @pytest.mark.parametrize("size", [12, 13, 14, 15, 16, 40])
@@ -166,6 +172,22 @@ def test_every_overlap_is_found(spark, size):
     assert decontaminate.find_overlaps(rows, items).count() == len(texts)
 
 
+def test_short_items_are_found_whole(spark):
+    items = {n: prose(50 + n, n) for n in (4, 5, 9, 11)}
+    texts = {n: f"before {item.upper()}! after" for n, item in items.items()} | {100 + n: item.rsplit(" ", 1)[0] + " after" for n, item in items.items()}
+    rows = spark.createDataFrame([*texts.items(), (None, texts[9])], "doc_id long, text string")
+    found = decontaminate.find_overlaps(rows, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(5, 5, 1, 1.0), (9, 9, 1, 1.0), (11, 11, 1, 1.0), (None, 9, 1, 1.0)]))
+
+
+@pytest.mark.parametrize("n", [20, 66, 67, 68, 200])
+def test_notices_of_any_length(spark, n):
+    notice = prose(60, n, 4000)
+    rows = spark.createDataFrame([(1, f"before {notice} after"), (2, prose(61, 300, 4000)), (3, " ".join(notice.split()[:n // 3]))], "doc_id long, text string")
+    found = licenses.notice_spans(rows, "doc_id", "text", [("own", notice)]).collect()
+    assert list(map(tuple, found)) == [(1, "own", 1, n, 1.0)]
+
+
 def test_licenses(spark, empty):
     gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the new GNU General Public License as published"
     rows = spark.createDataFrame([(1, "x Under the MIT-License. CC BY NC"), (2, gpl), (3, None), (4, "apache license version 3"), (5, "")], "doc_id long, text string")
