@@ -245,12 +245,11 @@ def typed_history_events(envelope: DataFrame) -> DataFrame:
 def _segments(events: DataFrame) -> DataFrame:
     """Each record with its segment (offset of the latest start at or before it) and active run.
 
-    Several branches of the jobs below read this, so it is stored, as are the
-    slim events before the scan; the topic is parsed once.
+    Several branches of the jobs below read this, so it is stored.
     """
     is_start = F.col("event_type") == "run_started"
     scanned = ordered.running(
-        materialize(events), ["topic", "partition"], ["offset"], ordered.offset_bucket("offset"),
+        events, ["topic", "partition"], ["offset"], ordered.offset_bucket("offset"),
         {"_seg": ("max", F.when(is_start, F.struct(F.col("offset").alias("o"), F.col("run_id").alias("r"))))})
     return materialize(scanned.withColumn("segment", F.col("_seg.o")).withColumn("active_run", F.col("_seg.r"))
                        .drop("_seg"))
@@ -400,17 +399,31 @@ def recent_visits(joined: DataFrame, limit: int = 1000) -> DataFrame:
     return ranked.select("snapshot", "rank", "visit_id", "visit_time", "title", "url")
 
 
-def history_db_export(visits: DataFrame, url_rows: DataFrame, limit: int = 1000) -> DataFrame:
-    """Per snapshot, the CSV lines of its recent visits: header, then one line per rank."""
-    recent = recent_visits(visit_urls(visits, url_rows), limit)
-    data = recent.select("snapshot", (F.col("rank") + 1).alias("line_no"),
-                         T.csv_record(T.browser_time_text("visit_time"), "title", "url").alias("line"))
-    snapshots = visits.select("snapshot").unionByName(url_rows.select("snapshot")).distinct()
-    header = snapshots.select("snapshot", F.lit(1).cast("bigint").alias("line_no"),
-                              F.lit("visit_time,title,url").alias("line"))
+def profile_visits(joined: DataFrame) -> DataFrame:
+    """Visits of each browser profile (as `snapshot`) over all of its snapshots, which are named <profile>@<date>.
+
+    A visit that several snapshots hold is taken from the one with the greatest name.
+    """
+    profile = F.regexp_replace("snapshot", r"@[^@]*\z", "").alias("profile")
+    newest = joined.groupBy(profile, "visit_id").agg(
+        F.max(F.struct("snapshot", "visit_time", "url_id", "url", "title")).alias("v"))
+    return newest.select(F.col("profile").alias("snapshot"), "visit_id", "v.visit_time", "v.url_id", "v.url", "v.title")
+
+
+def export_lines(snapshots: DataFrame, joined: DataFrame, limit: int = 0) -> DataFrame:
+    """Per snapshot, the CSV records of its newest visits (limit 0: all): header, then one record per rank."""
+    data = recent_visits(joined, limit).select(
+        "snapshot", (F.col("rank") + 1).alias("line_no"), T.csv_record(T.browser_time_text("visit_time"), "title", "url").alias("line"))
+    header = snapshots.select("snapshot").distinct().select(
+        "snapshot", F.lit(1).cast("bigint").alias("line_no"), F.lit("visit_time,title,url").alias("line"))
     return header.unionByName(data)
 
 
+def history_db_export(visits: DataFrame, url_rows: DataFrame, limit: int = 1000) -> DataFrame:
+    """Per snapshot, the CSV lines of its recent visits."""
+    return export_lines(visits.select("snapshot").unionByName(url_rows.select("snapshot")), visit_urls(visits, url_rows), limit)
+
+
 def write_csv_exports(lines: DataFrame, out_dir: str) -> None:
     """Writes one CSV text file per snapshot (lines in order) under a new folder out_dir/snapshot=<name>/."""
     (lines.repartition("snapshot").sortWithinPartitions("snapshot", "line_no")

@@ -10,11 +10,17 @@ overflow.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from streamtally.functions import text as T
+from streamtally.session import ship_package
+from streamtally.sources.results import file_system
 
 _INT_TEXT = r"^-?[0-9]+\z"
 
@@ -221,21 +227,28 @@ def attach_payloads(manifest: DataFrame, files: DataFrame, root: str) -> DataFra
 
 
 def write_reports(summary: DataFrame, out_dir: str) -> DataFrame:
-    """Writes one JSON report per run under out_dir/run_id=<id>/, which takes the place of an earlier one.
-
-    Earlier files stay on disk, as they may be someone else's; `read_reports` returns each run's newest report.
-    """
-    (summary.withColumn("written_at_us", F.unix_micros(F.current_timestamp())).repartition("run_id").write.mode("append")
-     .option("ignoreNullFields", "false").partitionBy("run_id").json(out_dir))
+    """Writes one JSON report per run, the file out_dir/run_id=<id>/report.json; a later report of a run is written in its place."""
+    ship_package(summary.sparkSession)
+    rest = [c for c in summary.columns if c != "run_id"]
+    reports = summary.select("run_id", F.to_json(F.struct(*rest), {"ignoreNullFields": "false"}).alias("report"))
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, root = file_system(out_dir)
+        for batch in batches:
+            for run_id, report in zip(batch["run_id"], batch["report"]):
+                folder = f"{root}/run_id={quote(run_id, safe=' ')}"
+                files.create_dir(folder)
+                with files.open_output_stream(f"{folder}/report.json") as file:
+                    file.write(f"{report}\n".encode())
+            yield batch[["run_id"]]
+
+    reports.mapInPandas(write, "run_id string").count()
     return summary.select("run_id", F.concat(F.lit("run_id="), F.col("run_id")).alias("path"))
 
 
 def read_reports(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """The newest report of each run, as rows of the given schema."""
-    rest = StructType([f for f in schema if f.name != "run_id"])
-    reports = spark.read.schema(StructType([*rest, schema["run_id"], StructField("written_at_us", LongType())])).json(out_dir)
-    newest = reports.groupBy("run_id").agg(F.max_by(F.struct(*rest.names), "written_at_us").alias("report"))
-    return newest.select("run_id", "report.*").select(*schema.names)
+    """The reports of all runs, as rows of the given schema."""
+    return spark.read.schema(schema).json(out_dir).select(*schema.names)
 
 
 # Reference SQL (DuckDB) stating what the lab jobs return, over the raw tables by name.

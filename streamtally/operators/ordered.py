@@ -11,7 +11,7 @@ sums and "latest so far" values are computed in two levels instead:
    are summed per key over the small bucket table, and that carry is joined
    back and combined with the local value.
 
-Bucket width bounds the rows sorted together; the carry table has one row
+The rows of step 1 are stored, so the input is computed once. Bucket width bounds the rows sorted together; the carry table has one row
 per (key, bucket), a small fraction of the input.
 """
 
@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.session import materialize
+
 
 def time_bucket(ts: Column | str, width_seconds: int = 60) -> Column:
     """Bucket of a timestamp: whole multiples of width_seconds since the epoch."""
@@ -49,11 +51,9 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str], bucket: C
     for name, (agg, c) in specs.items():
         col = F.col(c) if isinstance(c, str) else c
         data = data.withColumn(f"_input_{name}", col)
-    data = data.select("*", *[(F.sum if agg == "sum" else F.max)(f"_input_{name}").over(local).alias(f"_local_{name}")
-                              for name, (agg, _) in specs.items()])
+    data = materialize(data.select("*", *[(F.sum if agg == "sum" else F.max)(f"_input_{name}").over(local).alias(f"_local_{name}")
+                                         for name, (agg, _) in specs.items()]))
 
-    # Bucket totals come from the windowed rows themselves: they are already partitioned by
-    # (key, bucket), so this aggregate adds no shuffle and the input is computed once.
     totals = data.groupBy(*keys, b).agg(*[
         (F.sum if agg == "sum" else F.max)(F.col(f"_input_{name}")).alias(f"_total_{name}")
         for name, (agg, _) in specs.items()

@@ -10,6 +10,7 @@ from streamtally.functions import text as T
 from streamtally.functions import urls as U
 from streamtally.operators import history as H
 from streamtally.session import materialize
+from streamtally.sources.csv_files import csv_records
 from streamtally.sources.results import results_folder, saved
 from streamtally.sources.tables import read_table
 from streamtally.sources.topics import write_topic
@@ -73,13 +74,35 @@ def history_top_domains(spark: SparkSession, base_dir: str, out_dir: str | None
 
     Writes the tables `ranking`, `totals` and `errors` (files without a URL column).
     """
-    folder = results_folder(spark, "top-domains", out_dir)
-    visits = materialize(_visits(spark, base_dir).select("file_path", "root_domain", "countable"))
-    totals = saved(H.run_totals(_lines(spark, base_dir), visits), folder, "totals")
-    saved(history_file_errors(spark, base_dir), folder, "errors")
+    return _ranked_files(_lines(spark, base_dir), results_folder(spark, "top-domains", out_dir))
+
+
+def _ranked_files(lines: DataFrame, folder: str) -> DataFrame:
+    visits = materialize(H.enrich_visits(H.history_csv_scan(lines)).select("file_path", "root_domain", "countable"))
+    totals = saved(H.run_totals(lines, visits), folder, "totals")
+    saved(H.header_errors(lines), folder, "errors")
     return saved(H.history_top_domains(visits, totals, 5), folder, "ranking")
 
 
+def csv_top_domains(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """What history_top_domains returns and writes, for the CSV files under path."""
+    return _ranked_files(materialize(csv_records(spark, path)), results_folder(spark, "top-domains", out_dir))
+
+
+def profile_report(visits: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The five most visited root domains of each browser profile, from all of its snapshots together.
+
+    visits: rows of visit_urls. Each profile's history is written as a CSV file
+    under `csv`; the ranking and the totals come from these files.
+    """
+    spark = visits.sparkSession
+    folder = results_folder(spark, "profile-report", out_dir)
+    merged = H.profile_visits(visits)
+    H.write_csv_exports(H.export_lines(merged, merged), os.path.join(folder, "csv"))
+    records = materialize(csv_records(spark, os.path.join(folder, "csv"), "snapshot"))
+    return _ranked_files(records, folder).withColumnRenamed("file_path", "profile")
+
+
 def assign_run_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.assign_run_ids(_lines(spark, base_dir), DEFAULT_RUN_TOKEN)
 
@@ -88,7 +111,7 @@ def history_publish(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Each file as a run of records: the table `records`, and as keyed messages in `topic`."""
     folder = results_folder(spark, "history-topic", out_dir)
     records = saved(H.history_publish(_lines(spark, base_dir), DEFAULT_RUN_TOKEN), folder, "records")
-    write_topic(H.history_messages_to_topic(records), os.path.join(folder, "topic"))
+    write_topic(H.history_messages_to_topic(records), os.path.join(folder, "topic"), "browser.history.visits", partitions=1)
     return records
 
 

@@ -17,7 +17,7 @@ from streamtally.operators import frames, ingest, objects, tracking, tracks
 from streamtally.session import materialize
 from streamtally.sources import topics
 from streamtally.sources.results import results_folder, saved
-from streamtally.sources.tables import read_table, read_topics
+from streamtally.sources.tables import read_table, read_table_or_empty, read_topics
 
 FRAMES = "frame_messages"
 DETECTIONS = "detection_messages"
@@ -217,10 +217,20 @@ def detection_events_from_boxes(spark: SparkSession, base_dir: str, out_dir: str
     folder = results_folder(spark, "detection-events", out_dir)
     found = saved(tracks.detection_events_from_boxes(_boxes(spark, base_dir), _passing_frames(spark, base_dir)),
                   folder, "events")
-    topics.write_topic(tracks.detection_event_messages(found), os.path.join(folder, "topic"))
+    # in frame order, which the offsets of a video's records then follow
+    in_order = found.repartitionByRange("video_uuid", "sampled_frame_id").sortWithinPartitions("video_uuid", "sampled_frame_id")
+    topics.write_topic(tracks.detection_event_messages(in_order), os.path.join(folder, "topic"), "detections.tracked")
     return found
 
 
+def tracked_boxes_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct people and cars per video and overall in the detector's boxes, counted from the messages published for them."""
+    folder = results_folder(spark, "tracked-boxes", out_dir)
+    detection_events_from_boxes(spark, base_dir, folder)
+    published = read_table_or_empty(spark, os.path.join(folder, "topic"), topics.ENVELOPE_SCHEMA)
+    return saved(objects.object_counts(ingest.passing_detections(published)), folder, "object_counts")
+
+
 def track_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = events(spark, base_dir)
     return tracks.track_lifetimes(objects.explode_detections(ev), ev)

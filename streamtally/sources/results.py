@@ -1,7 +1,8 @@
 """Where jobs keep the tables and files that they write.
 
 Each run gets a new folder under the shared checkpoint folder, unless the
-caller names one. Tables are Parquet; a run never writes over another's table.
+caller names one. Tables are Parquet; a run never writes over another's table:
+in a folder that already has it, a table gets a new name.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import os
 import uuid
 
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.session import checkpoint_root
@@ -23,7 +25,13 @@ def results_folder(spark: SparkSession, job: str, out_dir: str | None = None) ->
 def saved(df: DataFrame, folder: str, name: str) -> DataFrame:
     """df written as the table `name` of the folder, and read back."""
     path = os.path.join(folder, f"{name}.parquet")
-    df.write.parquet(path)
+    try:
+        df.write.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        path = os.path.join(folder, f"{name}-{uuid.uuid4().hex}.parquet")
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.sources.tables import read_table
+from streamtally.operators import ordered
+from streamtally.sources.tables import read_table, read_table_or_empty
 
 ENVELOPE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
@@ -62,10 +63,35 @@ def frame_messages(frames: DataFrame) -> DataFrame:
                          "video_uuid", "sampled_frame_id")
 
 
-def write_topic(messages: DataFrame, target: str, topic: str | None = None, bootstrap: str | None = None) -> None:
-    """Writes key/value messages to a Kafka topic (with bootstrap) or, with all their columns, as Parquet under a folder."""
+def next_offsets(records: DataFrame) -> DataFrame:
+    """topic, partition and next_offset of each partition that has records."""
+    return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+
+
+def newer_records(records: DataFrame, known: DataFrame) -> DataFrame:
+    """The records (also of a stream) that come after those counted in known, a table of next_offsets."""
+    known = known.select("topic", "partition", "next_offset")
+    return records.join(known, ["topic", "partition"], "left").where(
+        F.col("offset") >= F.coalesce("next_offset", F.lit(0))).select(*records.columns)
+
+
+def write_topic(messages: DataFrame, target: str, topic: str, partitions: int = 6, bootstrap: str | None = None) -> None:
+    """Publishes key/value messages in their order: to Kafka (with bootstrap), or as stored records under the folder target.
+
+    Stored records have the envelope's columns and those of messages, and can
+    be read like any topic. The key picks the partition (an empty one: the
+    value), so records of one key keep their order. Offsets have no gaps and
+    go on from those already there; one writer at a time may add to a folder.
+    """
     if bootstrap:
-        (messages.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap)
-         .option("topic", topic).save())
-    else:
-        messages.write.mode("append").parquet(target)
+        messages.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save()
+        return
+    keyed = F.when(F.octet_length("key") > 0, F.col("key")).otherwise(F.col("value"))
+    rest = [c for c in messages.columns if c not in ("topic", "partition", "offset", "timestamp")]
+    placed = messages.select(*rest, F.lit(topic).alias("topic"), F.pmod(F.xxhash64(keyed), F.lit(partitions)).cast("int").alias("partition"),
+                             F.current_timestamp().alias("timestamp"), F.monotonically_increasing_id().alias("_at"))
+    # counted within each task's rows first, then over the tasks before
+    counted = ordered.running(placed, ["topic", "partition"], ["_at"], F.shiftright("_at", 33), {"offset": ("sum", F.lit(1))}, inclusive=False)
+    known = next_offsets(read_table_or_empty(messages.sparkSession, target, ENVELOPE_SCHEMA))
+    records = counted.join(known, ["topic", "partition"], "left").withColumn("offset", F.col("offset") + F.coalesce("next_offset", F.lit(0)))
+    records.select(*[c.split()[0] for c in ENVELOPE_SCHEMA.split(", ")], *[c for c in rest if c not in ("key", "value")]).write.mode("append").parquet(target)

@@ -130,8 +130,11 @@ def test_reports_and_summary_table(spark, base, tmp_path):
     known = spark.read.parquet(f"{out}/summary.parquet")
     before = bag(known)
     assert before == bag(runs.select(*known.columns))
+    assert bag(lab.throughput_report(spark, base, out)) == bag(runs)  # again, into the same folder
+    assert spark.read.json(f"{out}/reports").count() == runs.count() and bag(spark.read.parquet(f"{out}/summary.parquet")) == before + before
+    before += before
     grown = bag(lab.append_summary(spark, base, out))
-    assert before <= grown and grown.total() == 3 * before.total()
+    assert before <= grown and grown.total() == 2 * before.total()
 
 
 def test_newer_report_takes_the_place_of_the_earlier_one(spark, tmp_path):
@@ -140,3 +143,4 @@ def test_newer_report_takes_the_place_of_the_earlier_one(spark, tmp_path):
     L.write_reports(first, out)
     L.write_reports(first.where("run_id = 'a'").selectExpr("run_id", "messages + 4 AS messages", "topic"), out)
     assert sorted(map(tuple, L.read_reports(spark, out, first.schema).collect())) == [("a", 5, None), ("b", 2, "x")]
+    assert spark.read.json(out).count() == 2
