@@ -9,9 +9,11 @@ the score-weighted IoU, and motion is a constant-velocity prediction of the
 box. Frames without boxes do not step the tracker. One id counter serves all
 classes of a video.
 
-Spark runs one tracker per video with `groupBy(...).applyInPandas`; only box
-coordinates, scores and classes enter the shuffle, never images. The same
-`Tracker` object, with its state as plain lists, backs the streaming job.
+Spark runs the tracker over chunks of each video; only box coordinates, scores
+and classes enter the shuffle, never images. A chunk first starts without any
+tracks and is run again from where the chunk before it really ended, until all
+starts agree with these ends. The same `Tracker` object, with its state as
+plain lists, backs the streaming job.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BOX_SCHEMA = ("video_uuid string, sampled_frame_id bigint, x1 float, y1 float, x2 float, y2 float, "
@@ -130,79 +132,81 @@ def track_frames(tracker: Tracker, boxes: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True)
 
 
-CHUNK_SCHEMA = ("video_uuid string, chunk bigint, warm boolean, sampled_frame_id bigint, x1 float, y1 float, "
-                "x2 float, y2 float, confidence float, class_id int, local_id bigint")
+CHUNK_SCHEMA = ("video_uuid string, chunk bigint, sampled_frame_id bigint, x1 float, y1 float, x2 float, y2 float, "
+                "confidence float, class_id int, local_id bigint, start string, end string, end_ids array<bigint>")
 _KEY_BITS = 24
 
 
-def track_objects(boxes: DataFrame, params: TrackerParams | None = None, chunk_frames: int = 4096,
-                  overlap_frames: int | None = None) -> DataFrame:
+def track_objects(boxes: DataFrame, params: TrackerParams | None = None, chunk_frames: int = 4096) -> DataFrame:
     """Tracker ids for detector boxes (raw ids in the input are ignored), independently per video.
 
     A video is tracked in chunks of `chunk_frames` frame ids so that one
-    endless camera is spread over many tasks. Each chunk is first warmed up
-    on the last `overlap_frames` frames of the chunk before it (default
-    twice the lost-track buffer); tracks seen in the warm-up are linked to
-    the earlier chunk's tracks that hold the same boxes, and links are
-    followed back to the chunk where each identity started. A video shorter
-    than one chunk is tracked in one pass. Exact repeated boxes are removed
-    first. The output has the box layout with `raw_track_id` set, ready for
-    renumbering and shaping.
+    endless camera is spread over many tasks; identities are those of a
+    single pass. All chunks run at once, then again those whose start was not
+    the end of the chunk before. Most tracks end within a chunk, so few
+    rounds are needed. Tracks that a chunk inherits are linked to the chunk
+    before, and links are followed back to where each identity started.
+    Exact repeated boxes are removed first. The output has the box layout
+    with `raw_track_id` set, ready for renumbering and shaping.
     """
-    from streamtally.session import ship_package
+    from streamtally.session import materialize, ship_package
 
     ship_package(boxes.sparkSession)
     prm = params or TrackerParams()
-    overlap = overlap_frames if overlap_frames is not None else 2 * prm.buffer
-    overlap = max(0, min(overlap, chunk_frames))
     cols = ["video_uuid", "sampled_frame_id", "x1", "y1", "x2", "y2", "confidence", "class_id"]
-    base = boxes.select(*cols).distinct().filter(F.col("confidence") >= F.lit(prm.low).cast("float"))
-    chunk = F.floor(F.col("sampled_frame_id") / F.lit(chunk_frames))
-    own = base.withColumn("chunk", chunk).withColumn("warm", F.lit(False))
-    warm = (base.filter(F.pmod(F.col("sampled_frame_id"), F.lit(chunk_frames)) >= chunk_frames - overlap)
-            .withColumn("chunk", chunk + 1).withColumn("warm", F.lit(True)))
+    chunked = boxes.select(*cols).distinct().filter(F.col("confidence") >= F.lit(prm.low).cast("float")).withColumn(
+        "chunk", F.floor(F.col("sampled_frame_id") / F.lit(chunk_frames)))
     out_cols = [c.split()[0] for c in CHUNK_SCHEMA.split(", ")]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        tracked = track_frames(Tracker(params=prm), pdf)
-        return tracked.rename(columns={"raw_track_id": "local_id"})[out_cols]
-
-    tracked = own.unionByName(warm).groupBy("video_uuid", "chunk").applyInPandas(run, CHUNK_SCHEMA)
-    tracked = _checkpointed(tracked)
-    key = ["video_uuid", "sampled_frame_id", "x1", "y1", "x2", "y2", "class_id"]
-    mine = tracked.filter(~F.col("warm"))
-    warmed = tracked.filter(F.col("warm"))
-    links = (warmed.alias("w").join(mine.alias("m"), key, "inner")
-             .filter(F.col("m.chunk") == F.col("w.chunk") - 1)
-             .groupBy("video_uuid", F.col("w.chunk").alias("chunk"), F.col("w.local_id").alias("local_id"),
-                      F.col("m.local_id").alias("parent_id"))
-             .agg(F.count(F.lit(1)).alias("n"), F.max("sampled_frame_id").alias("last"))
-             .groupBy("video_uuid", "chunk", "local_id")
-             .agg(F.max_by("parent_id", F.struct("n", "last")).alias("parent_id")))
+    def run(pdf: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+        if not len(pdf) or not len(starts):
+            return pd.DataFrame(columns=out_cols)
+        start = starts["start"].iloc[0]
+        # inherited tracks are numbered from 1; steps count from the start of the chunk
+        tracks = [[float(i), *track] for i, track in enumerate(json.loads(start), 1)]
+        tracker = Tracker(params=prm, next_id=len(tracks) + 1, tracks=tracks)
+        tracked = track_frames(tracker, pdf).rename(columns={"raw_track_id": "local_id"})
+        end = json.dumps([[*t[1:9], t[9] - tracker.step, t[10]] for t in tracker.tracks])
+        state = {"video_uuid": pdf["video_uuid"].iloc[0], "chunk": pdf["chunk"].iloc[0], "start": start, "end": end,
+                 "end_ids": [int(t[0]) for t in tracker.tracks]}
+        rows = pd.concat([tracked.reindex(columns=out_cols).astype(object), pd.DataFrame([state], dtype=object)], ignore_index=True)
+        return rows[out_cols].astype(object).where(rows[out_cols].notna(), None)
+
+    key = ["video_uuid", "chunk"]
+    before = Window.partitionBy("video_uuid").orderBy("chunk")
+    starts = chunked.select(*key).distinct().withColumn("start", F.lit("[]"))
+    done = None
+    while True:
+        # chunks that start right stay as they are
+        named = starts.select(F.col("video_uuid").alias("of"), F.col("chunk").alias("part"), "start")
+        rows = chunked.join(starts.select(*key), key, "left_semi")
+        again = materialize(rows.groupBy(*key).cogroup(named.groupBy("of", "part")).applyInPandas(run, CHUNK_SCHEMA))
+        done = again if done is None else materialize(done.join(starts.select(*key), key, "left_anti").unionByName(again))
+        states = done.filter("end is not null").select(
+            *key, "start", F.lag("end", 1, "[]").over(before).alias("right_start"),
+            F.lag("chunk").over(before).alias("parent_chunk"), F.lag("end_ids").over(before).alias("parent_ids"))
+        starts = materialize(states.filter("start != right_start").select(*key, F.col("right_start").alias("start")))
+        if starts.isEmpty():
+            break
+    links = states.select(*key, "parent_chunk", F.posexplode("parent_ids").alias("place", "parent_id")).select(
+        *key, (F.col("place") + 1).cast("bigint").alias("local_id"), "parent_chunk", "parent_id")
     roots = _resolve_roots(links)
-    ids = (mine.join(roots, ["video_uuid", "chunk", "local_id"], "left")
-           .select(*key, "confidence",
-                   (F.coalesce("root_chunk", "chunk") * F.lit(1 << _KEY_BITS)
-                    + F.coalesce("root_id", "local_id")).alias("raw_track_id")))
-    return ids.select("video_uuid", "sampled_frame_id", "x1", "y1", "x2", "y2", "raw_track_id", "confidence",
-                      "class_id")
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialises df in the session's checkpoint folder (cuts lineage; survives executor loss)."""
-    from streamtally.session import materialize
-
-    return materialize(df)
+    mine = done.filter("end is null")
+    raw_id = F.coalesce("root_chunk", "chunk") * F.lit(1 << _KEY_BITS) + F.coalesce("root_id", "local_id")
+    return mine.join(roots, [*key, "local_id"], "left").select(
+        "video_uuid", "sampled_frame_id", "x1", "y1", "x2", "y2", raw_id.alias("raw_track_id"), "confidence", "class_id")
 
 
 def _resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """For each linked local track, the (chunk, id) where its identity started.
 
-    Links point from a track to one track of the previous chunk; pointers are
+    Links point from a track to one track of an earlier chunk; pointers are
     doubled (each round replaces a pointer by its target's pointer) until no
     pointer moves, so a chain over k chunks needs about log2(k) rounds.
     """
-    ptr = links.select("video_uuid", "chunk", "local_id", (F.col("chunk") - 1).alias("root_chunk"),
+    from streamtally.session import materialize
+
+    ptr = links.select("video_uuid", "chunk", "local_id", F.col("parent_chunk").alias("root_chunk"),
                        F.col("parent_id").alias("root_id"))
     for _ in range(max_rounds):
         nxt = ptr.alias("a").join(
@@ -214,7 +218,7 @@ def _resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.coalesce(F.col("b.root_chunk"), F.col("a.root_chunk")).alias("root_chunk"),
             F.coalesce(F.col("b.root_id"), F.col("a.root_id")).alias("root_id"),
             F.col("b.chunk").isNotNull().alias("moved"))
-        nxt = _checkpointed(nxt)
+        nxt = materialize(nxt)
         if nxt.filter("moved").limit(1).count() == 0:
             return nxt.drop("moved")
         ptr = nxt.drop("moved")

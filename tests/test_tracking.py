@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from streamtally.operators import tracking, tracks
 
@@ -45,7 +49,6 @@ def test_tracks_do_not_depend_on_other_videos(spark):
 
 
 def test_retracking_agrees_with_recorded_ids(spark, sf001):
-    import os
     boxes = spark.read.parquet(os.path.join(sf001, "detector_boxes.parquet"))
     ours = tracks.filter_detections(tracking.track_objects(boxes)).toPandas()
     theirs = tracks.filter_detections(boxes.distinct()).toPandas()
@@ -66,18 +69,19 @@ def test_chunked_tracking_matches_one_pass(spark):
     data = pd.concat([_trajectories("a", 3, frames=60), _trajectories("b", 4, frames=60)])
     df = spark.createDataFrame(data, tracking.BOX_SCHEMA)
     one = tracking.track_objects(df, chunk_frames=1000).toPandas()
-    chunked = tracking.track_objects(df, chunk_frames=16, overlap_frames=6).toPandas()
+    chunked = tracking.track_objects(df, chunk_frames=16).toPandas()
     for v in ("a", "b"):
         assert _partition(one[one.video_uuid == v], "raw_track_id") == \
             _partition(chunked[chunked.video_uuid == v], "raw_track_id")
 
 
-def test_chunked_tracking_on_recorded_boxes(spark, sf001):
-    import os
+@pytest.mark.parametrize("chunk_frames", [3, 8])
+def test_chunks_give_the_identities_of_a_single_pass(spark, sf001, chunk_frames):
     boxes = spark.read.parquet(os.path.join(sf001, "detector_boxes.parquet"))
-    one = tracking.track_objects(boxes, chunk_frames=1 << 20).toPandas()
-    chunked = tracking.track_objects(boxes, chunk_frames=8, overlap_frames=4).toPandas()
-    assert len(one) == len(chunked)
-    m = one.merge(chunked, on=["video_uuid", "sampled_frame_id", "x1", "y1", "x2", "y2", "class_id"])
-    agree = m.groupby(["video_uuid", "raw_track_id_y"])["raw_track_id_x"].agg(lambda s: s.value_counts().iloc[0])
-    assert agree.sum() >= 0.95 * len(m)
+    # made-up boxes that stand still over many chunks, far behind the others and from frames far apart
+    still = pd.DataFrame([("still", f, 5.0, 5.0, 50.0, 50.0, 1, 0.9, 0) for f in [*range(40), 500, 501]], columns=boxes.columns)
+    boxes = boxes.union(spark.createDataFrame(still, boxes.schema))
+    found = [sorted(map(tuple, tracks.detection_records(tracking.track_objects(boxes, chunk_frames=n)).select(
+        "video_uuid", "sampled_frame_id", "track_id", F.col("bbox_xyxy").cast("string")).collect())) for n in (1 << 20, chunk_frames)]
+    assert len(found[0]) > 100 and found[0] == found[1]
+    assert {t for v, _, t, _ in found[1] if v == "still"} == {1}
