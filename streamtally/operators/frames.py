@@ -130,6 +130,18 @@ def alignment_summary(aligned: DataFrame, gaps: DataFrame) -> DataFrame:
                     "missing_detections"))
 
 
+def detection_delay(frames: DataFrame, events: DataFrame) -> DataFrame:
+    """Per video: how long its frames waited for their detection record, from the earliest delivery of each."""
+    def first(records: DataFrame, name: str) -> DataFrame:
+        return records.filter(F.col("sampled_frame_id").isNotNull()).groupBy("video_uuid", "sampled_frame_id").agg(
+            F.unix_micros(F.min("timestamp")).alias(name))
+
+    delay = F.col("found") - F.col("sent")
+    return first(frames, "sent").join(first(events, "found"), ["video_uuid", "sampled_frame_id"], "left").groupBy("video_uuid").agg(
+        F.count(F.lit(1)).alias("frames"), F.count("found").alias("answered"), F.count_if(F.col("found").isNull()).alias("waiting"),
+        (F.sum(delay) / F.count("found") / 1e6).alias("mean_delay_seconds"), (F.max(delay) / 1e6).alias("max_delay_seconds"))
+
+
 def sequence_boundaries(frame_recs: DataFrame) -> DataFrame:
     """Start and end flags of each video's record sequence on the frames topic (offset order)."""
     p = fenced(frame_recs, F.col("record_type").isNotNull()).select(

@@ -410,6 +410,21 @@ def profile_visits(joined: DataFrame) -> DataFrame:
     return newest.select(F.col("profile").alias("snapshot"), "visit_id", "v.visit_time", "v.url_id", "v.url", "v.title")
 
 
+def domain_trends(visits: DataFrame) -> DataFrame:
+    """Per root domain and day: visits, profiles, and the visits of the week up to that day and of the week before.
+
+    visits: rows of profile_visits. They are counted per day before the weeks are added up.
+    """
+    day = F.expr("CAST(visit_time DIV 86400000000 AS INT)")
+    daily = visits.select("snapshot", U.root_domain("url").alias("root_domain"), "visit_time").filter(
+        "root_domain != '' AND visit_time != 0").groupBy("root_domain", day.alias("day_no")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_distinct("snapshot").alias("profiles"))
+    days = Window.partitionBy("root_domain").orderBy("day_no")
+    week = lambda first, last: F.coalesce(F.sum("visits").over(days.rangeBetween(first, last)), F.lit(0))
+    return daily.select("root_domain", F.date_add(F.lit("1601-01-01").cast("date"), F.col("day_no")).alias("day"), "visits", "profiles",
+                        week(-6, 0).alias("visits_7d"), week(-13, -7).alias("previous_7d"))
+
+
 def export_lines(snapshots: DataFrame, joined: DataFrame, limit: int = 0) -> DataFrame:
     """Per snapshot, the CSV records of its newest visits (limit 0: all): header, then one record per rank."""
     data = recent_visits(joined, limit).select(

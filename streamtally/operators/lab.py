@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -209,6 +209,45 @@ def delivery_audit(producer_logs: DataFrame, consumer_logs: DataFrame) -> DataFr
         F.count_if(F.col("_sent").isNull() & F.col("_handled").isNotNull()).alias("unexpected"))
 
 
+def consumer_backlog(producer_logs: DataFrame, consumer_logs: DataFrame) -> DataFrame:
+    """Per run and second since its first message: messages sent, handled and still waiting, and the longest delay.
+
+    A message counts once, from its first sending to its first handling. Only
+    seconds in which something happened are kept, so the running sums are small.
+    """
+    of = lambda logs, time: logs.select(run_id_from_path("source_file").alias("run_id"), "row_id", time.alias("at"))
+    sent = of(producer_logs, F.col("send_ts_ns")).groupBy("run_id", "row_id").agg(F.min("at").alias("sent"))
+    done = of(consumer_logs, parse_long("process_end_ns")).filter("at IS NOT NULL").groupBy("run_id", "row_id").agg(F.min("at").alias("done"))
+    start = sent.groupBy("run_id").agg(F.min("sent").alias("start"))
+    second = lambda at: F.expr(f"({at} - start) DIV 1000000000").alias("second")
+    one, none = F.lit(1).alias("sent"), F.lit(0).alias("sent")
+    messages = sent.join(done, ["run_id", "row_id"], "left").join(start, "run_id").withColumn(
+        "done", F.when(F.col("done").isNotNull(), F.greatest("done", "sent")))
+    no_delay = F.lit(None).cast("bigint").alias("delay")
+    happened = messages.select("run_id", second("sent"), one, F.lit(0).alias("done"), no_delay).union(
+        messages.filter("done IS NOT NULL").select("run_id", second("done"), none, F.lit(1), F.col("done") - F.col("sent")))
+    seconds = happened.groupBy("run_id", "second").agg(F.sum("sent").alias("sent"), F.sum("done").alias("done"), F.max("delay").alias("delay"))
+    waiting = F.sum(F.col("sent") - F.col("done")).over(Window.partitionBy("run_id").orderBy("second"))
+    return seconds.select("run_id", "second", "sent", "done", waiting.alias("waiting"), (F.col("delay") / F.lit(1e9)).alias("max_delay_seconds"))
+
+
+def layout_comparison(report: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per layout and service time, over all runs: throughput, latency, and speed-up over a single consumer.
+
+    report: rows of throughput_report; those of unknown layouts are left out.
+    """
+    known = report.filter(F.col("label").isNotNull()).join(runs.select("run_id", "service_seconds"), "run_id")
+    single = known.filter("producers = 1 AND consumers = 1 AND partitions = 1").groupBy("service_seconds").agg(
+        F.avg("throughput_mbps").alias("baseline"))
+    layouts = known.groupBy("experiment_name", "service_seconds").agg(
+        F.first("label").alias("label"), F.greatest(F.lit(1), F.least(F.first("consumers"), F.first("partitions"))).cast("int").alias("parallelism"),
+        F.count(F.lit(1)).alias("runs"), F.avg("throughput_mbps").alias("avg_throughput_mbps"), F.max("max_latency_seconds").alias("max_latency_seconds"))
+    speedup = F.col("avg_throughput_mbps") / F.nullif("baseline", F.lit(0.0))
+    return layouts.join(single, "service_seconds", "left").select(
+        "experiment_name", "service_seconds", "label", "parallelism", "runs", "avg_throughput_mbps", "max_latency_seconds",
+        speedup.alias("speedup"), (speedup / F.col("parallelism")).alias("efficiency"))
+
+
 def attach_payloads(manifest: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """Each manifest row with the bytes of the file its frame_path names (relative to root) and their length.
 
@@ -365,3 +404,26 @@ SELECT s.run_id, s.experiment_name, s.topic, lb.label, s.producers, s.consumers,
        s.max_latency_seconds, s.avg_latency_seconds
 FROM s LEFT JOIN lb ON lb.run_id = s.run_id
 """
+
+CONSUMER_BACKLOG_SQL = """
+WITH s AS (SELECT regexp_extract(source_file, '(?:^|/)runs/([^/]+)', 1) AS run_id, row_id, min(send_ts_ns) AS sent
+           FROM producer_logs GROUP BY ALL),
+d AS (SELECT regexp_extract(source_file, '(?:^|/)runs/([^/]+)', 1) AS run_id, row_id, min(TRY_CAST(process_end_ns AS BIGINT)) AS done
+      FROM consumer_logs WHERE regexp_full_match(process_end_ns, '-?[0-9]+') GROUP BY ALL),
+m AS (SELECT run_id, sent, greatest(done, sent) AS done, done IS NULL AS open, min(sent) OVER (PARTITION BY run_id) AS start
+      FROM s LEFT JOIN d USING (run_id, row_id)),
+e AS (SELECT run_id, (sent - start) // 1000000000 AS second, 1 AS sent, 0 AS done, NULL AS delay FROM m
+      UNION ALL SELECT run_id, (done - start) // 1000000000, 0, 1, done - sent FROM m WHERE NOT open),
+g AS (SELECT run_id, second, sum(sent) AS sent, sum(done) AS done, max(delay) / 1e9 AS delay FROM e GROUP BY ALL)
+SELECT run_id, second, sent::BIGINT, done::BIGINT, (sum(sent - done) OVER (PARTITION BY run_id ORDER BY second))::BIGINT, delay FROM g
+"""
+
+LAYOUT_COMPARISON_SQL = """
+WITH r AS (SELECT t.*, l.service_seconds FROM (""" + THROUGHPUT_REPORT_SQL + """) t JOIN lab_runs l USING (run_id) WHERE label IS NOT NULL),
+b AS (SELECT service_seconds, avg(throughput_mbps) AS base FROM r
+      WHERE producers = 1 AND consumers = 1 AND partitions = 1 GROUP BY ALL),
+g AS (SELECT experiment_name, service_seconds, label, greatest(1, least(consumers, partitions)) AS parallelism, count(*) AS runs,
+             avg(throughput_mbps) AS mbps, max(max_latency_seconds) AS latency FROM r GROUP BY ALL)
+SELECT experiment_name, service_seconds, label, parallelism, runs, mbps, latency,
+       mbps / nullif(base, 0), mbps / nullif(base, 0) / parallelism FROM g LEFT JOIN b USING (service_seconds)
+"""

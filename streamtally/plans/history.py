@@ -168,3 +168,7 @@ def history_db_export(spark: SparkSession, base_dir: str, out_dir: str | None =
                   folder, "lines")
     H.write_csv_exports(lines, os.path.join(folder, "csv"))
     return lines
+
+
+def domain_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.domain_trends(H.profile_visits(visit_urls(spark, base_dir)))

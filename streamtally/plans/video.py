@@ -81,6 +81,14 @@ def object_counts_report(spark: SparkSession, base_dir: str, out_dir: str | None
     return saved(objects.object_counts(events(spark, base_dir)), folder, "object_counts")
 
 
+def traffic_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return objects.traffic_timeline(events(spark, base_dir))
+
+
+def detection_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    return frames.detection_delay(_passing_frames(spark, base_dir), events(spark, base_dir))
+
+
 def running_unique_objects(spark: SparkSession, base_dir: str) -> DataFrame:
     return objects.running_unique_objects(events(spark, base_dir))
 
