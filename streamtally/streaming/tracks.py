@@ -104,45 +104,55 @@ def tracked_boxes(spark: SparkSession, state_dir: str, out_dir: str, params: Tra
     return written.unionByName(stored_states(spark, state_dir).where("waiting != '[]'").mapInPandas(finish, BOX_SCHEMA))
 
 
-LOG_SCHEMA = ("run_id string, producer_id string, row_id bigint, frame_number bigint, frame_path string, "
+LOG_SCHEMA = ("partition int, offset bigint, run_id string, producer_id string, row_id bigint, frame_number bigint, frame_path string, "
               "send_ts_ns bigint, process_start_ns bigint, process_end_ns bigint, payload_bytes bigint")
 LIVE_SCHEMA = ("run_id string, messages bigint, total_bytes bigint, start_send_ts_ns bigint, "
                "end_process_ts_ns bigint, max_latency_ns bigint, latency_sum_ns decimal(38,0)")
 
 
-def stamp_handling(sent: DataFrame) -> DataFrame:
-    """Adds the wall-clock nanoseconds at which each message was taken and finished by the handler task."""
-    ship_package(sent.sparkSession)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in sent.schema.fields) + \
-        ", process_start_ns bigint, process_end_ns bigint"
+SENT_FIELDS = ["run_id", "producer_id", "row_id", "frame_number", "send_ts_ns", "payload_bytes"]
 
-    def stamp(batches):
-        for pdf in batches:
-            start = time.time_ns()
-            yield pdf.assign(process_start_ns=start, process_end_ns=time.time_ns())
 
-    return sent.mapInPandas(stamp, schema)
+def sent_messages(producer_logs: DataFrame) -> DataFrame:
+    """What producers sent, as keyed JSON messages."""
+    sent = producer_logs.withColumn("run_id", run_id_from_path("source_file"))
+    value = F.to_json(F.struct(*SENT_FIELDS), {"ignoreNullFields": "false"})
+    return sent.select(F.encode(F.col("frame_number").cast("string"), "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"))
 
 
-def start_delivery_log(sent_stream: DataFrame, manifest: DataFrame, runs: DataFrame, state_dir: str, out_dir: str,
+def handle_messages(messages: DataFrame) -> DataFrame:
+    """Decodes each message, with the wall-clock nanoseconds at which that started and ended."""
+    ship_package(messages.sparkSession)
+    fields = [f for f in LOG_SCHEMA.split(", ") if f.split()[0] != "frame_path"]
+
+    def handle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for partition, offset, value in batch.itertuples(index=False):
+                start = time.time_ns()
+                message = json.loads(value)
+                rows.append({"partition": partition, "offset": offset, **message, "process_start_ns": start, "process_end_ns": time.time_ns()})
+            yield pd.DataFrame(rows, columns=[f.split()[0] for f in fields])
+
+    return messages.select("partition", "offset", "value").mapInPandas(handle, ", ".join(fields))
+
+
+def start_delivery_log(messages: DataFrame, manifest: DataFrame, runs: DataFrame, state_dir: str, out_dir: str,
                        available_now: bool = True) -> None:
-    """Per handled message: send and handling times and bytes; plus live per-run aggregates.
+    """Per handled message of the topic: its place, send and handling times and bytes; plus live per-run aggregates.
 
     The log is written first, and a second query aggregates the log table as
     it grows, so both stages see the same handling times. The manifest
     supplies each message's frame file (a stream-static join on the run's
     dataset and frame number).
     """
-    with_run = sent_stream.select(run_id_from_path("source_file").alias("run_id"), "producer_id", "row_id",
-                                  "frame_number", "send_ts_ns", "payload_bytes")
     datasets = runs.select("run_id", "dataset_id")
     frames = manifest.select("dataset_id", "frame_number", "frame_path").dropDuplicates(["dataset_id", "frame_number"])
-    joined = (with_run.join(datasets, "run_id", "left").join(frames, ["dataset_id", "frame_number"], "left")
-              .select("run_id", "producer_id", "row_id", "frame_number", "frame_path", "send_ts_ns", "payload_bytes"))
-    logged = stamp_handling(joined).select(*[c.split()[0] for c in LOG_SCHEMA.split(", ")])
+    logged = (handle_messages(messages).join(datasets, "run_id", "left").join(frames, ["dataset_id", "frame_number"], "left")
+              .select(*[c.split()[0] for c in LOG_SCHEMA.split(", ")]))
     log_table = os.path.join(out_dir, "log")
     run_to_end(file_sink(logged, log_table), os.path.join(state_dir, "log"), available_now)
-    handled = table_stream(sent_stream.sparkSession, log_table, schema=LOG_SCHEMA)
+    handled = table_stream(messages.sparkSession, log_table, max_files_per_trigger=100, schema=LOG_SCHEMA)
     latency = F.col("process_end_ns") - F.col("send_ts_ns")
     live = handled.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("payload_bytes").cast("bigint").alias("total_bytes"),

@@ -91,3 +91,15 @@ def test_history_topic_is_in_file_order(spark, odd, tmp_path):
     for r in topic:
         places[r.file_path].append(r.position)
     assert all(found == sorted(found) for found in places.values())
+
+
+def test_delivery_log_names_the_place_of_each_message(spark, odd, tmp_path):
+    live = {r.run_id: r for r in streams.stream_delivery_log(spark, odd, str(tmp_path)).collect()}
+    topic = {(r.partition, r.offset): json.loads(r.value) for r in spark.read.parquet(str(tmp_path / "topic")).collect()}
+    log = spark.read.parquet(str(tmp_path / "log")).collect()
+    assert len(log) == len(topic) == read_table(spark, odd, "producer_logs").count() and {(r.partition, r.offset) for r in log} == set(topic)
+    for r in log:
+        sent = topic[r.partition, r.offset]
+        assert all(r[name] == value for name, value in sent.items()) and r.send_ts_ns <= r.process_start_ns <= r.process_end_ns
+        assert r.frame_path
+    assert sum(r.messages for r in live.values()) == len(log) and set(live) == {r.run_id for r in log}
