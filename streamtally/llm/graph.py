@@ -12,11 +12,25 @@ from streamtally.llm.words import free_name
 from streamtally.session import checkpoint_root
 
 
+#: Whether Spark removes a query's shuffle files when the query ends, rather than after some later garbage collection.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """df written once to the shared checkpoint folder and read back, so later steps survive lost executors."""
-    path = os.path.join(checkpoint_root(df.sparkSession), "tables", uuid.uuid4().hex)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """df written once to the shared checkpoint folder and read back, so later steps survive lost executors.
+
+    The shuffle files that df took are freed at once, so a job of many steps
+    needs the disk of its largest step, not of all of them.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "tables", uuid.uuid4().hex)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def numbered(df: DataFrame, order: list[str], number: str) -> DataFrame:
