@@ -309,7 +309,10 @@ def segment_rankings(events: DataFrame, n: int = 5) -> DataFrame:
 
 
 def domain_snapshots(events: DataFrame, every: int = 25, n: int = 5) -> DataFrame:
-    """Top n domains of each segment after every `every` kept visits (counts so far)."""
+    """Top n domains of each segment after every `every` kept visits (counts so far).
+
+    Domains have rows only for the stretches of `every` visits in which they occur.
+    """
     kept = scope_active_run(events).withColumn("_one", F.lit(1))
     if every <= 0:
         return kept.limit(0).select(F.col("segment"), F.lit(0).cast("bigint").alias("processed"),
@@ -318,25 +321,19 @@ def domain_snapshots(events: DataFrame, every: int = 25, n: int = 5) -> DataFram
     kept = kept.withColumn("_seg", seg_key)
     numbered = ordered.running(kept, ["topic", "partition", "_seg"], ["offset"], ordered.offset_bucket("offset"),
                                {"processed": ("sum", "_one")})
-    numbered = materialize(numbered.withColumn("checkpoint", F.ceil(F.col("processed") / F.lit(every))))
-    last = numbered.groupBy("topic", "partition", "_seg", "segment").agg(
-        F.floor(F.max("processed") / F.lit(every)).alias("last_checkpoint"))
-    countable = numbered.filter(F.col("root_domain").isNotNull() & (F.col("root_domain") != ""))
-    per_bucket = countable.groupBy("topic", "partition", "_seg", "root_domain", "checkpoint").agg(
-        F.count(F.lit(1)).alias("added"))
-    first = per_bucket.groupBy("topic", "partition", "_seg", "root_domain").agg(F.min("checkpoint").alias("first"))
-    grid = (first.join(last, ["topic", "partition", "_seg"])
-            .filter(F.col("first") <= F.col("last_checkpoint"))
-            .select("topic", "partition", "_seg", "segment", "root_domain",
-                    F.explode(F.sequence(F.col("first"), F.col("last_checkpoint"))).alias("checkpoint")))
-    filled = grid.join(per_bucket, ["topic", "partition", "_seg", "root_domain", "checkpoint"], "left")
-    running = ordered.running(filled, ["topic", "partition", "_seg", "root_domain"], ["checkpoint"],
-                              ordered.offset_bucket("checkpoint"),
-                              {"visits": ("sum", F.coalesce("added", F.lit(0)))})
-    running = running.withColumn("visits", F.col("visits").cast("bigint"))
-    running = running.withColumn("processed", (F.col("checkpoint") * F.lit(every)).cast("bigint"))
-    ranked = rank_domains(running, ["topic", "partition", "_seg", "processed"], n)
-    return ranked.select("segment", "processed", "rank", "root_domain", "visits")
+    numbered = materialize(numbered.select("topic", "partition", "_seg", "segment", "root_domain", "processed",
+                                           F.ceil(F.col("processed") / F.lit(every)).alias("checkpoint")))
+    added = (numbered.filter(F.col("root_domain").isNotNull() & (F.col("root_domain") != ""))
+             .groupBy("topic", "partition", "_seg", "segment", "root_domain", "checkpoint").agg(F.count(F.lit(1)).alias("added")))
+    totals = ordered.running(added, ["topic", "partition", "_seg", "root_domain"], ["checkpoint"],
+                             ordered.offset_bucket("checkpoint"), {"visits": ("sum", "added")})
+    of = F.struct("topic", "partition", "segment").alias("of")
+    asked = numbered.filter(F.col("processed") % every == 0).select(
+        of, F.col("checkpoint").alias("step"), F.lit(None).cast("string").alias("name"), F.lit(None).cast("bigint").alias("total"))
+    changes = totals.select(of, F.col("checkpoint").alias("step"), F.col("root_domain").alias("name"), F.col("visits").alias("total"))
+    return ordered.running_top(materialize(changes.unionByName(asked)), n).select(
+        "of.segment", (F.col("step") * every).cast("bigint").alias("processed"), "rank",
+        F.col("name").alias("root_domain"), F.col("total").alias("visits"))
 
 
 def reconcile_runs(events: DataFrame) -> DataFrame:

@@ -11,16 +11,24 @@ sums and "latest so far" values are computed in two levels instead:
    are summed per key over the small bucket table, and that carry is joined
    back and combined with the local value.
 
-The rows of step 1 are stored, so the input is computed once. Bucket width bounds the rows sorted together; the carry table has one row
-per (key, bucket), a small fraction of the input.
+The rows of step 1 are stored, so the input is computed once. Bucket width
+bounds the rows sorted together; the carry table has one row per (key,
+bucket), a small fraction of the input.
+
+`running_top` follows the leaders of a ranking in the same way: what a range of
+steps takes over from the ranges before is n names, however many there are.
 """
 
 from __future__ import annotations
 
+import heapq
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.session import materialize
+from streamtally.session import materialize, ship_package
 
 
 def time_bucket(ts: Column | str, width_seconds: int = 60) -> Column:
@@ -72,3 +80,55 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str], bucket: C
             value = F.when(lc.isNull(), cc).when(cc.isNull(), lc).otherwise(F.greatest(lc, cc))
         out = out.withColumn(name, value).drop(f"_input_{name}", f"_local_{name}", f"_carry_{name}")
     return out.drop(b)
+
+
+def _leaders(n: int):
+    """A function of one range's rows that follows the n names ahead from step to step."""
+    def follow(rows: pa.Table) -> pa.Table:
+        changes = sorted(zip(*(rows.column(c).to_pylist() for c in ("step", "name", "total"))), key=lambda r: r[0])
+        ahead, out = {}, []
+        for step, group in groupby(changes, key=lambda r: r[0]):
+            asked = False
+            for _, name, total in group:
+                if name is None:
+                    asked = True
+                else:
+                    ahead[name] = total
+            ahead = dict(heapq.nsmallest(n, ahead.items(), key=lambda x: (-x[1], x[0])))
+            if asked:
+                out += [(step, rank, name, total) for rank, (name, total) in enumerate(ahead.items(), 1)]
+        columns = list(zip(*out)) or [[], [], [], []]
+        kinds = [pa.int64(), pa.int32(), pa.string(), pa.int64()]
+        of = rows.column("of").combine_chunks().take(pa.array([0] * len(out), pa.int32()))
+        return pa.table([of, *map(pa.array, columns, kinds)], ["of", "step", "rank", "name", "total"])
+
+    return follow
+
+
+def running_top(totals: DataFrame, n: int, width: int = 1 << 10) -> DataFrame:
+    """The n names with the largest running totals after each step asked for: of, step, rank, name, total.
+
+    totals has the columns of (whose ranking it is, a struct), step (from 0),
+    name and total: a row for each name whose total a step changes, with its
+    total from then on, and a row without a name for each step whose leaders
+    are asked for. Totals never fall, and every range of `width` steps up to
+    the last has a row. Equal totals rank by name.
+
+    A name that is not among the n leaders at the end of a range can return
+    only by a row of its own, as the others never fall. So each range starts
+    from n names, which are found by ranking whole ranges as steps.
+    """
+    ship_package(totals.sparkSession)
+    rows = totals.select("of", F.col("step").cast("bigint").alias("step"), "name", F.col("total").cast("bigint").alias("total"),
+                         F.floor(F.col("step") / width).alias("range"))
+    if (rows.agg(F.max("range")).first()[0] or 0) > 0:
+        ends = rows.where("name is not null").groupBy("of", "range", "name").agg(F.max("total").alias("total"))
+        place = F.row_number().over(Window.partitionBy("of", "range").orderBy(F.desc("total"), "name"))
+        best = ends.withColumn("place", place).where(F.col("place") <= n).select("of", F.col("range").alias("step"), "name", "total")
+        asked = rows.select("of", F.col("range").alias("step")).distinct().select(
+            "*", F.lit(None).cast("string").alias("name"), F.lit(None).cast("bigint").alias("total"))
+        before = running_top(materialize(best.unionByName(asked)), n, width)
+        rows = rows.unionByName(before.select("of", F.lit(-1).cast("bigint").alias("step"), "name", "total",
+                                              (F.col("step") + 1).alias("range")))
+    kind = rows.schema["of"].dataType.simpleString()
+    return rows.groupBy("of", "range").applyInArrow(_leaders(n), f"of {kind}, step bigint, rank int, name string, total bigint")
