@@ -338,6 +338,7 @@ def domain_snapshots(events: DataFrame, every: int = 25, n: int = 5) -> DataFram
 
 def reconcile_runs(events: DataFrame) -> DataFrame:
     """Per run with an end marker: producer totals from its last marker beside what arrived in its window."""
+    events = materialize(events.select("event_type", "run_id", "offset", "root_domain", "sent_count", "countable_count", "skipped_count"))
     eos = (events.filter(F.col("event_type") == "end_of_stream")
            .groupBy("run_id").agg(F.max_by(F.struct("offset", "sent_count", "countable_count", "skipped_count"),
                                            F.col("offset")).alias("m")))

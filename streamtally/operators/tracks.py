@@ -154,12 +154,36 @@ def sequence_ids(frame_recs: DataFrame) -> DataFrame:
     return vids.select("video_uuid", T.sha256_prefix_id(F.col("video_uuid")).alias("sequence_id"))
 
 
+#: Frame ids in a stretch, the unit that compare_runs opens when two runs differ (as a power of two).
+STRETCH_BITS = 12
+
+
+def _digest(*columns: str | Column) -> Column:
+    """Aggregate: one digest of a group's rows, whatever their order."""
+    return F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct(*columns)))), 256)
+
+
+def _unlike(pairs: DataFrame, parts: DataFrame, place: str, value: str) -> DataFrame:
+    """For each pair of runs, the places at which their values differ: a and b, null where a run has none.
+
+    Columns that pairs has besides the two runs restrict the places looked at.
+    """
+    within = [c for c in pairs.columns if c not in ("video_a", "video_b")]
+    null = F.lit(None).cast("string")
+    sides = [parts.withColumnRenamed("video_uuid", run).join(pairs, [run, *within]).select("video_a", "video_b", place, a.alias("a"), b.alias("b"))
+             for run, a, b in (("video_a", F.col(value), null), ("video_b", null, F.col(value)))]
+    both = sides[0].unionByName(sides[1]).groupBy("video_a", "video_b", place).agg(F.max("a").alias("a"), F.max("b").alias("b"))
+    return both.where(~F.col("a").eqNullSafe(F.col("b")))
+
+
 def compare_runs(frame_recs: DataFrame, events: DataFrame) -> DataFrame:
     """Pairs of ingestions of the same source: frames in each, missing from each, differing frames.
 
     Object lists are compared as multisets of (class, track id, score, box),
-    ignoring global ids, so the ingestion uuid inside them never matters. Each
-    list is reduced to a digest, stored once for both sides of the pairs.
+    ignoring global ids, so the ingestion uuid inside them never matters.
+    Digests form a tree: one for each run, one for each stretch of its frames
+    and one for each frame. Runs with equal digests are done; in others, only
+    stretches that differ are opened.
     """
     paths = (fenced(frame_recs, F.col("record_type") == "frame").groupBy("video_uuid")
              .agg(F.min("source_path").alias("source_path")))
@@ -167,25 +191,29 @@ def compare_runs(frame_recs: DataFrame, events: DataFrame) -> DataFrame:
         "objects", lambda o: F.struct(o["class_name"], o["track_id"], o["confidence"], o["bbox"])))
     # to_json tells every null and boundary between fields apart, which a hash of the fields alone doesn't
     digest = F.sha2(F.to_json(items, {"ignoreNullFields": "false"}), 256)
+    # a run whose records all lack a frame id still counts as a run
     content = materialize(
-        events.filter(F.col("sampled_frame_id").isNotNull())
-        .select("video_uuid", "sampled_frame_id", "partition", "offset", digest.alias("items"))
+        events.select("video_uuid", "sampled_frame_id", "partition", "offset", digest.alias("items"))
         .groupBy("video_uuid", "sampled_frame_id").agg(F.max_by("items", F.struct("partition", "offset")).alias("items")))
-    runs = materialize(content.select("video_uuid").distinct().join(paths, "video_uuid"))
-    pairs = (runs.alias("a").join(runs.alias("b"), (F.col("a.source_path") == F.col("b.source_path"))
-                                  & (F.col("a.video_uuid") < F.col("b.video_uuid")))
-             .select(F.col("a.source_path").alias("source_path"), F.col("a.video_uuid").alias("video_a"),
-                     F.col("b.video_uuid").alias("video_b")))
-    null = F.lit(None).cast("string")
-    sides = [pairs.join(content, F.col(video) == F.col("video_uuid")).select(
-        "source_path", "video_a", "video_b", "sampled_frame_id", a.alias("a"), b.alias("b"))
-        for video, a, b in (("video_a", F.col("items"), null), ("video_b", null, F.col("items")))]
-    both = sides[0].unionByName(sides[1]).groupBy("source_path", "video_a", "video_b", "sampled_frame_id").agg(
-        F.max("a").alias("a"), F.max("b").alias("b"))
-    return both.groupBy("source_path", "video_a", "video_b").agg(
-        F.count("a").alias("frames_a"), F.count("b").alias("frames_b"),
+    frames = content.where("sampled_frame_id is not null").withColumn("stretch", F.shiftright("sampled_frame_id", STRETCH_BITS))
+    stretches = materialize(frames.groupBy("video_uuid", "stretch").agg(
+        _digest("sampled_frame_id", "items").alias("digest"), F.count("*").alias("frames")))
+    whole = stretches.groupBy("video_uuid").agg(_digest("stretch", "digest").alias("digest"), F.sum("frames").alias("frames"))
+    runs = materialize(content.select("video_uuid").distinct().join(paths, "video_uuid").join(whole, "video_uuid", "left").select(
+        "source_path", "video_uuid", "digest", F.coalesce("frames", F.lit(0)).alias("frames")))
+    pairs = materialize(runs.alias("a").join(runs.alias("b"), (F.col("a.source_path") == F.col("b.source_path"))
+                                             & (F.col("a.video_uuid") < F.col("b.video_uuid"))).select(
+        "a.source_path", F.col("a.video_uuid").alias("video_a"), F.col("b.video_uuid").alias("video_b"),
+        F.col("a.frames").alias("frames_a"), F.col("b.frames").alias("frames_b"),
+        (~F.col("a.digest").eqNullSafe(F.col("b.digest"))).alias("differ")))
+    opened = _unlike(pairs.where("differ").select("video_a", "video_b"), stretches, "stretch", "digest")
+    unlike = _unlike(opened.select("video_a", "video_b", "stretch"), frames, "sampled_frame_id", "items")
+    counts = unlike.groupBy("video_a", "video_b").agg(
         F.count_if(F.col("a").isNull()).alias("missing_a"), F.count_if(F.col("b").isNull()).alias("missing_b"),
         F.count_if(F.col("a") != F.col("b")).alias("mismatch_frames"))
+    return pairs.join(counts, ["video_a", "video_b"], "left").select(
+        "source_path", "video_a", "video_b", "frames_a", "frames_b",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("missing_a", "missing_b", "mismatch_frames")])
 
 
 def _two_places(x: Column) -> Column:

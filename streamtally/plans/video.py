@@ -85,6 +85,10 @@ def traffic_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return objects.traffic_timeline(events(spark, base_dir))
 
 
+def near_misses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return objects.near_misses(events(spark, base_dir))
+
+
 def detection_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     return frames.detection_delay(_passing_frames(spark, base_dir), events(spark, base_dir))
 
@@ -240,7 +244,9 @@ def tracked_boxes_report(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def track_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = events(spark, base_dir)
+    # stored, as the topic would be parsed once for the objects and once for the names
+    ev = materialize(events(spark, base_dir).select("topic", "partition", "offset", "timestamp", "video_uuid", "video_name",
+                                                    "sampled_frame_id", "detections"))
     return tracks.track_lifetimes(objects.explode_detections(ev), ev)
 
 

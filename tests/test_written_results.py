@@ -11,6 +11,7 @@ import brute
 import pytest
 
 from streamtally.operators import lab as L
+from streamtally.operators import tracks
 from streamtally.plans import history, lab, video
 
 
@@ -74,7 +75,9 @@ def test_detection_event_messages(spark, base, tmp_path):
         assert value == want[value["video_uuid"], value["sampled_frame_id"]]
 
 
-def test_compared_runs(spark, base):
+@pytest.mark.parametrize("stretch_bits", [2, 12])
+def test_compared_runs(spark, base, monkeypatch, stretch_bits):
+    monkeypatch.setattr(tracks, "STRETCH_BITS", stretch_bits)
     paths, content = {}, {}
     for e in brute.frame_ingest(base):
         if e["record_type"] == "frame" and e["obj"].get("source_path") is not None:
