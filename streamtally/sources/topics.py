@@ -7,7 +7,7 @@ typed rows into keyed UTF-8 JSON values with null fields kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import ordered
@@ -75,18 +75,24 @@ def newer_records(records: DataFrame, known: DataFrame) -> DataFrame:
         F.col("offset") >= F.coalesce("next_offset", F.lit(0))).select(*records.columns)
 
 
-def write_topic(messages: DataFrame, target: str, topic: str, partitions: int = 6, bootstrap: str | None = None) -> None:
+def write_topic(messages: DataFrame, target: str, topic: str | Column, partitions: int | Column = 6, bootstrap: str | None = None,
+                value: Column | None = None) -> None:
     """Publishes key/value messages in their order: to Kafka (with bootstrap), or as stored records under the folder target.
 
     Stored records have the envelope's columns and those of messages, and can
     be read like any topic. The key picks the partition (an empty one: the
     value), so records of one key keep their order. Offsets have no gaps and
     go on from those already there; one writer at a time may add to a folder.
+    As columns, topic and partitions differ from message to message. A value
+    given as a column is computed from the others when a record is written, so
+    large values cross no shuffle; messages then all need keys.
     """
+    if value is not None and bootstrap:
+        messages = messages.withColumn("value", value)
     if bootstrap:
         messages.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save()
         return
-    keyed = F.when(F.octet_length("key") > 0, F.col("key")).otherwise(F.col("value"))
+    keyed = F.col("key") if value is not None else F.when(F.octet_length("key") > 0, F.col("key")).otherwise(F.col("value"))
     rest = [c for c in messages.columns if c not in ("topic", "partition", "offset", "timestamp")]
     placed = messages.select(*rest, F.lit(topic).alias("topic"), F.pmod(F.xxhash64(keyed), F.lit(partitions)).cast("int").alias("partition"),
                              F.current_timestamp().alias("timestamp"), F.monotonically_increasing_id().alias("_at"))
@@ -94,4 +100,6 @@ def write_topic(messages: DataFrame, target: str, topic: str, partitions: int =
     counted = ordered.running(placed, ["topic", "partition"], ["_at"], F.shiftright("_at", 33), {"offset": ("sum", F.lit(1))}, inclusive=False)
     known = next_offsets(read_table_or_empty(messages.sparkSession, target, ENVELOPE_SCHEMA))
     records = counted.join(known, ["topic", "partition"], "left").withColumn("offset", F.col("offset") + F.coalesce("next_offset", F.lit(0)))
+    if value is not None:
+        records = records.withColumn("value", value)
     records.select(*[c.split()[0] for c in ENVELOPE_SCHEMA.split(", ")], *[c for c in rest if c not in ("key", "value")]).write.mode("append").parquet(target)
