@@ -46,6 +46,8 @@ FULL_PART = 3
 BLOCK_SHINGLES = 400_000
 #: N-grams whose parts meet in one task.
 MEETING_SHINGLES = 4_000_000
+#: Bytes of a part's hash that are compared within a meeting.
+KEY_BYTES = 6
 #: Parts that are put together before the shuffle.
 BATCH_PARTS = 2_000_000
 
@@ -115,6 +117,29 @@ def in_common(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[new], first, links[:, 0], links[:, 1]
 
 
+def packed(keys: np.ndarray, classes: np.ndarray, meetings: int) -> pa.RecordBatch:
+    """One row for each meeting of keys, with KEY_BYTES of each key and its class, as single rows would take far more disk."""
+    meeting = keys % np.uint64(meetings)
+    order = np.lexsort((classes, meeting))
+    found, start = np.unique(meeting[order], return_index=True)
+
+    def column(values: np.ndarray, width: int) -> pa.Array:
+        data = np.ascontiguousarray(values[order].view(np.uint8).reshape(-1, 8)[:, :width])
+        offsets = (np.append(start, len(values)) * width).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), column(keys, KEY_BYTES), column(classes, 8)],
+                                      ["meeting", "keys", "classes"])
+
+
+def unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and classes of the packed rows of a meeting."""
+    keys, classes = (np.concatenate([raw(c)[0] for c in rows.column(name).chunks]) for name in ("keys", "classes"))
+    whole = np.zeros((len(classes) // 8, 8), np.uint8)
+    whole[:, :KEY_BYTES] = keys.reshape(-1, KEY_BYTES)
+    return whole.view(np.uint64).ravel(), classes.view(np.uint64)
+
+
 def part_links(texts: DataFrame, total: int, n: int, percent: int) -> DataFrame:
     """a and b: links that connect all classes of texts which share a part; total: how many n-grams they have."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +152,7 @@ def part_links(texts: DataFrame, total: int, n: int, percent: int) -> DataFrame:
             own = mixed(mixed(np.concatenate([a, a])) + task + np.uint64(made))
             made, held = made + 1, 0
             parts.clear(), owners.clear()
-            columns = np.concatenate([key, own]), np.concatenate([owner, a, b])
-            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["key", "class"])
+            return packed(np.concatenate([key, own]), np.concatenate([owner, a, b]), 1 + total // MEETING_SHINGLES)
 
         for batch in batches:
             for part in slices(batch, "text"):
@@ -143,11 +167,10 @@ def part_links(texts: DataFrame, total: int, n: int, percent: int) -> DataFrame:
             yield rows()
 
     def meet(rows: pa.Table) -> pa.Table:
-        *_, a, b = in_common(rows.column("key").to_numpy(), rows.column("class").to_numpy())
-        return pa.table({"a": a, "b": b})
+        *_, a, b = in_common(*unpacked(rows))
+        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    meetings = F.pmod("key", F.lit(1 + total // MEETING_SHINGLES))
-    return texts.select("text").mapInArrow(place, "key long, class long").groupBy(meetings.alias("meeting")).applyInArrow(meet, "a long, b long")
+    return texts.select("text").mapInArrow(place, "meeting long, keys binary, classes binary").groupBy("meeting").applyInArrow(meet, "a long, b long")
 
 
 def search_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
