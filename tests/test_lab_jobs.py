@@ -93,3 +93,21 @@ def test_consumer_log_scan_requires_rows(spark, tmp_path):
     empty = spark.createDataFrame([], "source_file string")
     with pytest.raises(ValueError):
         L.require_rows(empty, "consumer log rows")
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_payloads_are_read_where_their_rows_are(spark, tmp_path, monkeypatch, scheme):
+    monkeypatch.setattr(L, "BATCH_BYTES", 5)
+    images = {f"a b/{i}.jpg": bytes([i]) * i for i in range(1, 9)}
+    (tmp_path / "a b").mkdir()
+    for name, image in images.items():
+        (tmp_path / name).write_bytes(image)
+    rows = [("d", None if i == 3 else 2**60 + i, i, None, name, len(image)) for i, (name, image) in enumerate(images.items())] * 2
+    schema = "dataset_id string, row_id long, frame_number long, video_timestamp_ms long, frame_path string, frame_bytes long"
+    paths = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(tmp_path)).select("path")
+    root = f"{scheme}{tmp_path}"
+    got = L.attach_payloads(spark.createDataFrame(rows, schema), paths, root).collect()
+    assert sorted(map(tuple, got), key=lambda r: r[2]) == sorted(((*r, images[r[4]], r[5]) for r in rows), key=lambda r: r[2])
+    missing = spark.createDataFrame([("d", 0, 0, 0, "none.jpg", 1)], schema)
+    with pytest.raises(Exception, match="missing frame file: none.jpg"):
+        L.attach_payloads(missing, paths, root).collect()
